@@ -1,7 +1,7 @@
 """Bounded-memory summaries: frequent items, distinct counts and quantiles.
 
-Distinct counts and quantiles are Spark's own sketches (HyperLogLog++ and
-Greenwald-Khanna), which merge map-side and never hold raw values. Frequent items
+Distinct counts use Apache DataSketches HLL and quantiles Spark's
+Greenwald-Khanna summary; both merge map-side and never hold raw values. Frequent items
 use Misra-Gries summaries built per partition in one pass and merged by summing,
 the mergeable-summary construction of Agarwal et al. (PODS 2012).
 """
@@ -65,5 +65,16 @@ def heavy_hitters(items: DataFrame, column: str, support: float, error: float) -
         F.col("est_count") >= F.lit(support * total))
 
 
-def approx_distinct(df: DataFrame, column: str, relative_error: float = 0.005) -> DataFrame:
-    return df.agg(F.approx_count_distinct(column, rsd=relative_error).cast("long").alias(f"distinct_{column}"))
+def distinct_estimate(column: str, lg_config_k: int = 16):
+    """Distinct-count estimate of ``column`` as an aggregate expression.
+
+    Apache DataSketches HLL with 2^16 buckets: relative standard error about 0.4%,
+    a 32 KB mergeable sketch per group, exact for small counts. Its buffer is one
+    binary value, so it aggregates map-side without the very wide fixed-width buffer
+    (thousands of fields at this precision) that ``approx_count_distinct`` builds.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_config_k)).cast("long")
+
+
+def approx_distinct(df: DataFrame, column: str, lg_config_k: int = 16) -> DataFrame:
+    return df.agg(distinct_estimate(column, lg_config_k).alias(f"distinct_{column}"))

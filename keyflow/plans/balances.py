@@ -24,6 +24,7 @@ from keyflow.functions.transactions import balance_json, clamp_to_epoch_millis,
 from keyflow.operators.dedup import drop_resends
 from keyflow.operators.fold import fold_by_key
 from keyflow.operators.latest import latest_per_key
+from keyflow.operators.sketches import distinct_estimate
 from keyflow.operators.running import DEFAULT_BUCKET_SECONDS, running_aggregates, time_bucket
 from keyflow.plans.words import top_n
 from keyflow.session import new_run_dir
@@ -74,9 +75,11 @@ def balance_table(accepted: DataFrame) -> DataFrame:
 
 def run_account_balance(log: DataFrame, out_dir: str) -> DataFrame:
     """The balance job: rejects with reasons to ``out_dir/rejects``, balances to ``out_dir/balances``."""
-    dec = decoded(drop_resends(log))
+    dec = decoded(drop_resends(log)).persist()
     write_table(reject_rows(dec), f"{out_dir}/rejects")
-    return write_table(balance_table(typed_rows(dec)), f"{out_dir}/balances")
+    table = write_table(balance_table(typed_rows(dec)), f"{out_dir}/balances")
+    dec.unpersist()
+    return table
 
 
 def account_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,9 +176,11 @@ def late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_transaction_decode(log: DataFrame, out_dir: str) -> DataFrame:
     """Decode job: typed rows to ``out_dir/typed``, rejects with reasons to ``out_dir/rejects``."""
-    dec = decoded(drop_copies(log))
+    dec = decoded(drop_copies(log)).persist()
     write_table(reject_rows(dec), f"{out_dir}/rejects")
-    return write_table(typed_rows(dec), f"{out_dir}/typed")
+    typed = write_table(typed_rows(dec), f"{out_dir}/typed")
+    dec.unpersist()
+    return typed
 
 
 def transaction_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,10 +256,9 @@ def resend_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_active_accounts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct transacting accounts per UTC day of append time (HyperLogLog++, 0.5% error)."""
+    """Estimated distinct transacting accounts per UTC day of append time (HLL sketch, about 0.4% error)."""
     acc = accepted_transactions(read_log(spark, data_dir, "bank_txns"))
-    return acc.groupBy(utc_day(F.col("log_ts")).alias("day")).agg(
-        F.approx_count_distinct("key", rsd=0.005).cast("long").alias("accounts"))
+    return acc.groupBy(utc_day(F.col("log_ts")).alias("day")).agg(distinct_estimate("key").alias("accounts"))
 
 
 def read_increment(log: DataFrame, start_offsets: dict[int, int], out_dir: str | None = None) -> DataFrame:

@@ -49,9 +49,11 @@ def rejected_votes(records: DataFrame) -> DataFrame:
 
 def run_vote_parse(votes: DataFrame, out_dir: str) -> DataFrame:
     """Stage accepted votes keyed by user (``out_dir/staged``) and quarantine rejects (``out_dir/rejects``)."""
-    records = vote_records(votes)
+    records = vote_records(votes).persist()
     write_table(rejected_votes(records), f"{out_dir}/rejects")
-    return write_table(accepted_votes(records), f"{out_dir}/staged")
+    staged = write_table(accepted_votes(records), f"{out_dir}/staged")
+    records.unpersist()
+    return staged
 
 
 def vote_parse(spark: SparkSession, data_dir: str) -> DataFrame:

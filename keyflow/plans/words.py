@@ -44,11 +44,13 @@ def count_words(tokens: DataFrame) -> DataFrame:
 
 def run_word_count(lines: DataFrame, out_dir: str) -> DataFrame:
     """The word counting job: counts to ``out_dir/counts``, null lines to ``out_dir/rejects``."""
-    records = line_records(lines)
+    records = line_records(lines).persist()
     write_table(records.filter(F.col("value").isNull()).select(
         "log_partition", "log_offset", "log_ts", "value", F.lit("null_value").alias("reason")),
         f"{out_dir}/rejects")
-    return write_table(count_words(tokens_of(records)), f"{out_dir}/counts")
+    counts = write_table(count_words(tokens_of(records)), f"{out_dir}/counts")
+    records.unpersist()
+    return counts
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +115,7 @@ def word_heavy_hitters_approx(spark: SparkSession, data_dir: str, support: float
 
 
 def distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated number of distinct words (HyperLogLog++, 0.5% standard error)."""
+    """Estimated number of distinct words (HLL sketch, about 0.4% standard error)."""
     toks = tokens_of(line_records(read_log(spark, data_dir, "word_lines")))
     return approx_distinct(toks.select(F.col("token").alias("words")), "words")
 
