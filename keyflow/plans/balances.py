@@ -26,6 +26,7 @@ from keyflow.operators.fold import fold_by_key
 from keyflow.operators.latest import latest_per_key
 from keyflow.operators.sketches import distinct_estimate
 from keyflow.operators.running import DEFAULT_BUCKET_SECONDS, running_aggregates, time_bucket
+from keyflow.operators.upsert import StoredTable
 from keyflow.plans.words import top_n
 from keyflow.session import new_run_dir
 from keyflow.sources.logs import LOG_ORDER, drop_copies, read_log, records_after
@@ -456,3 +457,48 @@ SELECT log_partition, count(DISTINCT log_offset) AS records, count(*) AS rows,
 FROM bank_txns GROUP BY log_partition"""
 ACCOUNT_BALANCE_CUSTOM_FOLD_SQL = _BAL_SQL + """
 SELECT key, count, balance, timezone('UTC', make_timestamp(ms * 1000)) AS time FROM bal"""
+
+
+def merge_transactions(store: StoredTable, log: DataFrame) -> DataFrame:
+    """Merge transactions not yet merged into the stored balance table.
+
+    Re-sends are dropped inside the new records and against the producer sends the
+    table has already seen (an append-only side table keyed by
+    ``(producer_id, producer_seq)``); counts and balances add, the later time wins.
+    """
+    new = store.unmerged(log)
+    fresh = drop_resends(new)
+    seen = store.side_table("sends")
+    if seen is not None:
+        fresh = fresh.join(seen, on=["producer_id", "producer_seq"], how="left_anti")
+    fresh = fresh.persist()
+    acc = typed_rows(decoded(fresh))
+    delta = acc.groupBy("key").agg(F.count(F.lit(1)).alias("count"), F.sum("amount").alias("balance"),
+                                   F.max("event_time").alias("max_time"))
+    if store.current_version() is None:
+        table = delta
+    else:
+        old = store.table()
+        joined = old.alias("o").join(delta.alias("n"), on="key", how="full")
+        table = joined.select(
+            "key", (F.coalesce("o.count", F.lit(0)) + F.coalesce("n.count", F.lit(0))).alias("count"),
+            (F.coalesce("o.balance", F.lit(0)) + F.coalesce("n.balance", F.lit(0))).alias("balance"),
+            F.greatest("o.max_time", "n.max_time").alias("max_time"))
+    sends = fresh.filter(F.col("producer_id").isNotNull() & F.col("producer_seq").isNotNull()).select(
+        "producer_id", "producer_seq").distinct()
+    store.commit({"table": table}, new, appended={"sends": sends})
+    fresh.unpersist()
+    stored = store.table()
+    return stored.select("key", balance_json(F.col("count"), F.col("balance"),
+                                             clamp_to_epoch_millis(F.col("max_time"))).alias("value"))
+
+
+def account_balance_upsert(spark: SparkSession, data_dir: str, cut: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Balances kept by merging: a table of the records before ``cut``, then later records merged in."""
+    log = read_log(spark, data_dir, "bank_txns")
+    store = StoredTable(spark, new_run_dir(spark, "account_balance_upsert"))
+    merge_transactions(store, log.filter(F.col("log_ts") < F.lit(cut)))
+    return merge_transactions(store, log)
+
+
+ACCOUNT_BALANCE_UPSERT_SQL = ACCOUNT_BALANCE_SQL

@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.text import vote_class, vote_colour, vote_reject_reason, vote_user
-from keyflow.functions.time import utc_day, utc_day_end
+from keyflow.functions.time import utc_day
 from keyflow.operators.latest import latest_per_key
 from keyflow.operators.running import DEFAULT_BUCKET_SECONDS, running_aggregates, time_bucket
+from keyflow.operators.upsert import StoredTable, add_counts
 from keyflow.plans.words import encode_counts
 from keyflow.session import new_run_dir
 from keyflow.sources.logs import LOG_ORDER, drop_copies, read_log
@@ -270,3 +271,44 @@ SELECT d.day, c.colour, CAST(count(s."user") AS BIGINT) AS count
 FROM days d JOIN colours c ON c.since <= d.day
 LEFT JOIN state s ON s.day = d.day AND s.colour = c.colour
 GROUP BY d.day, c.colour"""
+
+
+def merge_votes(store: StoredTable, votes: DataFrame) -> DataFrame:
+    """Merge votes not yet merged into the stored user table and colour counts.
+
+    New records all come after the stored ones in log order, so a user's last new
+    vote replaces the stored choice; a user who moved gives -1 to the old colour and
+    +1 to the new one, and every colour chosen in the new votes gets a (possibly 0)
+    row so emptied colours stay.
+    """
+    new = store.unmerged(votes)
+    records = vote_records(new).persist()
+    latest = user_colours(accepted_votes(records))
+    first = store.current_version() is None
+    users = latest.select("user", "colour")
+    if first:
+        joined = latest.withColumn("old", F.lit(None).cast("string"))
+    else:
+        old_users = store.table("users")
+        joined = latest.join(old_users.withColumnRenamed("colour", "old"), on="user", how="left")
+        users = old_users.join(latest.select("user"), on="user", how="left_anti").unionByName(users)
+    moved = F.col("old").isNull() | (F.col("old") != F.col("colour"))
+    deltas = joined.select(F.explode("chosen").alias("colour"), F.lit(0).alias("d")).unionByName(
+        joined.filter(moved).select("colour", F.lit(1).alias("d"))).unionByName(
+        joined.filter(moved & F.col("old").isNotNull()).select(F.col("old").alias("colour"), F.lit(-1).alias("d")))
+    delta = deltas.groupBy("colour").agg(F.sum("d").cast("long").alias("count"))
+    counts = delta if first else add_counts(store.table("counts"), delta, "colour")
+    store.commit({"users": users, "counts": counts}, records)
+    records.unpersist()
+    return store.table("counts")
+
+
+def favourite_color_upsert(spark: SparkSession, data_dir: str, cut: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Colour counts kept by merging: stored tables of the votes before ``cut``, then later votes merged in."""
+    votes = read_log(spark, data_dir, "color_votes")
+    store = StoredTable(spark, new_run_dir(spark, "favourite_color_upsert"))
+    merge_votes(store, votes.filter(F.col("log_ts") < F.lit(cut)))
+    return merge_votes(store, votes)
+
+
+FAVOURITE_COLOR_UPSERT_SQL = FAVOURITE_COLOR_SQL

@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 from keyflow.operators.latest import latest_per_key
 from keyflow.operators.running import DEFAULT_BUCKET_SECONDS, running_aggregates, time_bucket
+from keyflow.operators.upsert import StoredTable
+from keyflow.session import new_run_dir
 from keyflow.sources.logs import LOG_ORDER, drop_copies, read_log
 
 PURCHASE_COLUMNS = ["log_partition", "log_offset", "log_ts", "key", "value"]
@@ -238,3 +240,28 @@ USER_PROFILE_AS_OF_SQL = USER_PROFILE_TABLE_SQL.replace(
 DELETED_USERS_SQL = _LOGS_SQL + """
 SELECT l.key, l.log_ts AS deleted_at, (SELECT count(value) FROM prof p WHERE p.key = l.key) AS versions
 FROM last l WHERE l.value IS NULL"""
+
+
+def merge_profiles(store: StoredTable, log: DataFrame) -> DataFrame:
+    """Merge profile changes not yet merged: each key's last new record replaces or deletes it."""
+    new = store.unmerged(log)
+    last = compacted(profile_records(new))
+    upserts = last.filter(F.col("value").isNotNull()).select(
+        "key", F.col("value").alias("profile"), F.col("log_ts").alias("updated_at"))
+    if store.current_version() is None:
+        table = upserts
+    else:
+        table = store.table().join(last.select("key"), on="key", how="left_anti").unionByName(upserts)
+    store.commit({"table": table}, new)
+    return store.table()
+
+
+def user_profile_upsert(spark: SparkSession, data_dir: str, cut: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The profile lookup table kept by merging: built from records before ``cut``, later changes merged in."""
+    log = read_log(spark, data_dir, "profile_log")
+    store = StoredTable(spark, new_run_dir(spark, "user_profile_upsert"))
+    merge_profiles(store, log.filter(F.col("log_ts") < F.lit(cut)))
+    return merge_profiles(store, log)
+
+
+USER_PROFILE_UPSERT_SQL = USER_PROFILE_TABLE_SQL

@@ -10,6 +10,8 @@ frequent-words sketch.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,12 +20,16 @@ from keyflow.functions.text import line_tokens
 from keyflow.functions.time import utc_day
 from keyflow.operators.running import DEFAULT_BUCKET_SECONDS, running_aggregates, time_bucket
 from keyflow.operators.sketches import approx_distinct, heavy_hitters
+from keyflow.operators.upsert import StoredTable, add_counts
 from keyflow.session import new_run_dir
 from keyflow.sources.logs import drop_copies, read_log
 from keyflow.sources.sinks import write_table
 
 TOKEN_COLUMNS = ["log_partition", "log_offset", "log_ts", "pos", "token"]
 
+# Where the registered upsert query cuts the log into a stored part and a newly arrived part.
+DEFAULT_CUT = _dt.datetime(2026, 3, 15, 0, 0, 0, tzinfo=_dt.timezone.utc)
+
 
 def line_records(lines: DataFrame) -> DataFrame:
     """One row per log record with its time and text (copies removed)."""
@@ -152,3 +158,25 @@ SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, token) AS INT) AS rank, t
 FROM tok GROUP BY token ORDER BY count DESC, word LIMIT 100"""
 WORD_COUNT_ENCODE_SQL = _TOKENS_SQL + """
 SELECT encode(token) AS key, from_hex(lpad(to_hex(count(*)), 16, '0')) AS value FROM tok GROUP BY token"""
+
+
+def merge_word_counts(store: StoredTable, lines: DataFrame) -> DataFrame:
+    """Merge the counts of lines not yet merged into the stored word-count table."""
+    new = store.unmerged(lines)
+    records = line_records(new).persist()
+    delta = count_words(tokens_of(records))
+    table = delta if store.current_version() is None else add_counts(store.table(), delta, "word")
+    store.commit({"table": table}, records)
+    records.unpersist()
+    return store.table()
+
+
+def word_count_upsert(spark: SparkSession, data_dir: str, cut: _dt.datetime = DEFAULT_CUT) -> DataFrame:
+    """Word counts kept by merging: a table of the lines before ``cut``, then the later lines merged in."""
+    lines = read_log(spark, data_dir, "word_lines")
+    store = StoredTable(spark, new_run_dir(spark, "word_count_upsert"))
+    merge_word_counts(store, lines.filter(F.col("log_ts") < F.lit(cut)))
+    return merge_word_counts(store, lines)
+
+
+WORD_COUNT_UPSERT_SQL = WORD_COUNT_SQL

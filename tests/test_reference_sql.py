@@ -54,6 +54,10 @@ CASES = [
     (enrichment.purchase_count_by_user, enrichment.PURCHASE_COUNT_BY_USER_SQL),
     (enrichment.user_profile_as_of, enrichment.USER_PROFILE_AS_OF_SQL),
     (enrichment.deleted_users, enrichment.DELETED_USERS_SQL),
+    (words.word_count_upsert, words.WORD_COUNT_UPSERT_SQL),
+    (colors.favourite_color_upsert, colors.FAVOURITE_COLOR_UPSERT_SQL),
+    (balances.account_balance_upsert, balances.ACCOUNT_BALANCE_UPSERT_SQL),
+    (enrichment.user_profile_upsert, enrichment.USER_PROFILE_UPSERT_SQL),
 ]
 
 
