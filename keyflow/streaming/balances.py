@@ -44,6 +44,19 @@ def without_resends(records: DataFrame) -> DataFrame:
     return firsts.unionByName(records.filter(~has_id).select(*LOG_COLUMNS))
 
 
+def resends_dropped(records: DataFrame) -> DataFrame:
+    """The stream without re-sends, keeping any one record of each send.
+
+    A re-send carries the same key and value as the record it repeats, so for
+    order-independent results (balances) any one of them will do and Spark's own
+    streaming deduplication on ``(producer_id, producer_seq)`` is exact and stays
+    in the JVM. Records without producer fields bypass it.
+    """
+    has_id = F.col("producer_id").isNotNull() & F.col("producer_seq").isNotNull()
+    sends = records.filter(has_id).dropDuplicates(["producer_id", "producer_seq"])
+    return sends.unionByName(records.filter(~has_id))
+
+
 def transaction_records(spark: SparkSession, source: str, glob: str | None, max_files: int | None) -> DataFrame:
     return drop_copies_stream(log_stream(spark, source, "bank_txns", glob, max_files))
 
@@ -84,7 +97,7 @@ def run_account_balance_stream(spark: SparkSession, source: str, out_dir: str, g
     attempt folder under ``out_dir/updates`` and are committed after the write, so a
     replayed batch never shows twice and readers see committed batches only.
     """
-    dec = decoded(without_resends(transaction_records(spark, source, glob, max_files_per_trigger)))
+    dec = decoded(resends_dropped(transaction_records(spark, source, glob, max_files_per_trigger)))
     append_to_folder(reject_rows(dec), f"{out_dir}/rejects", out_dir, "rejects")
     state = typed_rows(dec).groupBy("key").agg(
         F.count(F.lit(1)).alias("count"), F.sum("amount").alias("balance"), F.max("event_time").alias("max_time"))
