@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyflow.session import shared_dir
+
 DEFAULT_BUCKET_SECONDS = 3600
 
 _KINDS = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
@@ -48,6 +50,12 @@ def running_aggregates(
     (a suffix), e.g. for "time of the next record".
     """
     keys = list(keys)
+    # Both the per-bucket window and the per-bucket totals read the input; it is
+    # written once to the shared checkpoint folder so the upstream shuffles
+    # (dedup, decode) run once and a lost executor re-reads files instead of
+    # recomputing them.
+    shared_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     bcol = "__bucket"
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     if reverse:
