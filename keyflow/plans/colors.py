@@ -31,9 +31,16 @@ VOTE_COLUMNS = ["log_partition", "log_offset", "log_ts", "user", "colour"]
 DEFAULT_AS_OF = _dt.datetime(2026, 3, 15, 0, 0, 0, tzinfo=_dt.timezone.utc)
 
 
-def vote_records(votes: DataFrame) -> DataFrame:
-    """One row per vote record (copies removed) with its class."""
-    return drop_copies(votes, ["log_ts", "value"]).withColumn("class", vote_class(F.col("value")))
+def vote_records(votes: DataFrame, keep_copies: bool = False) -> DataFrame:
+    """One row per vote record (copies removed) with its class.
+
+    ``keep_copies=True`` skips the copy removal, for results that only take each
+    user's last vote and the set of colours chosen: a copy is an equal row at the
+    same log position and cannot change those, and the shuffle is saved.
+    """
+    cols = ["log_partition", "log_offset", "log_ts", "value"]
+    rows = votes.select(*cols) if keep_copies else drop_copies(votes, ["log_ts", "value"])
+    return rows.withColumn("class", vote_class(F.col("value")))
 
 
 def accepted_votes(records: DataFrame) -> DataFrame:
@@ -75,8 +82,8 @@ def user_colours(accepted: DataFrame) -> DataFrame:
 
 def user_color_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current favourite colour of every user with an accepted vote."""
-    table = user_colours(accepted_votes(vote_records(read_log(spark, data_dir, "color_votes"))))
-    return table.select("user", "colour")
+    votes = read_log(spark, data_dir, "color_votes")
+    return user_colours(accepted_votes(vote_records(votes, keep_copies=True))).select("user", "colour")
 
 
 def colour_counts(users: DataFrame) -> DataFrame:
@@ -104,14 +111,14 @@ def favourite_color(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def favourite_color_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Colour counts as binary key/value records."""
-    counts = colour_counts(user_colours(accepted_votes(vote_records(read_log(spark, data_dir, "color_votes")))))
-    return encode_counts(counts, "colour")
+    votes = read_log(spark, data_dir, "color_votes")
+    return encode_counts(colour_counts(user_colours(accepted_votes(vote_records(votes, keep_copies=True)))), "colour")
 
 
 def favourite_color_as_of(spark: SparkSession, data_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Colour counts as they stood at ``as_of`` (records appended at or before it)."""
     votes = read_log(spark, data_dir, "color_votes").filter(F.col("log_ts") <= F.lit(as_of))
-    return colour_counts(user_colours(accepted_votes(vote_records(votes))))
+    return colour_counts(user_colours(accepted_votes(vote_records(votes, keep_copies=True))))
 
 
 def previous_colour(accepted: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:

@@ -48,6 +48,16 @@ def profile_records(log: DataFrame) -> DataFrame:
     return drop_copies(log, ["log_ts", "key", "value"]).filter(F.col("key").isNotNull())
 
 
+def profile_changes(log: DataFrame) -> DataFrame:
+    """Profile change rows with a key, landed copies left in.
+
+    For "last record per key" (snapshot, compaction, as-of lookups) a copy is an
+    equal row at the same log position, so it cannot change the answer; skipping
+    the copy removal saves a full shuffle of the profile log.
+    """
+    return log.select("log_partition", "log_offset", "log_ts", "key", "value").filter(F.col("key").isNotNull())
+
+
 def compacted(profiles: DataFrame) -> DataFrame:
     """Each key's last record in log order, tombstones kept, as log compaction leaves it."""
     return latest_per_key(profiles, ["key"], ["log_partition", "log_offset", "log_ts", "value"])
@@ -74,18 +84,18 @@ def snapshot_join(purchase_rows: DataFrame, table: DataFrame, how: str) -> DataF
 
 def user_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current profile of every user, deletes applied."""
-    return snapshot(profile_records(read_log(spark, data_dir, "profile_log")))
+    return snapshot(profile_changes(read_log(spark, data_dir, "profile_log")))
 
 
 def purchase_enrichment_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase with its buyer's final profile, or the null marker."""
-    table = snapshot(profile_records(read_log(spark, data_dir, "profile_log")))
+    table = snapshot(profile_changes(read_log(spark, data_dir, "profile_log")))
     return snapshot_join(purchases(read_log(spark, data_dir, "purchase_log")), table, "left")
 
 
 def purchase_enrichment_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases whose buyer has a final profile, with it."""
-    table = snapshot(profile_records(read_log(spark, data_dir, "profile_log")))
+    table = snapshot(profile_changes(read_log(spark, data_dir, "profile_log")))
     return snapshot_join(purchases(read_log(spark, data_dir, "purchase_log")), table, "inner")
 
 
@@ -108,7 +118,7 @@ def profile_as_of(purchase_rows: DataFrame, profiles: DataFrame,
 
 def _as_of_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_as_of(purchases(read_log(spark, data_dir, "purchase_log")),
-                         profile_records(read_log(spark, data_dir, "profile_log")))
+                         profile_changes(read_log(spark, data_dir, "profile_log")))
 
 
 def purchase_enrichment_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +144,7 @@ def unmatched_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrichment_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases whose profile at append time differs from the final profile."""
-    profiles = profile_records(read_log(spark, data_dir, "profile_log"))
+    profiles = profile_changes(read_log(spark, data_dir, "profile_log"))
     rows = profile_as_of(purchases(read_log(spark, data_dir, "purchase_log")), profiles)
     final = snapshot(profiles).select("key", F.col("profile").alias("final_profile"))
     joined = rows.join(final, on="key", how="left")
@@ -144,7 +154,7 @@ def enrichment_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_log_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile log compacted to each key's last record, tombstones kept."""
-    return compacted(profile_records(read_log(spark, data_dir, "profile_log"))).select(
+    return compacted(profile_changes(read_log(spark, data_dir, "profile_log"))).select(
         "log_partition", "log_offset", "log_ts", "key", "value")
 
 
@@ -171,7 +181,7 @@ def purchase_count_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_profile_as_of(spark: SparkSession, data_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The profile lookup table as it stood at ``as_of``."""
     log = read_log(spark, data_dir, "profile_log").filter(F.col("log_ts") <= F.lit(as_of))
-    return snapshot(profile_records(log))
+    return snapshot(profile_changes(log))
 
 
 def deleted_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,7 +255,7 @@ FROM last l WHERE l.value IS NULL"""
 def merge_profiles(store: StoredTable, log: DataFrame) -> DataFrame:
     """Merge profile changes not yet merged: each key's last new record replaces or deletes it."""
     new = store.unmerged(log)
-    last = compacted(profile_records(new))
+    last = compacted(profile_changes(new))
     upserts = last.filter(F.col("value").isNotNull()).select(
         "key", F.col("value").alias("profile"), F.col("log_ts").alias("updated_at"))
     if store.current_version() is None:
