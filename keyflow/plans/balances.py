@@ -55,6 +55,15 @@ def reject_rows(decoded_records: DataFrame) -> DataFrame:
         "log_partition", "log_offset", "key", "value", "reason")
 
 
+def narrow_for_quarantine(decoded_records: DataFrame) -> DataFrame:
+    """Decoded records with the raw value kept only where it is quarantined.
+
+    Jobs that write both typed rows and rejects cache this between the two writes;
+    accepted rows no longer need their JSON text, which is most of a row's size.
+    """
+    return decoded_records.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+
+
 def accepted_transactions(log: DataFrame) -> DataFrame:
     """Typed accepted transactions: copies and re-sends dropped, bad records left out."""
     return typed_rows(decoded(drop_resends(log)))
@@ -76,7 +85,7 @@ def balance_table(accepted: DataFrame) -> DataFrame:
 
 def run_account_balance(log: DataFrame, out_dir: str) -> DataFrame:
     """The balance job: rejects with reasons to ``out_dir/rejects``, balances to ``out_dir/balances``."""
-    dec = decoded(drop_resends(log)).persist()
+    dec = narrow_for_quarantine(decoded(drop_resends(log))).persist()
     write_table(reject_rows(dec), f"{out_dir}/rejects")
     table = write_table(balance_table(typed_rows(dec)), f"{out_dir}/balances")
     dec.unpersist()
@@ -177,7 +186,7 @@ def late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_transaction_decode(log: DataFrame, out_dir: str) -> DataFrame:
     """Decode job: typed rows to ``out_dir/typed``, rejects with reasons to ``out_dir/rejects``."""
-    dec = decoded(drop_copies(log)).persist()
+    dec = narrow_for_quarantine(decoded(drop_copies(log))).persist()
     write_table(reject_rows(dec), f"{out_dir}/rejects")
     typed = write_table(typed_rows(dec), f"{out_dir}/typed")
     dec.unpersist()
