@@ -65,3 +65,37 @@ def fold_by_key(
             yield pd.DataFrame([{key: current_key, **state}], columns=[key, *carry, *names])
 
     return ordered.mapInPandas(run, out_schema)
+
+
+def fold_by_key_stream(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    initial: Callable[[], dict[str, Any]],
+    step: Callable[[dict[str, Any], dict[str, Any]], dict[str, Any]],
+    state_schema: StructType,
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """The streaming form of ``fold_by_key`` with ``emit_every=True``.
+
+    Each key's accumulator lives in the query's state store; every micro-batch's
+    rows of a key are sorted by ``order`` and folded on from the stored
+    accumulator, emitting the state after each row (append mode). Rows must arrive
+    in order across micro-batches, as a log read from its start does.
+    """
+    carry = list(carry)
+    names = [f.name for f in state_schema.fields]
+    out_schema = StructType([df.schema[key]] + [df.schema[c] for c in carry] + list(state_schema.fields))
+
+    def run(group: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        acc = dict(zip(names, state.get)) if state.exists else initial()
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(list(order))
+        out = []
+        for row in rows.to_dict("records"):
+            acc = step(acc, row)
+            out.append({key: group[0], **{c: row[c] for c in carry}, **acc})
+        if out:
+            state.update(tuple(acc[n] for n in names))
+        yield pd.DataFrame(out, columns=[key, *carry, *names])
+
+    return df.groupBy(key).applyInPandasWithState(run, out_schema, state_schema, "append", "NoTimeout")

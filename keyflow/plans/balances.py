@@ -40,10 +40,19 @@ LOG_COLUMNS = ["log_partition", "log_offset", "log_ts", "key", "value", "produce
 DEFAULT_AS_OF = _dt.datetime(2026, 3, 15, 0, 0, 0, tzinfo=_dt.timezone.utc)
 
 
-def decoded(records: DataFrame) -> DataFrame:
-    """Records with a key and a value, with ``reason``, ``amount`` and ``event_time`` decoded."""
+def decoded(records: DataFrame, strict: bool = False) -> DataFrame:
+    """Records with a key and a value, with ``reason``, ``amount`` and ``event_time`` decoded.
+
+    ``strict=True`` fails the job on the first bad record, as the original
+    application stops on one, instead of leaving it for the quarantine table.
+    """
     present = records.filter(F.col("key").isNotNull() & F.col("value").isNotNull())
-    return decode_transactions(present)
+    out = decode_transactions(present)
+    if strict:
+        out = out.withColumn("reason", F.when(F.col("reason").isNotNull(), F.raise_error(F.concat(
+            F.lit("bad transaction record ("), F.col("reason"), F.lit(") at partition "),
+            F.col("log_partition").cast("string"), F.lit(" offset "), F.col("log_offset").cast("string")))))
+    return out
 
 
 def typed_rows(decoded_records: DataFrame) -> DataFrame:

@@ -137,3 +137,26 @@ def test_profile_on_same_time_counts_as_earlier(spark):
     buys = spark.createDataFrame([(0, 10, same, "u", "p", None, None)], PRODUCER_LOG_SCHEMA)
     row = enrichment.profile_as_of(enrichment.purchases(buys), enrichment.profile_records(profiles)).first()
     assert row.profile == "First=X"
+
+
+def test_strict_decoding_stops_on_a_bad_record(spark):
+    import pytest
+
+    log = keyed_log(spark, TXNS)
+    with pytest.raises(Exception, match="bad transaction record"):
+        balances.decoded(log, strict=True).collect()
+    good = keyed_log(spark, TXNS[:5])
+    assert balances.decoded(good, strict=True).filter("reason is null").count() == 5
+
+
+def test_custom_fold_every_state_equals_changelog(spark):
+    from keyflow.operators.fold import fold_by_key
+
+    log = keyed_log(spark, TXNS)
+    acc = balances.accepted_transactions(log).select(
+        "key", "log_ts", "log_partition", "log_offset", "amount", F.unix_millis("event_time").alias("event_ms"))
+    folded = fold_by_key(acc, "key", ["log_ts", "log_partition", "log_offset"], balances.balance_initial,
+                         balances.balance_step, balances.BALANCE_STATE, emit_every=True, carry=["log_offset"])
+    got = [(r.log_offset, r["count"], r.balance, r.time_ms) for r in folded.orderBy("log_offset").collect()]
+    assert got == [(1, 1, 10, 1704067205000), (2, 2, 7, 1704067205000), (3, 3, 12, 1704067206123),
+                   (4, 1, 7, 0), (5, 2, 7, 1704153600500)]

@@ -108,3 +108,28 @@ def test_purchase_enrichment_stream(spark, small):
     matched = rows.filter(F.col("profile").isNotNull()).select(
         "log_partition", "log_offset", "key", enrichment.enriched_value(F.col("value"), F.col("profile")).alias("value"))
     assert_same_rows(inner.toPandas(), matched.toPandas())
+
+
+def test_custom_fold_stream_equals_batch(spark, small):
+    from keyflow.operators.fold import fold_by_key, fold_by_key_stream
+    from keyflow.streaming.common import append_to_folder
+
+    def typed(df):
+        return balances.typed_rows(balances.decoded(df)).select(
+            "key", "log_ts", "log_partition", "log_offset", "amount", F.unix_millis("event_time").alias("event_ms"))
+
+    order = ["log_ts", "log_partition", "log_offset"]
+
+    def job(folder, out):
+        stream = sb.transaction_records(spark, folder, None, None)
+        folded = fold_by_key_stream(typed(stream), "key", order, balances.balance_initial, balances.balance_step,
+                                    balances.BALANCE_STATE, carry=["log_partition", "log_offset"])
+        append_to_folder(folded, f"{out}/folded", out, "folded")
+        return spark.read.parquet(f"{out}/folded")
+
+    got = run_in_pieces(small, "bank_txns", job)
+    log = read_log(spark, small, "bank_txns")
+    expected = fold_by_key(typed(drop_copies(log)), "key", order, balances.balance_initial,
+                           balances.balance_step, balances.BALANCE_STATE, emit_every=True,
+                           carry=["log_partition", "log_offset"])
+    assert_same_rows(got.toPandas(), expected.toPandas())
