@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.sources.logs import LOG_ORDER, drop_copies
+from keyflow.sources.logs import LOG_ORDER
 
 PRODUCER_ID = ["producer_id", "producer_seq"]
 
@@ -36,12 +36,16 @@ def first_in_log_order(df: DataFrame, by: Sequence[str]) -> DataFrame:
 def drop_resends(df: DataFrame) -> DataFrame:
     """One row per log record, re-sends removed (landed copies removed too).
 
-    Rows with both producer fields set are reduced in one shuffle on
-    ``(producer_id, producer_seq)``, which removes their copies as well; only the
-    small remainder without producer fields is reduced by record id. This avoids a
-    second full shuffle of the log.
+    One scan and one shuffle: rows are grouped by ``(producer_id, producer_seq)``
+    when both are set, otherwise by their record id ``(log_partition,
+    log_offset)``, and the first row of each group in log order is kept. Grouping by
+    send removes a send's copies and re-sends together; grouping the rest by record
+    id removes their copies and spreads them evenly (no hot group of null ids). The
+    top-1 runs map-side before the shuffle (a partial window group limit).
     """
     has_id = F.col("producer_id").isNotNull() & F.col("producer_seq").isNotNull()
-    with_id = first_in_log_order(df.filter(has_id), PRODUCER_ID)
-    without_id = drop_copies(df.filter(~has_id | has_id.isNull()))
-    return with_id.unionByName(without_id)
+    group = [F.when(has_id, F.lit(1)).otherwise(F.lit(0)).alias("__by_send"),
+             F.when(has_id, F.col("producer_id")).otherwise(F.col("log_partition").cast("long")).alias("__g1"),
+             F.when(has_id, F.col("producer_seq")).otherwise(F.col("log_offset")).alias("__g2")]
+    keyed = df.select("*", *group)
+    return first_in_log_order(keyed, ["__by_send", "__g1", "__g2"]).drop("__by_send", "__g1", "__g2")

@@ -45,18 +45,31 @@ def without_resends(records: DataFrame) -> DataFrame:
 
 
 def resends_dropped(records: DataFrame) -> DataFrame:
-    """The stream without re-sends, keeping any one record of each send.
+    """The stream without re-sends, keeping any one record of each send (JVM-side).
 
-    A re-send carries the same key and value as the record it repeats, so for
-    order-independent results (balances) any one of them will do and Spark's own
-    streaming deduplication on ``(producer_id, producer_seq)`` is exact and stays
-    in the JVM. Records without producer fields bypass it.
+    Exact only when every record of a send carries the same key and value, as a
+    producer's retry does; logs where one ``(producer_id, producer_seq)`` can carry
+    different payloads need ``without_resends``, which keeps the first in log order.
+    Records without producer fields bypass it.
     """
     has_id = F.col("producer_id").isNotNull() & F.col("producer_seq").isNotNull()
     sends = records.filter(has_id).dropDuplicates(["producer_id", "producer_seq"])
     return sends.unionByName(records.filter(~has_id))
 
 
+def staged_without_resends(spark: SparkSession, source: str, out_dir: str, glob: str | None,
+                           max_files: int | None) -> DataFrame:
+    """Stage 1 of the balance streams: records without copies and re-sends, staged to
+    ``out_dir/deduped`` (its own checkpoint) and returned as a stream of that folder.
+
+    Spark runs one Python stateful function per query, and several downstream
+    queries read the staged records, so re-send removal runs once.
+    """
+    deduped = without_resends(transaction_records(spark, source, glob, max_files))
+    append_to_folder(deduped, f"{out_dir}/deduped", out_dir, "deduped")
+    return spark.readStream.schema(_LOG_SCHEMA).parquet(f"{out_dir}/deduped")
+
+
 def transaction_records(spark: SparkSession, source: str, glob: str | None, max_files: int | None) -> DataFrame:
     return drop_copies_stream(log_stream(spark, source, "bank_txns", glob, max_files))
 
@@ -97,7 +110,7 @@ def run_account_balance_stream(spark: SparkSession, source: str, out_dir: str, g
     attempt folder under ``out_dir/updates`` and are committed after the write, so a
     replayed batch never shows twice and readers see committed batches only.
     """
-    dec = decoded(resends_dropped(transaction_records(spark, source, glob, max_files_per_trigger)))
+    dec = decoded(staged_without_resends(spark, source, out_dir, glob, max_files_per_trigger))
     append_to_folder(reject_rows(dec), f"{out_dir}/rejects", out_dir, "rejects")
     state = typed_rows(dec).groupBy("key").agg(
         F.count(F.lit(1)).alias("count"), F.sum("amount").alias("balance"), F.max("event_time").alias("max_time"))
@@ -137,13 +150,10 @@ def run_account_balance_changelog_stream(spark: SparkSession, source: str, out_d
                                          max_files_per_trigger: int | None = None) -> DataFrame:
     """The balance after every accepted transaction, appended once each to ``out_dir/changelog``.
 
-    Spark runs one Python stateful function per query, so the job has two stages
-    linked by a folder: re-send removal writes ``out_dir/deduped``, and the balance
-    fold reads it as a stream. Each stage has its own checkpoint.
+    Two stages linked by a folder: re-send removal (``staged_without_resends``) and
+    the balance fold, which reads the staged records as a stream.
     """
-    deduped = without_resends(transaction_records(spark, source, glob, max_files_per_trigger))
-    append_to_folder(deduped, f"{out_dir}/deduped", out_dir, "deduped")
-    staged = spark.readStream.schema(_LOG_SCHEMA).parquet(f"{out_dir}/deduped")
+    staged = staged_without_resends(spark, source, out_dir, glob, max_files_per_trigger)
     acc = typed_rows(decoded(staged)).select(*LOG_ORDER, "key", "amount",
                                               F.unix_millis("event_time").alias("event_ms"))
     folded = acc.groupBy("key").applyInPandasWithState(
