@@ -64,18 +64,27 @@ def reject_rows(decoded_records: DataFrame) -> DataFrame:
         "log_partition", "log_offset", "key", "value", "reason")
 
 
-def narrow_for_quarantine(decoded_records: DataFrame) -> DataFrame:
-    """Decoded records with the raw value kept only where it is quarantined.
-
-    Jobs that write both typed rows and rejects cache this between the two writes;
-    accepted rows no longer need their JSON text, which is most of a row's size.
+def decoded_log(log: DataFrame) -> DataFrame:
+    """Every log row decoded where it stands, before any shuffle, then narrowed.
+
+    Decoding is a pure function of the row, so it gives the same answer before or
+    after copy and re-send removal; doing it first lets those shuffles carry typed
+    fields instead of the JSON text, which is most of a row. The text is kept only
+    for rows that will be quarantined. ``__present`` marks rows with a key and a
+    value (the others are skipped after de-duplication, as the log order requires).
     """
-    return decoded_records.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    present = F.col("key").isNotNull() & F.col("value").isNotNull()
+    dec = decode_transactions(log.withColumn("__present", present))
+    return dec.withColumn("value", F.when(F.col("reason").isNotNull() & F.col("__present"), F.col("value")))
+
+
+def present_rows(decoded_rows: DataFrame) -> DataFrame:
+    return decoded_rows.filter(F.col("__present")).drop("__present")
 
 
 def accepted_transactions(log: DataFrame) -> DataFrame:
     """Typed accepted transactions: copies and re-sends dropped, bad records left out."""
-    return typed_rows(decoded(drop_resends(log)))
+    return typed_rows(present_rows(drop_resends(decoded_log(log))))
 
 
 def balances(accepted: DataFrame) -> DataFrame:
@@ -94,7 +103,7 @@ def balance_table(accepted: DataFrame) -> DataFrame:
 
 def run_account_balance(log: DataFrame, out_dir: str) -> DataFrame:
     """The balance job: rejects with reasons to ``out_dir/rejects``, balances to ``out_dir/balances``."""
-    dec = narrow_for_quarantine(decoded(drop_resends(log))).persist()
+    dec = present_rows(drop_resends(decoded_log(log))).persist()
     write_table(reject_rows(dec), f"{out_dir}/rejects")
     table = write_table(balance_table(typed_rows(dec)), f"{out_dir}/balances")
     dec.unpersist()
@@ -195,7 +204,7 @@ def late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_transaction_decode(log: DataFrame, out_dir: str) -> DataFrame:
     """Decode job: typed rows to ``out_dir/typed``, rejects with reasons to ``out_dir/rejects``."""
-    dec = narrow_for_quarantine(decoded(drop_copies(log))).persist()
+    dec = present_rows(drop_copies(decoded_log(log))).persist()
     write_table(reject_rows(dec), f"{out_dir}/rejects")
     typed = write_table(typed_rows(dec), f"{out_dir}/typed")
     dec.unpersist()
@@ -209,7 +218,9 @@ def transaction_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction records that fail decoding, with the first failing check."""
-    return reject_rows(decoded(drop_copies(read_log(spark, data_dir, "bank_txns"))))
+    rows = decoded_log(read_log(spark, data_dir, "bank_txns"))
+    # Only quarantined rows are de-duplicated, so the shuffle carries a small fraction of the log.
+    return reject_rows(present_rows(drop_copies(rows.filter(F.col("reason").isNotNull() & F.col("__present")))))
 
 
 def transaction_resend_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -485,12 +496,12 @@ def merge_transactions(store: StoredTable, log: DataFrame) -> DataFrame:
     ``(producer_id, producer_seq)``); counts and balances add, the later time wins.
     """
     new = store.unmerged(log)
-    fresh = drop_resends(new)
+    fresh = drop_resends(decoded_log(new))
     seen = store.side_table("sends")
     if seen is not None:
         fresh = fresh.join(seen, on=["producer_id", "producer_seq"], how="left_anti")
     fresh = fresh.persist()
-    acc = typed_rows(decoded(fresh))
+    acc = typed_rows(present_rows(fresh))
     delta = acc.groupBy("key").agg(F.count(F.lit(1)).alias("count"), F.sum("amount").alias("balance"),
                                    F.max("event_time").alias("max_time"))
     if store.current_version() is None:
