@@ -31,28 +31,35 @@ VOTE_COLUMNS = ["log_partition", "log_offset", "log_ts", "user", "colour"]
 DEFAULT_AS_OF = _dt.datetime(2026, 3, 15, 0, 0, 0, tzinfo=_dt.timezone.utc)
 
 
+def classified_votes(votes: DataFrame) -> DataFrame:
+    """Vote rows classified where they stand: ``class``, ``user`` and ``colour`` parsed, the raw
+    line kept only for quarantined rows (parsing is per row, so it can precede any shuffle)."""
+    cls = vote_class(F.col("value"))
+    return votes.select(
+        "log_partition", "log_offset", "log_ts", cls.alias("class"),
+        vote_user(F.col("value")).alias("user"), vote_colour(F.col("value")).alias("colour"),
+        F.when(cls == "rejected", F.col("value")).alias("value"))
+
+
 def vote_records(votes: DataFrame, keep_copies: bool = False) -> DataFrame:
-    """One row per vote record (copies removed) with its class.
+    """One row per vote record (copies removed), classified and parsed.
 
-    ``keep_copies=True`` skips the copy removal, for results that only take each
-    user's last vote and the set of colours chosen: a copy is an equal row at the
-    same log position and cannot change those, and the shuffle is saved.
+    The copy removal runs on the parsed, narrow rows. ``keep_copies=True`` skips it,
+    for results that only take each user's last vote and the set of colours chosen:
+    a copy is an equal row at the same log position and cannot change those.
     """
-    cols = ["log_partition", "log_offset", "log_ts", "value"]
-    rows = votes.select(*cols) if keep_copies else drop_copies(votes, ["log_ts", "value"])
-    return rows.withColumn("class", vote_class(F.col("value")))
+    rows = classified_votes(votes)
+    return rows if keep_copies else drop_copies(rows)
 
 
 def accepted_votes(records: DataFrame) -> DataFrame:
     """Accepted votes re-keyed by user: ``log_partition, log_offset, log_ts, user, colour``."""
-    return records.filter(F.col("class") == "accepted").select(
-        "log_partition", "log_offset", "log_ts",
-        vote_user(F.col("value")).alias("user"), vote_colour(F.col("value")).alias("colour"))
+    return records.filter(F.col("class") == "accepted").select(*VOTE_COLUMNS)
 
 
 def rejected_votes(records: DataFrame) -> DataFrame:
-    return records.select("log_partition", "log_offset", "value",
-                          vote_reject_reason(F.col("value")).alias("reason")).filter(F.col("reason").isNotNull())
+    return records.filter(F.col("class") == "rejected").select(
+        "log_partition", "log_offset", "value", vote_reject_reason(F.col("value")).alias("reason"))
 
 
 def run_vote_parse(votes: DataFrame, out_dir: str) -> DataFrame:

@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from keyflow.plans.colors import accepted_votes, rejected_votes
-from keyflow.functions.text import vote_class
+from keyflow.plans.colors import accepted_votes, classified_votes, rejected_votes
 from keyflow.session import new_run_dir
 from keyflow.sources.sinks import BatchFolderSink
 from keyflow.streaming.common import append_to_folder, drop_copies_stream, log_stream, run_until_drained
@@ -34,8 +33,8 @@ _ORDER = ["log_ts", "log_partition", "log_offset"]
 def stage_votes(spark: SparkSession, source: str, out_dir: str, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> str:
     """Stage 1: accepted votes to ``out_dir/staged`` (keyed by user), rejects to ``out_dir/rejects``."""
-    records = drop_copies_stream(log_stream(spark, source, "color_votes", glob, max_files_per_trigger)).withColumn(
-        "class", vote_class(F.col("value")))
+    records = classified_votes(drop_copies_stream(log_stream(spark, source, "color_votes", glob,
+                                                             max_files_per_trigger)))
     append_to_folder(rejected_votes(records), f"{out_dir}/rejects", out_dir, "rejects")
     append_to_folder(accepted_votes(records), f"{out_dir}/staged", out_dir, "staged")
     return f"{out_dir}/staged"
