@@ -53,3 +53,21 @@ def test_scan_reads_only_needed_columns(spark, small):
     text = plan_text(words.top_words(spark, small))
     schema = [line for line in text.splitlines() if "ReadSchema" in line]
     assert schema and all("key:" not in line for line in schema)
+
+
+def test_snapshot_join_broadcasts_only_under_the_size_threshold(spark, small):
+    text = plan_text(enrichment.purchase_enrichment_left(spark, small))
+    assert "BroadcastHashJoin" in text
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    old = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        big = plan_text(enrichment.purchase_enrichment_left(spark, small))
+        assert "BroadcastHashJoin" not in big and "SortMergeJoin" in big
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
