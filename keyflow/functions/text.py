@@ -40,8 +40,8 @@ def vote_fields(value: Column) -> Column:
 def vote_class(value: Column) -> Column:
     """Classify a vote line: 'rejected', 'filtered' or 'accepted'.
 
-    A null line or a comma line without a colour field is rejected (the original
-    application would stop on it); a line without a comma or naming a colour outside
+    A null line or a comma line without a colour field is rejected (a strict
+    reader would stop on it); a line without a comma or naming a colour outside
     the allow-list is filtered; anything else is an accepted vote.
     """
     fields = vote_fields(value)

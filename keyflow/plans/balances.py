@@ -43,8 +43,8 @@ DEFAULT_AS_OF = _dt.datetime(2026, 3, 15, 0, 0, 0, tzinfo=_dt.timezone.utc)
 def decoded(records: DataFrame, strict: bool = False) -> DataFrame:
     """Records with a key and a value, with ``reason``, ``amount`` and ``event_time`` decoded.
 
-    ``strict=True`` fails the job on the first bad record, as the original
-    application stops on one, instead of leaving it for the quarantine table.
+    ``strict=True`` fails the job on the first bad record, for pipelines that must
+    stop on bad input instead of leaving it for the quarantine table.
     """
     present = records.filter(F.col("key").isNotNull() & F.col("value").isNotNull())
     out = decode_transactions(present)
@@ -405,7 +405,7 @@ bal AS (
   FROM acc GROUP BY key)
 """
 
-# Reference SQL (DuckDB, log tables as views) stating what each balance query returns.
+# Expected-result SQL (DuckDB, log tables as views) stating what each balance query returns.
 ACCOUNT_BALANCE_SQL = _BAL_SQL + """
 SELECT key, '{"count":' || count || ',"balance":' || balance || ',"time":"' || """ + _ISO_SQL.format(ms="ms") + """ || '"}' AS value
 FROM bal"""

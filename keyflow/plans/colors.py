@@ -236,7 +236,7 @@ cur AS (
   WHERE rn = 1)
 """
 
-# Reference SQL (DuckDB, log tables as views) stating what each colour query returns.
+# Expected-result SQL (DuckDB, log tables as views) stating what each colour query returns.
 VOTE_PARSE_SQL = _VOTES_SQL + "SELECT * FROM acc"
 VOTE_REJECTS_SQL = _VOTES_SQL + """
 SELECT log_partition, log_offset, value, CASE WHEN value IS NULL THEN 'null_value' ELSE 'missing_colour' END AS reason

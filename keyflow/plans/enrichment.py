@@ -220,7 +220,7 @@ def _fmt(value: str, profile: str) -> str:
             f"ELSE 'Purchase=' || {value} || ',UserInfo=null' END")
 
 
-# Reference SQL (DuckDB, log tables as views) stating what each enrichment query returns.
+# Expected-result SQL (DuckDB, log tables as views) stating what each enrichment query returns.
 USER_PROFILE_TABLE_SQL = _LOGS_SQL + "SELECT * FROM snap"
 PURCHASE_ENRICHMENT_LEFT_SQL = _LOGS_SQL + f"""
 SELECT p.log_partition, p.log_offset, p.key, {_fmt('p.value', 's.profile')} AS value

@@ -143,7 +143,7 @@ split AS (
 tok AS (SELECT log_partition, log_offset, log_ts, unnest(range(len(t)))::INT AS pos, unnest(t) AS token FROM split)
 """
 
-# Reference SQL (DuckDB, log tables as views) stating what each word query returns.
+# Expected-result SQL (DuckDB, log tables as views) stating what each word query returns.
 WORD_COUNT_SQL = _TOKENS_SQL + "SELECT token AS word, count(*) AS count FROM tok GROUP BY token"
 LINE_TOKENS_SQL = _TOKENS_SQL + "SELECT log_partition, log_offset, pos, token FROM tok"
 WORD_COUNT_CHANGELOG_SQL = _TOKENS_SQL + """

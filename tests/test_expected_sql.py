@@ -1,4 +1,4 @@
-"""Every query with a reference SQL statement returns the same rows as DuckDB running it."""
+"""Every query with an expected-result SQL statement returns the same rows as DuckDB running it."""
 
 import os
 
@@ -63,7 +63,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_query_matches_reference_sql(spark, data_root, folder, query, sql):
+def test_query_matches_expected_sql(spark, data_root, folder, query, sql):
     path = os.path.join(data_root, folder)
     if not os.path.isdir(path):
         pytest.skip(f"no {folder} tables")

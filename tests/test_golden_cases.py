@@ -34,7 +34,7 @@ def test_tokenizer_follows_java_split(spark):
     assert got == cases
 
 
-def test_word_changelog_matches_reference_tests(spark):
+def test_word_changelog_counts_each_token_in_order(spark):
     lines = text_log(spark, ["testing Kafka Streams", "testing Kafka again"])
     got = words.word_changelog(words.tokens_of(words.line_records(lines))).orderBy("log_offset", "pos").collect()
     assert [(r.word, r["count"]) for r in got] == [
