@@ -36,11 +36,42 @@ def _first_send(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[
     yield pdf.sort_values(LOG_ORDER).head(1)[LOG_COLUMNS]
 
 
-def without_resends(records: DataFrame) -> DataFrame:
-    """The stream without producer re-sends (the first record of every send stays)."""
+def _first_send_within(horizon_ms: int):
+    """Like ``_first_send``, but a send is forgotten once the watermark passes its
+    first record's append time plus ``horizon_ms`` (an event-time timeout)."""
+
+    def run(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        pdf = pd.concat(list(batches), ignore_index=True)
+        if state.exists or not len(pdf):
+            return
+        first = pdf.sort_values(LOG_ORDER).head(1)
+        state.update((True,))
+        first_ms = int(first["__ms"].iloc[0])
+        state.setTimeoutTimestamp(first_ms + horizon_ms)
+        yield first[LOG_COLUMNS]
+
+    return run
+
+
+def without_resends(records: DataFrame, horizon_ms: int | None = None) -> DataFrame:
+    """The stream without producer re-sends (the first record of every send stays).
+
+    By default every send is remembered for good, which is exact. With
+    ``horizon_ms`` a send's state is dropped once the watermark (on ``log_ts``)
+    passes its first record plus the horizon, bounding the state; a re-send arriving
+    later than that is then kept as a new transaction.
+    """
     has_id = F.col("producer_id").isNotNull() & F.col("producer_seq").isNotNull()
-    firsts = records.filter(has_id).select(*LOG_COLUMNS).groupBy("producer_id", "producer_seq").applyInPandasWithState(
-        _first_send, _LOG_SCHEMA, "seen boolean", "append", "NoTimeout")
+    sends = records.filter(has_id).select(*LOG_COLUMNS, F.unix_millis("log_ts").alias("__ms")).groupBy(
+        "producer_id", "producer_seq")
+    if horizon_ms is None:
+        firsts = sends.applyInPandasWithState(_first_send, _LOG_SCHEMA, "seen boolean", "append", "NoTimeout")
+    else:
+        firsts = sends.applyInPandasWithState(_first_send_within(horizon_ms), _LOG_SCHEMA, "seen boolean",
+                                              "append", "EventTimeTimeout")
     return firsts.unionByName(records.filter(~has_id).select(*LOG_COLUMNS))
 
 
@@ -75,9 +106,10 @@ def transaction_records(spark: SparkSession, source: str, glob: str | None, max_
 
 
 def run_transaction_resend_dedup_stream(spark: SparkSession, source: str, out_dir: str, glob: str | None = None,
-                                        max_files_per_trigger: int | None = None) -> DataFrame:
+                                        max_files_per_trigger: int | None = None,
+                                        resend_horizon_ms: int | None = None) -> DataFrame:
     """The transaction log without copies and re-sends, appended to ``out_dir/records``."""
-    records = without_resends(transaction_records(spark, source, glob, max_files_per_trigger))
+    records = without_resends(transaction_records(spark, source, glob, max_files_per_trigger), resend_horizon_ms)
     append_to_folder(records, f"{out_dir}/records", out_dir, "records")
     return spark.read.parquet(f"{out_dir}/records")
 

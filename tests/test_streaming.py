@@ -133,3 +133,12 @@ def test_custom_fold_stream_equals_batch(spark, small):
                            balances.balance_step, balances.BALANCE_STATE, emit_every=True,
                            carry=["log_partition", "log_offset"])
     assert_same_rows(got.toPandas(), expected.toPandas())
+
+
+def test_resend_state_with_horizon(spark, small):
+    # A horizon longer than the whole log forgets nothing, so the result stays exact.
+    day_ms = 86_400_000
+    got = run_in_pieces(small, "bank_txns", lambda f, o: sb.run_transaction_resend_dedup_stream(
+        spark, f, o, resend_horizon_ms=60 * day_ms))
+    expected = balances.drop_resends(read_log(spark, small, "bank_txns")).select(*balances.LOG_COLUMNS)
+    assert_same_rows(got.select(*balances.LOG_COLUMNS).toPandas(), expected.toPandas())
