@@ -89,14 +89,14 @@ def resends_dropped(records: DataFrame) -> DataFrame:
 
 
 def staged_without_resends(spark: SparkSession, source: str, out_dir: str, glob: str | None,
-                           max_files: int | None) -> DataFrame:
+                           max_files: int | None, resend_horizon_ms: int | None = None) -> DataFrame:
     """Stage 1 of the balance streams: records without copies and re-sends, staged to
     ``out_dir/deduped`` (its own checkpoint) and returned as a stream of that folder.
 
     Spark runs one Python stateful function per query, and several downstream
     queries read the staged records, so re-send removal runs once.
     """
-    deduped = without_resends(transaction_records(spark, source, glob, max_files))
+    deduped = without_resends(transaction_records(spark, source, glob, max_files), resend_horizon_ms)
     append_to_folder(deduped, f"{out_dir}/deduped", out_dir, "deduped")
     return spark.readStream.schema(_LOG_SCHEMA).parquet(f"{out_dir}/deduped")
 
@@ -134,7 +134,8 @@ def transaction_decode_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_account_balance_stream(spark: SparkSession, source: str, out_dir: str, glob: str | None = None,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None,
+        resend_horizon_ms: int | None = None) -> DataFrame:
     """Keep balances current with exactly-once output; return the current balance table.
 
     Rejects go to ``out_dir/rejects``. Per-account count, sum and latest time are a
@@ -142,7 +143,7 @@ def run_account_balance_stream(spark: SparkSession, source: str, out_dir: str, g
     attempt folder under ``out_dir/updates`` and are committed after the write, so a
     replayed batch never shows twice and readers see committed batches only.
     """
-    dec = decoded(staged_without_resends(spark, source, out_dir, glob, max_files_per_trigger))
+    dec = decoded(staged_without_resends(spark, source, out_dir, glob, max_files_per_trigger, resend_horizon_ms))
     append_to_folder(reject_rows(dec), f"{out_dir}/rejects", out_dir, "rejects")
     state = typed_rows(dec).groupBy("key").agg(
         F.count(F.lit(1)).alias("count"), F.sum("amount").alias("balance"), F.max("event_time").alias("max_time"))
@@ -179,13 +180,14 @@ def _balance_fold(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterato
 
 
 def run_account_balance_changelog_stream(spark: SparkSession, source: str, out_dir: str, glob: str | None = None,
-                                         max_files_per_trigger: int | None = None) -> DataFrame:
+                                         max_files_per_trigger: int | None = None,
+        resend_horizon_ms: int | None = None) -> DataFrame:
     """The balance after every accepted transaction, appended once each to ``out_dir/changelog``.
 
     Two stages linked by a folder: re-send removal (``staged_without_resends``) and
     the balance fold, which reads the staged records as a stream.
     """
-    staged = staged_without_resends(spark, source, out_dir, glob, max_files_per_trigger)
+    staged = staged_without_resends(spark, source, out_dir, glob, max_files_per_trigger, resend_horizon_ms)
     acc = typed_rows(decoded(staged)).select(*LOG_ORDER, "key", "amount",
                                               F.unix_millis("event_time").alias("event_ms"))
     folded = acc.groupBy("key").applyInPandasWithState(
