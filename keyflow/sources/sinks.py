@@ -41,12 +41,18 @@ class BatchFolderSink:
                                        F.current_timestamp().alias("committed_at"))
         commit.coalesce(1).write.mode("append").parquet(self.commits)
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        """All committed rows, with a ``batch`` column; None when nothing was committed."""
+    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame | None:
+        """All committed rows, with a ``batch`` column.
+
+        When nothing was committed yet: an empty table of ``schema`` (plus ``batch``)
+        if one is given, else None.
+        """
         try:
             commits = spark.read.parquet(self.commits)
         except Exception:
-            return None
+            if schema is None:
+                return None
+            return spark.createDataFrame([], f"{schema}, batch long")
         last = commits.groupBy("batch").agg(F.max_by("attempt", "committed_at").alias("attempt"))
         data = spark.read.option("basePath", self.folder).parquet(f"{self.folder}/batch=*/attempt=*")
         return data.join(F.broadcast(last), on=["batch", "attempt"], how="left_semi").drop("attempt")

@@ -149,7 +149,7 @@ def run_account_balance_stream(spark: SparkSession, source: str, out_dir: str, g
         F.count(F.lit(1)).alias("count"), F.sum("amount").alias("balance"), F.max("event_time").alias("max_time"))
     sink = BatchFolderSink(f"{out_dir}/updates")
     run_until_drained(state.writeStream.outputMode("update").foreachBatch(sink.write), out_dir, "balances")
-    return current_balances(sink.read(spark))
+    return current_balances(sink.read(spark, "key string, count long, balance long, max_time timestamp"))
 
 
 def current_balances(updates: DataFrame) -> DataFrame:

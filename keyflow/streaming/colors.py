@@ -68,7 +68,7 @@ def run_favourite_color_stream(spark: SparkSession, source: str, out_dir: str, g
     counts = deltas.groupBy("colour").agg(F.sum("delta").cast("long").alias("count"))
     sink = BatchFolderSink(f"{out_dir}/updates")
     run_until_drained(counts.writeStream.outputMode("update").foreachBatch(sink.write), out_dir, "counts")
-    return current_counts(sink.read(spark), "colour")
+    return current_counts(sink.read(spark, "colour string, count long"), "colour")
 
 
 def favourite_color_stream(spark: SparkSession, data_dir: str) -> DataFrame:

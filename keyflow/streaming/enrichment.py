@@ -62,7 +62,8 @@ def run_purchase_enrichment_stream(spark: SparkSession, source: str, out_dir: st
         batch.unpersist()
 
     run_until_drained(out.writeStream.outputMode("append").foreachBatch(fan_out), out_dir, "enrich")
-    return left.read(spark).drop("batch"), inner.read(spark).drop("batch")
+    schema = "log_partition int, log_offset long, key string, value string"
+    return left.read(spark, schema).drop("batch"), inner.read(spark, schema).drop("batch")
 
 
 def purchase_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,13 +32,11 @@ def run_word_count_stream(spark: SparkSession, source: str, out_dir: str, glob:
     counts = tokens_of(lines).groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("count"))
     sink = BatchFolderSink(f"{out_dir}/updates")
     run_until_drained(counts.writeStream.outputMode("update").foreachBatch(sink.write), out_dir, "counts")
-    return current_counts(sink.read(spark), "word")
+    return current_counts(sink.read(spark, "word string, count long"), "word")
 
 
-def current_counts(updates: DataFrame | None, key: str) -> DataFrame | None:
+def current_counts(updates: DataFrame, key: str) -> DataFrame:
     """The last published count of every key."""
-    if updates is None:
-        return None
     return updates.groupBy(key).agg(F.max_by("count", "batch").alias("count"))
 
 

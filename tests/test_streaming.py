@@ -142,3 +142,9 @@ def test_resend_state_with_horizon(spark, small):
         spark, f, o, resend_horizon_ms=60 * day_ms))
     expected = balances.drop_resends(read_log(spark, small, "bank_txns")).select(*balances.LOG_COLUMNS)
     assert_same_rows(got.select(*balances.LOG_COLUMNS).toPandas(), expected.toPandas())
+
+
+def test_streams_over_an_empty_landing_folder(spark):
+    source = tempfile.mkdtemp(prefix="landing-empty-")
+    assert sw.run_word_count_stream(spark, source, tempfile.mkdtemp(prefix="out-")).count() == 0
+    assert sb.run_account_balance_stream(spark, source, tempfile.mkdtemp(prefix="out-")).count() == 0
