@@ -148,3 +148,39 @@ def test_streams_over_an_empty_landing_folder(spark):
     source = tempfile.mkdtemp(prefix="landing-empty-")
     assert sw.run_word_count_stream(spark, source, tempfile.mkdtemp(prefix="out-")).count() == 0
     assert sb.run_account_balance_stream(spark, source, tempfile.mkdtemp(prefix="out-")).count() == 0
+
+
+def test_crash_after_sink_write_replays_without_double_counting(spark, small):
+    from keyflow.sources.sinks import BatchFolderSink
+    from keyflow.streaming.common import drop_copies_stream, log_stream, run_until_drained
+
+    src = os.path.join(small, "word_lines.parquet")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    sink = BatchFolderSink(f"{out}/updates")
+    attempts = {"armed": False, "crashed_batch": None}
+
+    def crash_once_after_write(df, batch_id):
+        sink.write(df, batch_id)
+        if attempts["armed"] and attempts["crashed_batch"] is None:
+            attempts["crashed_batch"] = batch_id
+            raise RuntimeError("simulated crash after the sink write")
+
+    def run(folder):
+        lines = drop_copies_stream(log_stream(spark, folder, "word_lines"))
+        counts = words.tokens_of(lines).groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("count"))
+        run_until_drained(counts.writeStream.outputMode("update").foreachBatch(crash_once_after_write), out, "c")
+
+    pieces = land_in_pieces(src, time_cuts(src))
+    run(next(pieces))
+    folder = next(pieces)
+    attempts["armed"] = True
+    with pytest.raises(Exception, match="simulated crash"):
+        run(folder)
+    run(folder)
+    for folder in pieces:
+        run(folder)
+    got = sw.current_counts(sink.read(spark, "word string, count long"), "word")
+    lines = read_log(spark, small, "word_lines")
+    assert_same_rows(got.toPandas(), words.count_words(words.tokens_of(words.line_records(lines))).toPandas())
+    committed = spark.read.parquet(sink.commits).groupBy("batch").count().collect()
+    assert {r.batch: r["count"] for r in committed}.get(attempts["crashed_batch"]) == 2
