@@ -8,9 +8,13 @@ stop, which is how a scheduled job drains a log; a long-running deployment can
 pass a processing-time trigger instead.
 
 Landed copies are dropped with a watermark on ``log_ts``. Copies are equal rows,
-so ``log_ts`` can join the dedup key; records arrive in log order, so no original
-record is ever behind the watermark, and the state of records older than the
-watermark is evicted instead of growing forever.
+so ``log_ts`` can join the dedup key; records arrive in log order, so no first
+landing of a record is ever behind the watermark, and the state of records older
+than the watermark is evicted instead of growing forever. Spark counts a row whose
+time equals the watermark as late, and a micro-batch may end between two records
+with the same append time, so the watermark trails the newest append time by a
+small positive delay: a later copy is then either still in state (a duplicate) or
+behind the watermark (late), and is dropped either way.
 
 The stateful functions receive one key's rows of one micro-batch; they sort them
 into log order and carry the key's state across batches. A key's rows in one
@@ -26,7 +30,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from keyflow.sources.logs import RECORD_ID, read_log_stream
 
-COPY_WATERMARK = "0 seconds"
+COPY_WATERMARK = "1 second"
 
 
 def log_stream(spark: SparkSession, folder: str, table: str, glob: str | None = None,

@@ -184,3 +184,31 @@ def test_crash_after_sink_write_replays_without_double_counting(spark, small):
     assert_same_rows(got.toPandas(), words.count_words(words.tokens_of(words.line_records(lines))).toPandas())
     committed = spark.read.parquet(sink.commits).groupBy("batch").count().collect()
     assert {r.batch: r["count"] for r in committed}.get(attempts["crashed_batch"]) == 2
+
+
+def test_cut_inside_equal_append_times(spark):
+    # Made-up transactions: two records share an append time across log partitions, and
+    # the second landed piece starts between them (plus a landed copy of the first).
+    import datetime as dt
+
+    import pyarrow as pa
+
+    t0 = dt.datetime(2026, 3, 2, 12, 0, 0, tzinfo=dt.timezone.utc)
+    t1 = t0 + dt.timedelta(milliseconds=250)
+    value = '{"name":"a","amount":5,"time":"2026-03-02T12:00:00Z"}'
+    rows = [(0, 10, t0, "a", value, 1, 1), (1, 20, t1, "a", value, 1, 2), (2, 30, t1, "b", value, 1, 3),
+            (2, 31, t1 + dt.timedelta(seconds=1), "b", value, 1, 4)]
+    schema = pa.schema([("log_partition", pa.int32()), ("log_offset", pa.int64()),
+                        ("log_ts", pa.timestamp("us", tz="UTC")), ("key", pa.string()), ("value", pa.string()),
+                        ("producer_id", pa.int64()), ("producer_seq", pa.int64())])
+
+    def table(rs):
+        return pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rs], schema=schema)
+
+    folder = tempfile.mkdtemp(prefix="landing-tie-")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    pq.write_table(table(rows[:2]), os.path.join(folder, "piece-000.parquet"))
+    sb.run_transaction_decode_stream(spark, folder, out)
+    pq.write_table(table([rows[1], *rows[2:]]), os.path.join(folder, "piece-001.parquet"))
+    got = sb.run_transaction_decode_stream(spark, folder, out)
+    assert sorted(r.log_offset for r in got.collect()) == [10, 20, 30, 31]
