@@ -1,8 +1,8 @@
 """Balances, re-send removal and decoding on the transaction stream.
 
-Re-sends are removed by a stateful function keyed by ``(producer_id,
-producer_seq)``: the first record of a send in log order passes and the send is
-remembered, so later re-sends are dropped in any later micro-batch. Records
+Re-sends are removed by a stateful function keyed by producer and block of
+sequence numbers: the first record of a send in log order passes and its sequence
+number is remembered, so later re-sends are dropped in any later micro-batch. Records
 without producer fields bypass it. The state holds every send seen, as the
 balance application's exactly-once guarantee requires; it lives in the
 checkpoint's state store (use the RocksDB provider for large logs).
@@ -28,30 +28,32 @@ _LOG_SCHEMA = ("log_partition int, log_offset long, log_ts timestamp, key string
                "producer_seq long")
 
 
-def _first_send(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if state.exists or not len(pdf):
-        return
-    state.update((True,))
-    yield pdf.sort_values(LOG_ORDER).head(1)[LOG_COLUMNS]
+# Sends are grouped by producer and a block of this many consecutive sequence numbers.
+SEQ_BLOCK = 1024
+
 
+def _first_sends(horizon_ms: int | None):
+    """State function for one (producer, sequence block): keep the first record of each
+    send not seen before, in log order, and remember its sequence number.
 
-def _first_send_within(horizon_ms: int):
-    """Like ``_first_send``, but a send is forgotten once the watermark passes its
-    first record's append time plus ``horizon_ms`` (an event-time timeout)."""
+    A block's state is the set of its sequence numbers already seen (at most
+    ``SEQ_BLOCK``). With ``horizon_ms`` the block is forgotten once the watermark
+    passes its newest first record plus the horizon (an event-time timeout).
+    """
 
     def run(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
+        if horizon_ms is not None and state.hasTimedOut:
             state.remove()
             return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if state.exists or not len(pdf):
-            return
-        first = pdf.sort_values(LOG_ORDER).head(1)
-        state.update((True,))
-        first_ms = int(first["__ms"].iloc[0])
-        state.setTimeoutTimestamp(first_ms + horizon_ms)
-        yield first[LOG_COLUMNS]
+        seen = set(state.get[0]) if state.exists else set()
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values(LOG_ORDER)
+        firsts = pdf.drop_duplicates("producer_seq", keep="first")
+        new = firsts[~firsts["producer_seq"].isin(seen)]
+        if len(new):
+            state.update((sorted(seen | set(int(x) for x in new["producer_seq"])),))
+            if horizon_ms is not None:
+                state.setTimeoutTimestamp(int(new["__ms"].max()) + horizon_ms)
+        yield new[LOG_COLUMNS]
 
     return run
 
@@ -60,18 +62,17 @@ def without_resends(records: DataFrame, horizon_ms: int | None = None) -> DataFr
     """The stream without producer re-sends (the first record of every send stays).
 
     By default every send is remembered for good, which is exact. With
-    ``horizon_ms`` a send's state is dropped once the watermark (on ``log_ts``)
-    passes its first record plus the horizon, bounding the state; a re-send arriving
-    later than that is then kept as a new transaction.
+    ``horizon_ms`` a block of sends is dropped from state once the watermark (on
+    ``log_ts``) passes its newest first record plus the horizon, bounding the
+    state; a re-send arriving later than that is then kept as a new transaction.
     """
     has_id = F.col("producer_id").isNotNull() & F.col("producer_seq").isNotNull()
-    sends = records.filter(has_id).select(*LOG_COLUMNS, F.unix_millis("log_ts").alias("__ms")).groupBy(
-        "producer_id", "producer_seq")
-    if horizon_ms is None:
-        firsts = sends.applyInPandasWithState(_first_send, _LOG_SCHEMA, "seen boolean", "append", "NoTimeout")
-    else:
-        firsts = sends.applyInPandasWithState(_first_send_within(horizon_ms), _LOG_SCHEMA, "seen boolean",
-                                              "append", "EventTimeTimeout")
+    block = F.floor(F.col("producer_seq") / F.lit(SEQ_BLOCK)).alias("__block")
+    sends = records.filter(has_id).select(*LOG_COLUMNS, F.unix_millis("log_ts").alias("__ms"), block).groupBy(
+        "producer_id", "__block")
+    timeout = "NoTimeout" if horizon_ms is None else "EventTimeTimeout"
+    firsts = sends.applyInPandasWithState(_first_sends(horizon_ms), _LOG_SCHEMA, "seen array<long>", "append",
+                                          timeout)
     return firsts.unionByName(records.filter(~has_id).select(*LOG_COLUMNS))
 
 
