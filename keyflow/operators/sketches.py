@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyflow.session import shared_dir
+
 _SUMMARY_SCHEMA = "item string, n long, deficit long, total long, is_meta boolean"
 
 
@@ -56,7 +58,10 @@ def heavy_hitters(items: DataFrame, column: str, support: float, error: float) -
     capacity = math.ceil(1.0 / error)
     summaries = items.select(F.col(column).alias("item")).mapInPandas(
         lambda it: _misra_gries(it, capacity), _SUMMARY_SCHEMA)
-    summaries = summaries.persist()
+    # The summaries (at most about 1/error rows per partition) feed two steps; they
+    # are written once to the shared checkpoint folder rather than recomputed.
+    shared_dir(items.sparkSession)
+    summaries = summaries.checkpoint(eager=True)
     meta = summaries.filter("is_meta").agg(F.sum("deficit").alias("d"), F.sum("total").alias("t")).first()
     deficit, total = int(meta["d"] or 0), int(meta["t"] or 0)
     merged = summaries.filter(~F.col("is_meta")).groupBy("item").agg(F.sum("n").alias("n"))
