@@ -14,14 +14,12 @@ from collections.abc import Mapping
 from functools import reduce
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm.labels import labelled_sample
+from keyflow.llm.quality import AdditiveModel, described, fit_additive, profiles
 from keyflow.session import shared_dir
 from keyflow.sources.logs import table_path
 
@@ -29,23 +27,22 @@ from keyflow.sources.logs import table_path
 TARGETS = {"good": 0.95, "poor": 0.05}
 
 
-def domain_classifier(sample: DataFrame, word_bins: int = 1 << 14) -> PipelineModel:
-    """A classifier of ``text`` into the domains named by ``label``, trained on a bounded ``sample``."""
-    steps = [RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\s+"),
-             HashingTF(inputCol="words", outputCol="features", numFeatures=word_bins, binary=True),
-             StringIndexer(inputCol="label", outputCol="domain", stringOrderType="alphabetAsc"),
-             LogisticRegression(labelCol="domain", family="multinomial", regParam=1e-4, maxIter=40)]
-    known = sample.select(F.coalesce("text", F.lit("")).alias("text"), "label").filter(F.col("label").isNotNull())
-    return Pipeline(stages=steps).fit(known)
+def domain_classifier(sample: DataFrame) -> dict[str, AdditiveModel]:
+    """One additive model per domain of a bounded ``sample`` (``text``, ``label``), telling it from the others."""
+    features, labels = described(sample.filter("label is not null"))
+    return {str(name): fit_additive(features, (labels == name).astype(float)) for name in sorted(set(labels))}
 
 
-def domain_shares(docs: DataFrame, model: PipelineModel) -> DataFrame:
-    """``docs`` with ``tokens``, the number of words, and ``shares``, the probability of every domain in name order."""
-    tokenizer, hashing, _, classifier = model.stages
-    packed = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    scored = classifier.transform(hashing.transform(tokenizer.transform(packed)))
-    return scored.select("row.*", F.size("words").cast("long").alias("tokens"),
-                         vector_to_array("probability").alias("shares"))
+def domain_shares(text: Column, models: dict[str, AdditiveModel]) -> Column:
+    """How likely ``text`` belongs to each domain, in the order of ``models``; the shares add up to 1."""
+    @F.arrow_udf("array<double>")
+    def shares(column: pa.Array) -> pa.Array:
+        found = [np.column_stack([m.scores(rows) for m in models.values()]) for _, rows in profiles(column)]
+        scores = np.concatenate([np.zeros((0, len(models))), *found]) + 1e-9
+        flat = (scores / scores.sum(1, keepdims=True)).ravel()
+        return pa.ListArray.from_arrays(np.arange(len(column) + 1, dtype=np.int32) * len(models), flat)
+
+    return shares(text)
 
 
 def rate(shares: Column, steps: list[np.ndarray]) -> Column:
@@ -83,20 +80,19 @@ def fit_rates(known: DataFrame, weights: np.ndarray, most_steps: int = 15, toler
 def mixture_rates(docs: DataFrame, sample: DataFrame, targets: Mapping[str, float]) -> DataFrame:
     """``docs`` with ``tokens``, ``shares`` and ``rate``, a sampling rate from 0 to 1.
 
-    ``sample`` (``text``, ``label``) shows what each domain looks like; its labels must be
-    the names in ``targets``. Rates are scaled so that the highest is 1: no document is
-    repeated, and drawing each with its rate gives the largest such mixture. Null and
-    empty texts have no tokens but get a rate like any other.
+    ``sample`` (``text``, ``label``) shows what each domain looks like; ``targets`` says
+    which share of the tokens it should have. Domains without an example are left out and
+    the other targets scaled up; without any, every rate is 1. Rates are scaled so that the
+    highest is 1: no document is repeated, and drawing each with its rate gives the
+    largest such mixture. Null and empty texts have no tokens but get a rate like any other.
     """
     shared_dir(docs.sparkSession)
-    model = domain_classifier(sample)
-    names = model.stages[2].labels
-    if set(names) != set(targets):
-        raise ValueError(f"targets name {sorted(targets)}, the labelled documents {sorted(names)}")
-    weights = np.array([targets[name] for name in names], dtype=float)
-    scored = domain_shares(docs, model)
+    models = domain_classifier(sample.filter(F.col("label").isin(list(targets))))
+    scored = docs.withColumns({"tokens": F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long"),
+                               "shares": domain_shares(F.col("text"), models)})
     known = scored.select("tokens", "shares").checkpoint()
-    steps = fit_rates(known, weights / weights.sum())
+    weights = np.array([targets[name] for name in models], dtype=float)
+    steps = fit_rates(known, weights / weights.sum()) if models else []
     highest = known.agg(F.max(rate(F.col("shares"), steps))).first()[0] or 1.0
     return scored.withColumn("rate", rate(F.col("shares"), steps) / highest)
 

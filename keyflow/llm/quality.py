@@ -163,24 +163,29 @@ def fit_additive(features: np.ndarray, labels: np.ndarray, bins: int = 32, round
     return AdditiveModel(edges, intercept, single, tables)
 
 
-def quality_model(sample: DataFrame) -> AdditiveModel:
-    """Fit the model to ``sample`` (``text``, ``label`` 0 or 1), a bounded set of labelled documents.
+def described(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Feature rows and labels of ``sample`` (``text``, ``label``), a bounded set of labelled documents.
 
-    The texts are described on the executors; ten numbers and a label per document
-    reach the driver.
+    The texts are described on the executors; ten numbers and a label per document reach
+    the driver.
     """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labels = batch.column("label").to_numpy()
             for row, found in profiles(batch.column("text")):
                 columns = {name: found[:, j] for j, name in enumerate(FEATURES)}
-                yield pa.record_batch({**columns, "label": labels[row : row + len(found)]})
+                yield pa.record_batch({**columns, "label": batch.column("label").slice(row, len(found))})
+
+    schema = ", ".join(f"{name} double" for name in FEATURES) + f", label {sample.schema['label'].dataType.simpleString()}"
+    known = sample.select("text", "label").mapInArrow(describe, schema).toPandas()
+    return known[FEATURES].to_numpy(), known["label"].to_numpy()
 
-    rows = sample.select("text", F.col("label").cast("double").alias("label"))
-    known = rows.mapInArrow(describe, ", ".join(f"{name} double" for name in [*FEATURES, "label"])).toPandas()
-    if known.empty:
+
+def quality_model(sample: DataFrame) -> AdditiveModel:
+    """Fit the model to ``sample`` (``text``, ``label`` 0 or 1); without rows every score is 0.5."""
+    features, labels = described(sample)
+    if not len(labels):
         return AdditiveModel([np.zeros(0)] * len(FEATURES), 0.0, [np.zeros(1)] * len(FEATURES), {})
-    return fit_additive(known[FEATURES].to_numpy(), known["label"].to_numpy())
+    return fit_additive(features, labels.astype(float))
 
 
 def quality_score(model: AdditiveModel, text: Column) -> Column:
