@@ -21,7 +21,7 @@ ALLOWED_COLOURS = ["green", "blue", "red"]
 def split_dropping_trailing(text: Column, delimiter: str) -> Column:
     """Split at every ``delimiter`` (a single literal character), dropping trailing empty pieces."""
     quoted = re.escape(delimiter)
-    stripped = F.regexp_replace(text, f"{quoted}+\\z", "")
+    stripped = F.rtrim(text, F.lit(delimiter))
     return F.when((F.length(stripped) == 0) & (F.length(text) > 0), F.array().cast("array<string>")).otherwise(
         F.split(stripped, quoted, -1)
     )
@@ -37,36 +37,22 @@ def vote_fields(value: Column) -> Column:
     return split_dropping_trailing(F.lower(value), ",")
 
 
-def vote_class(value: Column) -> Column:
-    """Classify a vote line: 'rejected', 'filtered' or 'accepted'.
+def vote_class(value: Column, fields: Column) -> Column:
+    """Classify a vote line by its ``vote_fields``: 'rejected', 'filtered' or 'accepted'.
 
     A null line or a comma line without a colour field is rejected (a strict
     reader would stop on it); a line without a comma or naming a colour outside
     the allow-list is filtered; anything else is an accepted vote.
     """
-    fields = vote_fields(value)
-    colour = F.get(fields, 1)
     return (
         F.when(value.isNull(), F.lit("rejected"))
         .when(~value.contains(","), F.lit("filtered"))
         .when(F.size(fields) < 2, F.lit("rejected"))
-        .when(colour.isin(ALLOWED_COLOURS), F.lit("accepted"))
+        .when(F.get(fields, 1).isin(ALLOWED_COLOURS), F.lit("accepted"))
         .otherwise(F.lit("filtered"))
     )
 
 
 def vote_reject_reason(value: Column) -> Column:
-    """'null_value', 'missing_colour' or null when the vote line is not rejected."""
-    fields = vote_fields(value)
-    return (
-        F.when(value.isNull(), F.lit("null_value"))
-        .when(value.contains(",") & (F.size(fields) < 2), F.lit("missing_colour"))
-    )
-
-
-def vote_user(value: Column) -> Column:
-    return F.get(vote_fields(value), 0)
-
-
-def vote_colour(value: Column) -> Column:
-    return F.get(vote_fields(value), 1)
+    """Why a rejected vote line was rejected: 'null_value' or 'missing_colour'."""
+    return F.when(value.isNull(), F.lit("null_value")).otherwise(F.lit("missing_colour"))

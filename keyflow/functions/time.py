@@ -14,11 +14,6 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
-def utc_day_end(day: Column) -> Column:
-    """First instant after the UTC date ``day``."""
-    return F.timestamp_micros((F.unix_date(day).cast("long") + 1) * F.lit(_MICROS_PER_DAY))
-
-
 def iso_instant_millis(ms: Column) -> Column:
     """Epoch milliseconds as ISO-8601 UTC text, e.g. ``2026-03-04T10:22:31.120Z``.
 
@@ -34,7 +29,3 @@ def iso_instant_millis(ms: Column) -> Column:
                             (secs % 60).cast("int"))
     frac = F.when(milli == 0, F.lit("")).otherwise(F.format_string(".%03d", milli.cast("int")))
     return F.concat(date_text, F.lit("T"), clock, frac, F.lit("Z"))
-
-
-def ts_from_millis(ms: Column) -> Column:
-    return F.timestamp_millis(ms)

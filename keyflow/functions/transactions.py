@@ -22,9 +22,8 @@ from keyflow.functions.time import iso_instant_millis
 # Shape of an accepted transaction time.
 TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z\z"
 
-# Reasons a transaction record is quarantined, in the order they are checked.
-REJECT_REASONS = ["bad_json", "missing_amount", "bad_time"]
-
+# A number with a fraction. Only the part before the point counts; a cast to a decimal would round it up.
+DECIMAL_SHAPE = r"^\s*([+-]?[0-9]*)\.[0-9]*\s*\z"
 
 
 def decode_transactions(df: DataFrame, value: str = "value") -> DataFrame:
@@ -37,13 +36,19 @@ def decode_transactions(df: DataFrame, value: str = "value") -> DataFrame:
     every branch that uses it.
     """
     text = F.col(value)
-    parsed = df.withColumn("__doc", F.try_parse_json(text))
+    # Of a field given twice the last one counts; by default such an object would not parse.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Inside brackets, text after the object either breaks the array or makes it longer.
+    parsed = df.withColumn("__doc", F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
     doc = F.col("__doc")
-    fields = parsed.withColumn("__is_object", doc.isNotNull() & text.rlike(r"^[ \t\n\r]*\{")).withColumn(
-        "__has_amount", F.variant_get(doc, "$.amount", "variant").isNotNull()).withColumn(
-        "__amount", F.coalesce(F.try_variant_get(doc, "$.amount", "decimal(38,9)").try_cast("bigint"),
-                               F.lit(0).cast("bigint"))).withColumn(
-        "__time", F.try_variant_get(doc, "$.time", "string"))
+    fields = parsed.withColumn("__is_object", doc.isNotNull() & text.rlike(r"^[ \t\n\r]*\{") & F.try_variant_get(doc, "$[1]", "variant").isNull()).withColumn(
+        "__has_amount", F.try_variant_get(doc, "$[0].amount", "variant").isNotNull()).withColumn(
+        "__number", F.try_variant_get(doc, "$[0].amount", "string")).withColumn(
+        "__amount", F.coalesce(
+            F.when(F.col("__number").rlike(DECIMAL_SHAPE), F.regexp_extract("__number", DECIMAL_SHAPE, 1).try_cast("bigint"))
+            .otherwise(F.try_variant_get(doc, "$[0].amount", "decimal(38,9)").try_cast("bigint")),
+            F.lit(0).cast("bigint"))).withColumn(
+        "__time", F.try_variant_get(doc, "$[0].time", "string"))
     time_text = F.col("__time")
     fraction = F.regexp_extract(time_text, r"\.([0-9]+)Z\z", 1)
     millis_text = F.concat(F.substring(time_text, 1, 19), F.lit("."), F.rpad(fraction, 3, "0"), F.lit("Z"))
@@ -58,7 +63,7 @@ def decode_transactions(df: DataFrame, value: str = "value") -> DataFrame:
     ok = F.col("reason").isNull()
     return with_reason.withColumn("amount", F.when(ok, F.col("__amount"))).withColumn(
         "event_time", F.when(ok, F.col("__event_time"))).drop(
-        "__doc", "__is_object", "__has_amount", "__amount", "__time", "__event_time")
+        "__doc", "__is_object", "__has_amount", "__number", "__amount", "__time", "__event_time")
 
 
 def balance_json(count: Column, balance: Column, time_ms: Column) -> Column:

@@ -29,12 +29,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
     agg = df.groupBy(*keys).agg(F.max_by(payload, ordering).alias("__last"), *extra)
     extra_names = [c for c in agg.columns if c not in keys and c != "__last"]
     return agg.select(*keys, *[F.col("__last")[c].alias(c) for c in columns], *extra_names)
-
-
-def latest_value_table(log: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
-    """Key → latest value, tombstones applied; null keys are ignored.
-
-    Returns ``key, value, log_ts, log_partition, log_offset`` of the surviving rows.
-    """
-    latest = latest_per_key(log.filter(F.col(key).isNotNull()), [key], [value, *LOG_ORDER])
-    return latest.filter(F.col(value).isNotNull())

@@ -78,7 +78,8 @@ def distinct_estimate(column: str, lg_config_k: int = 16):
     binary value, so it aggregates map-side without the very wide fixed-width buffer
     (thousands of fields at this precision) that ``approx_count_distinct`` builds.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_config_k)).cast("long")
+    # The sketch passes over empty strings, so values are counted with a character in front.
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), column), lg_config_k)).cast("long")
 
 
 def approx_distinct(df: DataFrame, column: str, lg_config_k: int = 16) -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.session import path_exists
 from keyflow.sources.logs import records_after
 
 
@@ -30,11 +31,11 @@ class StoredTable:
         self.versions = f"{self.folder}/_versions"
 
     def current_version(self) -> int | None:
-        try:
-            row = self.spark.read.parquet(self.versions).agg(F.max("version").alias("v")).first()
-        except Exception:
+        """The newest committed version, None for a table not yet written; an unreadable one raises."""
+        if not path_exists(self.spark, self.versions):
             return None
-        return None if row is None or row["v"] is None else int(row["v"])
+        newest = self.spark.read.schema("version long").parquet(self.versions).agg(F.max("version")).first()[0]
+        return None if newest is None else int(newest)
 
     def _path(self, version: int, part: str) -> str:
         return f"{self.folder}/v={version}/{part}"

@@ -173,11 +173,9 @@ def overdrawn(accepted: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS)
     running = running_aggregates(
         accepted, keys=["key"], order=LOG_ORDER, bucket=time_bucket(F.col("log_ts"), bucket_seconds),
         aggregates={"running": ("sum", F.col("amount"))})
-    negative = F.col("running") < 0
-    first_negative = F.min_by(F.struct(F.col("log_ts"), F.col("running")),
-                              F.when(negative, F.struct(*[F.col(c) for c in LOG_ORDER])))
-    agg = running.groupBy("key").agg(first_negative.alias("__first"), F.min("running").alias("min_balance"))
-    return agg.filter(F.col("min_balance") < 0).select(
+    first = F.min(F.struct(*[F.col(c) for c in LOG_ORDER], F.col("running")))
+    agg = running.filter("running < 0").groupBy("key").agg(first.alias("__first"), F.min("running").alias("min_balance"))
+    return agg.select(
         "key", F.col("__first.log_ts").alias("first_log_ts"), F.col("__first.running").alias("balance_after"),
         "min_balance")
 
@@ -295,13 +293,16 @@ def read_increment(log: DataFrame, start_offsets: dict[int, int], out_dir: str |
     """Records at or after each partition's start offset, once each.
 
     With ``out_dir`` the next run's start offsets (one past the highest offset read
-    per partition) are written to ``out_dir/next_offsets``.
+    per partition) are written to ``out_dir/next_offsets``; a partition without new
+    records keeps the offset it was given.
     """
     rows = drop_copies(records_after(log, start_offsets)).select(*LOG_COLUMNS)
     if out_dir is None:
         return rows
     table = write_table(rows, f"{out_dir}/records")
-    write_table(table.groupBy("log_partition").agg((F.max("log_offset") + 1).alias("next_offset")),
+    read = table.groupBy("log_partition").agg((F.max("log_offset") + 1).alias("next_offset"))
+    given = log.sparkSession.createDataFrame(list(start_offsets.items()), "log_partition int, next_offset long")
+    write_table(read.union(given).groupBy("log_partition").agg(F.max("next_offset").alias("next_offset")),
                 f"{out_dir}/next_offsets")
     return table
 

@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyflow.functions.text import vote_class, vote_colour, vote_reject_reason, vote_user
+from keyflow.functions.text import vote_class, vote_fields, vote_reject_reason
 from keyflow.functions.time import utc_day
 from keyflow.operators.latest import latest_per_key
 from keyflow.operators.running import DEFAULT_BUCKET_SECONDS, running_aggregates, time_bucket
@@ -34,11 +34,12 @@ DEFAULT_AS_OF = _dt.datetime(2026, 3, 15, 0, 0, 0, tzinfo=_dt.timezone.utc)
 def classified_votes(votes: DataFrame) -> DataFrame:
     """Vote rows classified where they stand: ``class``, ``user`` and ``colour`` parsed, the raw
     line kept only for quarantined rows (parsing is per row, so it can precede any shuffle)."""
-    cls = vote_class(F.col("value"))
-    return votes.select(
-        "log_partition", "log_offset", "log_ts", cls.alias("class"),
-        vote_user(F.col("value")).alias("user"), vote_colour(F.col("value")).alias("colour"),
-        F.when(cls == "rejected", F.col("value")).alias("value"))
+    fields = F.col("__fields")
+    split = votes.withColumn("__fields", vote_fields(F.col("value")))
+    named = split.withColumn("class", vote_class(F.col("value"), fields))
+    return named.select(
+        "log_partition", "log_offset", "log_ts", "class", F.get(fields, 0).alias("user"), F.get(fields, 1).alias("colour"),
+        F.when(F.col("class") == "rejected", F.col("value")).alias("value"))
 
 
 def vote_records(votes: DataFrame, keep_copies: bool = False) -> DataFrame:
@@ -200,7 +201,7 @@ def daily_colour_counts(records: DataFrame, accepted: DataFrame) -> DataFrame:
     # The log's last day is one row; it is attached to the (at most three) colours by a
     # constant key so the plan stays an equi-join of two bounded tables.
     span = records.agg(F.max(utc_day(F.col("log_ts"))).alias("last")).withColumn("__one", F.lit(1))
-    first_seen = per_colour_day.groupBy("colour").agg(F.min("day").alias("since")).withColumn("__one", F.lit(1))
+    first_seen = accepted.groupBy("colour").agg(F.min(utc_day(F.col("log_ts"))).alias("since")).withColumn("__one", F.lit(1))
     calendar = first_seen.join(F.broadcast(span), on="__one").select(
         "colour", F.explode(F.sequence(F.col("since"), F.col("last"))).alias("day"))
     filled = calendar.join(per_colour_day, on=["colour", "day"], how="left").fillna(0, subset=["delta"])

@@ -30,6 +30,7 @@ from keyflow.operators.running import DEFAULT_BUCKET_SECONDS, running_aggregates
 from keyflow.operators.upsert import StoredTable
 from keyflow.session import new_run_dir
 from keyflow.sources.logs import LOG_ORDER, drop_copies, read_log
+from keyflow.sources.sinks import write_table
 
 PURCHASE_COLUMNS = ["log_partition", "log_offset", "log_ts", "key", "value"]
 
@@ -90,13 +91,15 @@ def user_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_enrichment_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase with its buyer's final profile, or the null marker."""
     table = snapshot(profile_changes(read_log(spark, data_dir, "profile_log")))
-    return snapshot_join(purchases(read_log(spark, data_dir, "purchase_log")), table, "left")
+    joined = snapshot_join(purchases(read_log(spark, data_dir, "purchase_log")), table, "left")
+    return write_table(joined, f"{new_run_dir(spark, 'purchase_enrichment_left')}/left")
 
 
 def purchase_enrichment_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases whose buyer has a final profile, with it."""
     table = snapshot(profile_changes(read_log(spark, data_dir, "profile_log")))
-    return snapshot_join(purchases(read_log(spark, data_dir, "purchase_log")), table, "inner")
+    joined = snapshot_join(purchases(read_log(spark, data_dir, "purchase_log")), table, "inner")
+    return write_table(joined, f"{new_run_dir(spark, 'purchase_enrichment_inner')}/inner")
 
 
 def profile_as_of(purchase_rows: DataFrame, profiles: DataFrame,

@@ -49,6 +49,12 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the file system that ``path`` names; failures to look are raised."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder name that no earlier run used, under the shared state folder."""
     return f"{shared_dir(spark)}/keyflow/{job}-{uuid.uuid4().hex[:12]}"

@@ -60,11 +60,6 @@ def read_log_stream(spark: SparkSession, folder: str, table: str, max_files_per_
     return reader.parquet(folder)
 
 
-def log_order_struct(df: DataFrame | None = None) -> Column:
-    """A struct that sorts records in log order."""
-    return F.struct(*[F.col(c) for c in LOG_ORDER])
-
-
 def drop_copies(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per log record, keeping ``columns`` (the record id is always kept).
 

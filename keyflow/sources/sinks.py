@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.session import path_exists
+
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet and return the written table read back.
@@ -47,12 +49,9 @@ class BatchFolderSink:
         When nothing was committed yet: an empty table of ``schema`` (plus ``batch``)
         if one is given, else None.
         """
-        try:
-            commits = spark.read.parquet(self.commits)
-        except Exception:
-            if schema is None:
-                return None
-            return spark.createDataFrame([], f"{schema}, batch long")
+        if not path_exists(spark, self.commits):
+            return None if schema is None else spark.createDataFrame([], f"{schema}, batch long")
+        commits = spark.read.parquet(self.commits)
         last = commits.groupBy("batch").agg(F.max_by("attempt", "committed_at").alias("attempt"))
         data = spark.read.option("basePath", self.folder).parquet(f"{self.folder}/batch=*/attempt=*")
-        return data.join(F.broadcast(last), on=["batch", "attempt"], how="left_semi").drop("attempt")
+        return data.join(last, on=["batch", "attempt"], how="left_semi").drop("attempt")

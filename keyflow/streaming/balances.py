@@ -32,72 +32,42 @@ _LOG_SCHEMA = ("log_partition int, log_offset long, log_ts timestamp, key string
 SEQ_BLOCK = 1024
 
 
-def _first_sends(horizon_ms: int | None):
-    """State function for one (producer, sequence block): keep the first record of each
-    send not seen before, in log order, and remember its sequence number.
+def _first_sends(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Keep the first record, in log order, of each send of a block not seen before.
 
-    A block's state is the set of its sequence numbers already seen (at most
-    ``SEQ_BLOCK``). With ``horizon_ms`` the block is forgotten once the watermark
-    passes its newest first record plus the horizon (an event-time timeout).
+    A block's state is the set of its sequence numbers already seen, at most ``SEQ_BLOCK``.
     """
-
-    def run(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if horizon_ms is not None and state.hasTimedOut:
-            state.remove()
-            return
-        seen = set(state.get[0]) if state.exists else set()
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(LOG_ORDER)
-        firsts = pdf.drop_duplicates("producer_seq", keep="first")
-        new = firsts[~firsts["producer_seq"].isin(seen)]
-        if len(new):
-            state.update((sorted(seen | set(int(x) for x in new["producer_seq"])),))
-            if horizon_ms is not None:
-                state.setTimeoutTimestamp(int(new["__ms"].max()) + horizon_ms)
-        yield new[LOG_COLUMNS]
-
-    return run
-
-
-def without_resends(records: DataFrame, horizon_ms: int | None = None) -> DataFrame:
-    """The stream without producer re-sends (the first record of every send stays).
-
-    By default every send is remembered for good, which is exact. With
-    ``horizon_ms`` a block of sends is dropped from state once the watermark (on
-    ``log_ts``) passes its newest first record plus the horizon, bounding the
-    state; a re-send arriving later than that is then kept as a new transaction.
-    """
-    has_id = F.col("producer_id").isNotNull() & F.col("producer_seq").isNotNull()
-    block = F.floor(F.col("producer_seq") / F.lit(SEQ_BLOCK)).alias("__block")
-    sends = records.filter(has_id).select(*LOG_COLUMNS, F.unix_millis("log_ts").alias("__ms"), block).groupBy(
-        "producer_id", "__block")
-    timeout = "NoTimeout" if horizon_ms is None else "EventTimeTimeout"
-    firsts = sends.applyInPandasWithState(_first_sends(horizon_ms), _LOG_SCHEMA, "seen array<long>", "append",
-                                          timeout)
-    return firsts.unionByName(records.filter(~has_id).select(*LOG_COLUMNS))
+    seen = set(state.get[0]) if state.exists else set()
+    pdf = pd.concat(list(batches), ignore_index=True).sort_values(LOG_ORDER)
+    firsts = pdf.drop_duplicates("producer_seq", keep="first")
+    new = firsts[~firsts["producer_seq"].isin(seen)]
+    if len(new):
+        state.update((sorted(seen | set(int(x) for x in new["producer_seq"])),))
+    yield new[LOG_COLUMNS]
 
 
-def resends_dropped(records: DataFrame) -> DataFrame:
-    """The stream without re-sends, keeping any one record of each send (JVM-side).
+def without_resends(records: DataFrame) -> DataFrame:
+    """A stream of landed records without copies and producer re-sends; the first record of every send stays.
 
-    Exact only when every record of a send carries the same key and value, as a
-    producer's retry does; logs where one ``(producer_id, producer_seq)`` can carry
-    different payloads need ``without_resends``, which keeps the first in log order.
-    Records without producer fields bypass it.
+    A copy of a record with producer fields is the same send again. Records without them
+    can't be re-sends, and only their copies are removed.
     """
     has_id = F.col("producer_id").isNotNull() & F.col("producer_seq").isNotNull()
-    sends = records.filter(has_id).dropDuplicates(["producer_id", "producer_seq"])
-    return sends.unionByName(records.filter(~has_id))
+    block = F.floor(F.col("producer_seq") / F.lit(SEQ_BLOCK)).alias("__block")
+    sends = records.filter(has_id).select(*LOG_COLUMNS, block).groupBy("producer_id", "__block")
+    firsts = sends.applyInPandasWithState(_first_sends, _LOG_SCHEMA, "seen array<long>", "append", "NoTimeout")
+    return firsts.unionByName(drop_copies_stream(records.filter(~has_id).select(*LOG_COLUMNS)))
 
 
 def staged_without_resends(spark: SparkSession, source: str, out_dir: str, glob: str | None,
-                           max_files: int | None, resend_horizon_ms: int | None = None) -> DataFrame:
+                           max_files: int | None) -> DataFrame:
     """Stage 1 of the balance streams: records without copies and re-sends, staged to
     ``out_dir/deduped`` (its own checkpoint) and returned as a stream of that folder.
 
     Spark runs one Python stateful function per query, and several downstream
     queries read the staged records, so re-send removal runs once.
     """
-    deduped = without_resends(transaction_records(spark, source, glob, max_files), resend_horizon_ms)
+    deduped = without_resends(log_stream(spark, source, "bank_txns", glob, max_files))
     append_to_folder(deduped, f"{out_dir}/deduped", out_dir, "deduped")
     return spark.readStream.schema(_LOG_SCHEMA).parquet(f"{out_dir}/deduped")
 
@@ -107,10 +77,9 @@ def transaction_records(spark: SparkSession, source: str, glob: str | None, max_
 
 
 def run_transaction_resend_dedup_stream(spark: SparkSession, source: str, out_dir: str, glob: str | None = None,
-                                        max_files_per_trigger: int | None = None,
-                                        resend_horizon_ms: int | None = None) -> DataFrame:
+                                        max_files_per_trigger: int | None = None) -> DataFrame:
     """The transaction log without copies and re-sends, appended to ``out_dir/records``."""
-    records = without_resends(transaction_records(spark, source, glob, max_files_per_trigger), resend_horizon_ms)
+    records = without_resends(log_stream(spark, source, "bank_txns", glob, max_files_per_trigger))
     append_to_folder(records, f"{out_dir}/records", out_dir, "records")
     return spark.read.parquet(f"{out_dir}/records")
 
@@ -135,8 +104,7 @@ def transaction_decode_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_account_balance_stream(spark: SparkSession, source: str, out_dir: str, glob: str | None = None,
-                               max_files_per_trigger: int | None = None,
-        resend_horizon_ms: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep balances current with exactly-once output; return the current balance table.
 
     Rejects go to ``out_dir/rejects``. Per-account count, sum and latest time are a
@@ -144,7 +112,7 @@ def run_account_balance_stream(spark: SparkSession, source: str, out_dir: str, g
     attempt folder under ``out_dir/updates`` and are committed after the write, so a
     replayed batch never shows twice and readers see committed batches only.
     """
-    dec = decoded(staged_without_resends(spark, source, out_dir, glob, max_files_per_trigger, resend_horizon_ms))
+    dec = decoded(staged_without_resends(spark, source, out_dir, glob, max_files_per_trigger))
     append_to_folder(reject_rows(dec), f"{out_dir}/rejects", out_dir, "rejects")
     state = typed_rows(dec).groupBy("key").agg(
         F.count(F.lit(1)).alias("count"), F.sum("amount").alias("balance"), F.max("event_time").alias("max_time"))
@@ -181,14 +149,13 @@ def _balance_fold(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterato
 
 
 def run_account_balance_changelog_stream(spark: SparkSession, source: str, out_dir: str, glob: str | None = None,
-                                         max_files_per_trigger: int | None = None,
-        resend_horizon_ms: int | None = None) -> DataFrame:
+                                         max_files_per_trigger: int | None = None) -> DataFrame:
     """The balance after every accepted transaction, appended once each to ``out_dir/changelog``.
 
     Two stages linked by a folder: re-send removal (``staged_without_resends``) and
     the balance fold, which reads the staged records as a stream.
     """
-    staged = staged_without_resends(spark, source, out_dir, glob, max_files_per_trigger, resend_horizon_ms)
+    staged = staged_without_resends(spark, source, out_dir, glob, max_files_per_trigger)
     acc = typed_rows(decoded(staged)).select(*LOG_ORDER, "key", "amount",
                                               F.unix_millis("event_time").alias("event_ms"))
     folded = acc.groupBy("key").applyInPandasWithState(
@@ -203,5 +170,3 @@ def run_account_balance_changelog_stream(spark: SparkSession, source: str, out_d
 def account_balance_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_account_balance_changelog_stream(spark, data_dir, new_run_dir(spark, "account_balance_changelog_stream"),
                                                 glob="bank_txns.parquet")
-
-

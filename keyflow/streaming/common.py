@@ -7,14 +7,10 @@ Jobs run with ``trigger(availableNow=True)``: they process everything present an
 stop, which is how a scheduled job drains a log; a long-running deployment can
 pass a processing-time trigger instead.
 
-Landed copies are dropped with a watermark on ``log_ts``. Copies are equal rows,
-so ``log_ts`` can join the dedup key; records arrive in log order, so no first
-landing of a record is ever behind the watermark, and the state of records older
-than the watermark is evicted instead of growing forever. Spark counts a row whose
-time equals the watermark as late, and a micro-batch may end between two records
-with the same append time, so the watermark trails the newest append time by a
-small positive delay: a later copy is then either still in state (a duplicate) or
-behind the watermark (late), and is dropped either way.
+Landed copies are dropped by remembering every record's log position. Log partitions
+land at their own pace and one may lag far behind, so neither a record's time nor a
+watermark can tell a late record from a copy. The positions stay in the checkpoint's
+state store, two numbers per record; use the RocksDB provider for large logs.
 
 The stateful functions receive one key's rows of one micro-batch; they sort them
 into log order and carry the key's state across batches. A key's rows in one
@@ -30,18 +26,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from keyflow.sources.logs import RECORD_ID, read_log_stream
 
-COPY_WATERMARK = "1 second"
-
-
 def log_stream(spark: SparkSession, folder: str, table: str, glob: str | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """The landed log in ``folder`` as a stream, from its earliest file, with the declared schema."""
     return read_log_stream(spark, folder, table, max_files_per_trigger=max_files_per_trigger, glob=glob)
 
 
-def drop_copies_stream(df: DataFrame, delay: str = COPY_WATERMARK) -> DataFrame:
-    """Drop landed copies on a stream with watermark-bounded state."""
-    return df.withWatermark("log_ts", delay).dropDuplicates([*RECORD_ID, "log_ts"])
+def drop_copies_stream(df: DataFrame) -> DataFrame:
+    """Every log record of a stream once, however late it or its copies land."""
+    return df.dropDuplicates(RECORD_ID)
 
 
 def checkpoint(out_dir: str, name: str) -> str:

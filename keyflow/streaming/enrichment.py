@@ -1,67 +1,53 @@
 """The enrichment job as a stream: purchases joined to a profile table that keeps changing.
 
-Both logs are read as streams and unioned. A stateful function keyed by user
-keeps the user's profile as the profile log sets or deletes it, and enriches each
-purchase with the profile in force when it was appended (on equal append time
-the profile record counts as earlier). One ``foreachBatch`` writes each
-micro-batch twice, to the left output and, keeping only matched rows, to the
-inner output, both exactly once.
+Each run first drains the profile log into a staged folder of profile changes, then
+enriches the new purchases with the profile in force when each was appended. The
+staged folder keeps every version, so a purchase gets the profile of its own time
+however the two logs are cut into micro-batches, and only changes of users who bought
+something are read. Both stages keep their place in checkpoints; the left and the inner
+output are written exactly once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.plans.enrichment import enriched_value
+from keyflow.plans.enrichment import enriched_value, profile_as_of
 from keyflow.session import new_run_dir
+from keyflow.sources.logs import TEXT_LOG_SCHEMA
 from keyflow.sources.sinks import BatchFolderSink
-from keyflow.streaming.common import drop_copies_stream, log_stream, run_until_drained
-
-_OUT = "log_partition int, log_offset long, key string, value string, profile string"
-
-
-def _enrich(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    known, profile = state.get if state.exists else (False, None)
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["log_ts", "kind", "log_partition", "log_offset"])
-    rows = []
-    for r in pdf.itertuples(index=False):
-        if r.kind == 0:
-            known, profile = True, (None if pd.isna(r.value) else r.value)
-        else:
-            rows.append((r.log_partition, r.log_offset, key[0], r.value, profile))
-    state.update((bool(known), profile))
-    yield pd.DataFrame(rows, columns=["log_partition", "log_offset", "key", "value", "profile"])
+from keyflow.streaming.common import append_to_folder, drop_copies_stream, log_stream, run_until_drained
 
 
 def run_purchase_enrichment_stream(spark: SparkSession, source: str, out_dir: str,
                                    purchase_glob: str | None = None, profile_glob: str | None = None,
                                    max_files_per_trigger: int | None = None,
                                    profile_source: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Enrich purchases as they arrive; return the (left, inner) outputs."""
+    """Enrich purchases as they arrive; return the (left, inner) outputs.
+
+    A purchase is enriched once, with the profile changes that have landed by then.
+    """
+    columns = TEXT_LOG_SCHEMA.fieldNames()
+    changes = log_stream(spark, profile_source or source, "profile_log", profile_glob, max_files_per_trigger).filter(
+        F.col("key").isNotNull()).select(*columns)
+    staged = f"{out_dir}/profiles"
+    append_to_folder(drop_copies_stream(changes), staged, out_dir, "profiles")
+
     buys = drop_copies_stream(log_stream(spark, source, "purchase_log", purchase_glob, max_files_per_trigger)).filter(
         F.col("key").isNotNull() & F.col("value").isNotNull())
-    profiles = drop_copies_stream(log_stream(spark, profile_source or source, "profile_log", profile_glob,
-                                             max_files_per_trigger)).filter(F.col("key").isNotNull())
-    cols = ["key", "log_ts", "log_partition", "log_offset", "value"]
-    both = profiles.select(*cols, F.lit(0).alias("kind")).unionByName(buys.select(*cols, F.lit(1).alias("kind")))
-    enriched = both.groupBy("key").applyInPandasWithState(_enrich, _OUT, "known boolean, profile string", "append",
-                                                          "NoTimeout")
-    out = enriched.select("log_partition", "log_offset", "key",
-                          enriched_value(F.col("value"), F.col("profile")).alias("value"),
-                          F.col("profile").isNotNull().alias("matched"))
     left, inner = BatchFolderSink(f"{out_dir}/left"), BatchFolderSink(f"{out_dir}/inner")
 
-    def fan_out(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        left.write(batch.drop("matched"), batch_id)
-        inner.write(batch.filter("matched").drop("matched"), batch_id)
-        batch.unpersist()
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.select(*columns).checkpoint()
+        profiles = batch.sparkSession.read.schema(TEXT_LOG_SCHEMA).parquet(staged)
+        known = profile_as_of(batch, profiles.join(batch.select("key").distinct(), "key", "left_semi"))
+        out = known.select("log_partition", "log_offset", "key", "profile",
+                           enriched_value(F.col("value"), F.col("profile")).alias("value")).checkpoint()
+        left.write(out.drop("profile"), batch_id)
+        inner.write(out.filter(F.col("profile").isNotNull()).drop("profile"), batch_id)
 
-    run_until_drained(out.writeStream.outputMode("append").foreachBatch(fan_out), out_dir, "enrich")
+    run_until_drained(buys.writeStream.outputMode("append").foreachBatch(enrich), out_dir, "enrich")
     schema = "log_partition int, log_offset long, key string, value string"
     return left.read(spark, schema).drop("batch"), inner.read(spark, schema).drop("batch")
 

@@ -1,10 +1,14 @@
 """Small hand-made logs with known answers. All rows are made up for these tests."""
 
 import datetime as dt
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from keyflow.functions.text import line_tokens
+from keyflow.operators.sketches import approx_distinct
+from keyflow.operators.upsert import StoredTable
 from keyflow.plans import balances, colors, enrichment, words
 from keyflow.sources.logs import PRODUCER_LOG_SCHEMA, TEXT_LOG_SCHEMA
 
@@ -35,13 +39,56 @@ def test_tokenizer_follows_java_split(spark):
 
 
 def test_word_changelog_counts_each_token_in_order(spark):
-    lines = text_log(spark, ["testing Kafka Streams", "testing Kafka again"])
+    lines = text_log(spark, ["red fox Jumps", "Fox sleeps red fox"])
     got = words.word_changelog(words.tokens_of(words.line_records(lines))).orderBy("log_offset", "pos").collect()
     assert [(r.word, r["count"]) for r in got] == [
-        ("testing", 1), ("kafka", 1), ("streams", 1), ("testing", 2), ("kafka", 2), ("again", 1)]
-    lower = text_log(spark, ["KAFKA kafka Kafka"])
-    got = words.word_changelog(words.tokens_of(words.line_records(lower))).orderBy("pos").collect()
-    assert [(r.word, r["count"]) for r in got] == [("kafka", 1), ("kafka", 2), ("kafka", 3)]
+        ("red", 1), ("fox", 1), ("jumps", 1), ("fox", 2), ("sleeps", 1), ("red", 2), ("fox", 3)]
+
+
+def test_long_runs_of_delimiters_split_in_linear_time(spark):
+    started = time.monotonic()
+    lines = text_log(spark, ["a" + " " * 100_000 + "b"])
+    assert words.count_words(words.tokens_of(words.line_records(lines))).count() == 3
+    votes = colors.vote_records(text_log(spark, ["u,red" + "," * 100_000 + "x"]))
+    assert colors.accepted_votes(votes).count() == 1
+    assert time.monotonic() - started < 30
+
+
+def test_amounts_are_cut_not_rounded_and_only_whole_json_objects_parse(spark):
+    when = '"time":"2026-03-02T00:00:00Z"'
+    cases = {'{"amount":5.99999999999,%s}': 5, '{"amount":-0.9999999999,%s}': 0, '{"amount":"7.9",%s}': 7,
+             '{"memo":1,"memo":2,"amount":3,%s}': 3, '{"amount":true,%s}': 1, '{"amount":1e3,%s}': 1000,
+             '{"amount":1,%s} more': "bad_json", '{"amount":1,%s},{}': "bad_json", '[{"amount":1,%s}]': "bad_json"}
+    log = keyed_log(spark, [(i, "a", text % when) for i, text in enumerate(cases)])
+    got = balances.decoded(log).orderBy("log_offset").collect()
+    assert [r.amount if r.reason is None else r.reason for r in got] == list(cases.values())
+
+
+def test_a_colour_chosen_for_part_of_a_day_is_in_the_daily_series(spark):
+    records = colors.vote_records(text_log(spark, ["u,green", "u,red"]))
+    daily = colors.daily_colour_counts(records, colors.accepted_votes(records))
+    assert {r.colour: r["count"] for r in daily.collect()} == {"green": 0, "red": 1}
+
+
+def test_an_increment_keeps_the_offsets_of_quiet_partitions(spark, tmp_path):
+    log = keyed_log(spark, [(5, "a", "x")])
+    balances.read_increment(log, {0: 3, 1: 40}, str(tmp_path))
+    offsets = spark.read.parquet(f"{tmp_path}/next_offsets").collect()
+    assert {r.log_partition: r.next_offset for r in offsets} == {0: 6, 1: 40}
+
+
+def test_distinct_estimates_count_the_empty_string(spark):
+    rows = spark.createDataFrame([("",), ("a",), ("",)], "word string")
+    assert approx_distinct(rows, "word").first()[0] == 2
+
+
+def test_an_unreadable_version_list_is_an_error_not_an_empty_table(spark, tmp_path):
+    store = StoredTable(spark, str(tmp_path / "new"))
+    assert store.current_version() is None
+    (tmp_path / "new" / "_versions").mkdir(parents=True)
+    (tmp_path / "new" / "_versions" / "part-0.parquet").write_bytes(b"not parquet")
+    with pytest.raises(Exception):
+        store.current_version()
 
 
 def test_word_count_counts_copies_once_and_skips_nulls(spark):

@@ -135,15 +135,6 @@ def test_custom_fold_stream_equals_batch(spark, small):
     assert_same_rows(got.toPandas(), expected.toPandas())
 
 
-def test_resend_state_with_horizon(spark, small):
-    # A horizon longer than the whole log forgets nothing, so the result stays exact.
-    day_ms = 86_400_000
-    got = run_in_pieces(small, "bank_txns", lambda f, o: sb.run_transaction_resend_dedup_stream(
-        spark, f, o, resend_horizon_ms=60 * day_ms))
-    expected = balances.drop_resends(read_log(spark, small, "bank_txns")).select(*balances.LOG_COLUMNS)
-    assert_same_rows(got.select(*balances.LOG_COLUMNS).toPandas(), expected.toPandas())
-
-
 def test_streams_over_an_empty_landing_folder(spark):
     source = tempfile.mkdtemp(prefix="landing-empty-")
     assert sw.run_word_count_stream(spark, source, tempfile.mkdtemp(prefix="out-")).count() == 0
@@ -212,3 +203,45 @@ def test_cut_inside_equal_append_times(spark):
     pq.write_table(table([rows[1], *rows[2:]]), os.path.join(folder, "piece-001.parquet"))
     got = sb.run_transaction_decode_stream(spark, folder, out)
     assert sorted(r.log_offset for r in got.collect()) == [10, 20, 30, 31]
+
+
+def made_up_log(path, rows, producer=False):
+    """Write made-up records (partition, offset, seconds, key, value) as one landed file."""
+    import datetime as dt
+
+    import pyarrow as pa
+
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    fields = [("log_partition", pa.int32()), ("log_offset", pa.int64()), ("log_ts", pa.timestamp("us", tz="UTC")),
+              ("key", pa.string()), ("value", pa.string())] + [("producer_id", pa.int64()), ("producer_seq", pa.int64())] * producer
+    full = [(p, o, start + dt.timedelta(seconds=t), k, v, None, None) for p, o, t, k, v in rows]
+    schema = pa.schema(fields)
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in full], schema=schema), path)
+
+
+def test_a_lagging_log_partition_loses_nothing(spark):
+    folder, out, decoded_out = (tempfile.mkdtemp(prefix="lag-") for _ in range(3))
+    payment = '{"amount":1,"time":"2026-03-02T00:00:00Z"}'
+    rows = {p: [(p, i, i, "a", f"word{i}") for i in range(50)] for p in (0, 1)}
+    for p in (0, 1):
+        # The second partition covers the same times but lands only after a whole run; some copies come with it.
+        made_up_log(os.path.join(folder, f"lines-{p}.parquet"), rows[p] + rows[0][:5])
+        counts = sw.run_word_count_stream(spark, folder, out, glob="lines-*")
+        made_up_log(os.path.join(folder, f"txns-{p}.parquet"), [(*r[:4], payment) for r in rows[p] + rows[0][:5]], True)
+        typed = sb.run_transaction_decode_stream(spark, folder, decoded_out, glob="txns-*")
+    assert {r["count"] for r in counts.collect()} == {2} and counts.count() == 50
+    assert typed.count() == 100
+
+
+def test_purchases_get_the_profile_of_their_own_time_under_any_cut(spark):
+    profiles, buys, out = (tempfile.mkdtemp(prefix="cut-") for _ in range(3))
+    made_up_log(os.path.join(profiles, "a.parquet"), [(0, 1, 1, "u", "A")], True)
+    made_up_log(os.path.join(profiles, "b.parquet"), [(0, 2, 10, "u", "B"), (0, 3, 20, "u", None)], True)
+    made_up_log(os.path.join(buys, "a.parquet"), [(0, 1, 12, "u", "late"), (0, 2, 0, "u", "early")], True)
+    se.run_purchase_enrichment_stream(spark, buys, out, profile_source=profiles, max_files_per_trigger=1)
+    made_up_log(os.path.join(buys, "b.parquet"), [(0, 3, 5, "u", "first"), (0, 4, 25, "u", "gone")], True)
+    left, inner = se.run_purchase_enrichment_stream(spark, buys, out, profile_source=profiles, max_files_per_trigger=1)
+    assert sorted(r.value for r in left.collect()) == [
+        "Purchase=early,UserInfo=null", "Purchase=first,UserInfo=[A]", "Purchase=gone,UserInfo=null",
+        "Purchase=late,UserInfo=[B]"]
+    assert sorted(r.value for r in inner.collect()) == ["Purchase=first,UserInfo=[A]", "Purchase=late,UserInfo=[B]"]
