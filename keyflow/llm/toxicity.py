@@ -22,7 +22,8 @@ from keyflow.llm.words import hashed_words, mixed, text_slices
 from keyflow.session import shared_dir
 from keyflow.sources.logs import table_path
 
-STEM_BYTES = 5
+# Lengths in bytes of the word beginnings that are features beside whole words, for inflected and compound words.
+STEM_BYTES = (4, 6, 8)
 TOXIC_FROM = 0.7
 
 
@@ -37,8 +38,8 @@ class ToxicityModel:
 
 def text_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words, stems, neighbouring pairs and pairs that skip a word, each with its text number."""
-    words, stems, texts = hashed_words(data, offsets, stem=STEM_BYTES)
-    found, where = [words, stems], [texts, texts]
+    words, stems, texts = hashed_words(data, offsets, stems=STEM_BYTES)
+    found, where = [words, *stems], [texts] * (1 + len(stems))
     for gap in (1, 2):
         same = texts[gap:] == texts[:-gap]
         found.append(mixed(words[:-gap] * np.uint64(2 * gap + 1) + words[gap:])[same])
@@ -57,12 +58,15 @@ def _known(features: np.ndarray, texts: np.ndarray, vocabulary: np.ndarray) -> t
 
 
 def ftrl_pass(rows: Iterator[tuple[np.ndarray, float]], z: np.ndarray, n: np.ndarray, alpha: float, beta: float,
-              l1: float, l2: float) -> None:
-    """One pass of FTRL-proximal over (feature places, label), updating ``z`` and ``n``; the last place is the intercept."""
+              l1: float, l2: float, toxic_weight: float) -> None:
+    """One pass of FTRL-proximal over (feature places, label), updating ``z`` and ``n``; the last place is the intercept.
+
+    An example with label 1 counts ``toxic_weight`` times.
+    """
     for places, label in rows:
         w = weights_of(z[places], n[places], alpha, beta, l1, l2)
         w[-1] = -z[-1] * alpha / (beta + np.sqrt(n[-1]))
-        error = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - label
+        error = (1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - label) * (toxic_weight if label else 1.0)
         grown = n[places] + error * error
         z[places] += error - (np.sqrt(grown) - np.sqrt(n[places])) / alpha * w
         n[places] = grown
@@ -73,14 +77,15 @@ def weights_of(z: np.ndarray, n: np.ndarray, alpha: float, beta: float, l1: floa
     return np.where(np.abs(z) <= l1, 0.0, (np.sign(z) * l1 - z) / ((beta + np.sqrt(n)) / alpha + l2))
 
 
-def train(sample: DataFrame, max_features: int = 1 << 18, min_documents: int = 5, epochs: int = 3, parts: int = 4,
-          alpha: float = 1.0, beta: float = 1.0, l1: float = 2.0, l2: float = 0.0) -> ToxicityModel:
+def train(sample: DataFrame, max_features: int = 1 << 18, min_documents: int = 5, epochs: int = 5, parts: int = 4,
+          alpha: float = 4.0, beta: float = 1.0, l1: float = 4.0, l2: float = 0.0, toxic_weight: float = 4.0) -> ToxicityModel:
     """Fit the model to ``sample`` (``text``, ``label``), a bounded set of labelled documents.
 
     Features seen in fewer than ``min_documents`` of them are left out and the
     ``max_features`` commonest others kept. In each epoch every one of ``parts`` tasks
     trains on its own share and the states are averaged, so what reaches the driver is
-    ``parts`` pairs of vectors of ``max_features`` numbers at most.
+    ``parts`` pairs of vectors of ``max_features`` numbers at most. Toxic examples are
+    the rare ones, so they count ``toxic_weight`` times.
     """
     shared_dir(sample.sparkSession)
     rows = sample.select("text", F.col("label").cast("double").alias("label")).repartition(parts).checkpoint()
@@ -113,7 +118,7 @@ def train(sample: DataFrame, max_features: int = 1 << 18, min_documents: int = 5
     for _ in range(epochs):
         def epoch(batches: Iterator[pa.RecordBatch], z=z, n=n) -> Iterator[pa.RecordBatch]:
             own_z, own_n = z.copy(), n.copy()
-            ftrl_pass(examples(batches), own_z, own_n, alpha, beta, l1, l2)
+            ftrl_pass(examples(batches), own_z, own_n, alpha, beta, l1, l2, toxic_weight)
             yield pa.record_batch({"z": [own_z.tobytes()], "n": [own_n.tobytes()]})
 
         states = rows.mapInArrow(epoch, "z binary, n binary").collect()

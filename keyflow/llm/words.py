@@ -68,17 +68,17 @@ def word_places(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tu
 
 
 def hashed_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = LETTERS,
-                 stem: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of every word and of its first ``stem`` bytes (8 at most), and its text number, in reading order.
+                 stems: tuple[int, ...] = ()) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """Hashes of every word, of its first bytes for each length of ``stems`` (8 at most), and its text number.
 
-    ASCII capitals count as small letters. Words are read eight bytes at a time; beyond
+    All are in reading order. ASCII capitals count as small letters. Words are read eight bytes at a time; beyond
     256 bytes only the length tells them apart.
     """
     starts, lengths = word_places(data, offsets, inside)
     padded = np.concatenate([LOWER[data], np.zeros(8, np.uint8)])
     eight = np.ndarray(len(data), dtype="<u8", buffer=padded, strides=(1,))
     hashes = eight[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]
-    stems = mixed(hashes & _FIRST_BYTES[stem])
+    beginnings = [mixed(hashes & _FIRST_BYTES[size]) for size in stems]
     for done in range(8, _LONGEST, 8):
         longer = np.flatnonzero(lengths > done)
         if not len(longer):
@@ -86,4 +86,4 @@ def hashed_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = LET
         more = eight[starts[longer] + done] & _FIRST_BYTES[np.minimum(lengths[longer] - done, 8)]
         hashes[longer] = mixed(hashes[longer]) + more
     texts = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(starts, offsets)))
-    return mixed(hashes + lengths.astype(np.uint64) * _MIX), stems, texts
+    return mixed(hashes + lengths.astype(np.uint64) * _MIX), beginnings, texts
