@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from keyflow.llm.components import connected_components
 from keyflow.llm.words import mixed
@@ -52,7 +53,7 @@ def bucket_ids(vector: Column, size: int, tables: int, projections: int, width:
     return ids(vector)
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(DoubleType())
 def cosine(one: pa.Array, two: pa.Array) -> pa.Array:
     """Cosine of two vectors, in double precision."""
     return pa.array((unit(vectors_of(one)) * unit(vectors_of(two))).sum(1))

@@ -89,7 +89,7 @@ def mixture_rates(docs: DataFrame, sample: DataFrame, targets: Mapping[str, floa
     shared_dir(docs.sparkSession)
     models = domain_classifier(sample.filter(F.col("label").isin(list(targets))))
     scored = docs.withColumns({"tokens": F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long"),
-                               "shares": domain_shares(F.col("text"), models)})
+                               "shares": domain_shares(F.col("text"), models) if models else F.array().cast("array<double>")})
     known = scored.select("tokens", "shares").checkpoint()
     weights = np.array([targets[name] for name in models], dtype=float)
     steps = fit_rates(known, weights / weights.sum()) if models else []
@@ -117,6 +117,8 @@ def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The rows of ``docs`` drawn into the mixture, with their columns unchanged."""
-    rates = mixture_rates(docs, labelled_domains(spark, data_dir), TARGETS)
-    return rates.filter(drawn(F.col("rate"), F.col("doc_id"))).select(*docs.columns)
+    """The rows of ``docs`` drawn into the mixture, with their columns unchanged; rows without ``doc_id`` share one draw."""
+    own = {name: f"__{name}" for name in ("tokens", "shares", "rate")}
+    rates = mixture_rates(docs.withColumnsRenamed(own), labelled_domains(spark, data_dir), TARGETS)
+    kept = rates.filter(drawn(F.col("rate"), F.col("doc_id"))).drop(*own)
+    return kept.withColumnsRenamed({hidden: name for name, hidden in own.items()}).select(*docs.columns)
