@@ -2,12 +2,12 @@
 
 A plain ``Window.partitionBy(key).orderBy(order)`` sends all of a key's rows to one
 task; when one key holds a large share of a log (a settlement account, a bot
-voter, the word "the"), that task holds that share of the data. Here each key's
-rows are cut into time buckets. The running value inside a bucket is a window over
-``(key, bucket)``; the value carried in from earlier buckets is a window over the
-small table of per-bucket totals (at most one row per key and bucket). Both
-pieces are joined back on ``(key, bucket)``, the same hash partitioning as the
-inner window, so the join adds no exchange of the big side.
+voter, the word "the"), that task holds that share of the data. Here the rows are
+range-partitioned by key and order, so every partition has about as many rows and a
+hot key spans as many partitions as it fills, however its rows are spread in time.
+Each partition is a stretch of the order. The running value inside a stretch is a
+window over ``(key, stretch)``; the value carried in from earlier stretches is a
+window over the small table of totals, one row per key and stretch.
 
 Supported aggregates are those whose prefix can be combined from pieces: ``sum``,
 ``count``, ``max`` and ``min`` (``max`` of a struct that starts with the order
@@ -23,46 +23,31 @@ from pyspark.sql import functions as F
 
 from keyflow.session import shared_dir
 
-DEFAULT_BUCKET_SECONDS = 3600
-
 _KINDS = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 
 
-def time_bucket(ts: Column, seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
-    """Bucket number of a timestamp: whole ``seconds``-long slices since the epoch."""
-    return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000))
-
-
 def running_aggregates(
     df: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column | str],
-    bucket: Column,
+    order: Sequence[str],
     aggregates: dict[str, tuple[str, Column]],
     include_current: bool = True,
     reverse: bool = False,
 ) -> DataFrame:
     """Add one column per aggregate: its value over the key's rows up to each row.
 
-    ``order`` must sort rows the same way as ``bucket`` (bucket is a non-decreasing
-    function of the order). ``include_current=False`` aggregates strictly earlier
-    rows only. ``reverse=True`` aggregates the rows from each row to the end instead
-    (a suffix), e.g. for "time of the next record".
+    ``include_current=False`` aggregates strictly earlier rows only. ``reverse=True``
+    aggregates the rows from each row to the end instead (a suffix), e.g. for "time of
+    the next record". Pass only the columns that are needed: all are written once to the
+    shared checkpoint folder, from which the windows and the totals read them.
     """
     keys = list(keys)
-    # Both the per-bucket window and the per-bucket totals read the input; it is
-    # written once to the shared checkpoint folder so the upstream shuffles
-    # (dedup, decode) run once and a lost executor re-reads files instead of
-    # recomputing them.
     shared_dir(df.sparkSession)
-    df = df.checkpoint(eager=True)
-    bcol = "__bucket"
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    if reverse:
-        order_cols = [c.desc() for c in order_cols]
-    data = df.withColumn(bcol, bucket)
+    stretch = "__stretch"
+    data = df.repartitionByRange(*keys, *order).withColumn(stretch, F.spark_partition_id()).checkpoint()
+    order_cols = [F.col(c).desc() if reverse else F.col(c) for c in order]
     end = Window.currentRow if include_current else -1
-    inner = Window.partitionBy(*keys, bcol).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
+    inner = Window.partitionBy(*keys, stretch).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
     value_cols = {name: f"__v_{i}" for i, name in enumerate(aggregates)}
     inner_cols = {name: f"__in_{i}" for i, name in enumerate(aggregates)}
     data = data.select(
@@ -72,18 +57,18 @@ def running_aggregates(
         "*", *[_KINDS[kind](F.col(value_cols[name])).over(inner).alias(inner_cols[name])
                for name, (kind, _) in aggregates.items()]
     )
-    totals = data.groupBy(*keys, bcol).agg(
+    totals = data.groupBy(*keys, stretch).agg(
         *[(F.count if kind == "count" else _KINDS[kind])(F.col(value_cols[name])).alias(f"__t_{i}")
           for i, (name, (kind, _)) in enumerate(aggregates.items())]
     )
-    bucket_order = F.col(bcol).desc() if reverse else F.col(bcol).asc()
-    before = Window.partitionBy(*keys).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
+    stretch_order = F.col(stretch).desc() if reverse else F.col(stretch)
+    before = Window.partitionBy(*keys).orderBy(stretch_order).rowsBetween(Window.unboundedPreceding, -1)
     carry_exprs = []
     for i, (name, (kind, _)) in enumerate(aggregates.items()):
         combine = F.sum if kind in ("sum", "count") else _KINDS[kind]
         carry_exprs.append(combine(F.col(f"__t_{i}")).over(before).alias(f"__c_{i}"))
-    carry = totals.select(*keys, bcol, *carry_exprs)
-    joined = within.join(carry, on=[*keys, bcol], how="left")
+    carry = totals.select(*keys, stretch, *carry_exprs)
+    joined = within.join(carry, on=[*keys, stretch], how="left")
     out = joined
     for i, (name, (kind, _)) in enumerate(aggregates.items()):
         inside, carried = F.col(inner_cols[name]), F.col(f"__c_{i}")
@@ -94,5 +79,5 @@ def running_aggregates(
         else:
             value = F.least(inside, carried)
         out = out.withColumn(name, value)
-    drop = [bcol, *value_cols.values(), *inner_cols.values(), *[f"__c_{i}" for i in range(len(aggregates))]]
+    drop = [stretch, *value_cols.values(), *inner_cols.values(), *[f"__c_{i}" for i in range(len(aggregates))]]
     return out.drop(*drop)

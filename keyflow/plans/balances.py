@@ -25,10 +25,10 @@ from keyflow.operators.dedup import drop_resends
 from keyflow.operators.fold import fold_by_key
 from keyflow.operators.latest import latest_per_key
 from keyflow.operators.sketches import distinct_estimate
-from keyflow.operators.running import DEFAULT_BUCKET_SECONDS, running_aggregates, time_bucket
+from keyflow.operators.running import running_aggregates
 from keyflow.operators.upsert import StoredTable
 from keyflow.plans.words import top_n
-from keyflow.session import new_run_dir
+from keyflow.session import new_run_dir, written_once
 from keyflow.sources.logs import LOG_ORDER, drop_copies, read_log, records_after
 from keyflow.sources.sinks import write_table
 
@@ -103,10 +103,9 @@ def balance_table(accepted: DataFrame) -> DataFrame:
 
 def run_account_balance(log: DataFrame, out_dir: str) -> DataFrame:
     """The balance job: rejects with reasons to ``out_dir/rejects``, balances to ``out_dir/balances``."""
-    dec = present_rows(drop_resends(decoded_log(log))).persist()
+    dec = written_once(present_rows(drop_resends(decoded_log(log))))
     write_table(reject_rows(dec), f"{out_dir}/rejects")
     table = write_table(balance_table(typed_rows(dec)), f"{out_dir}/balances")
-    dec.unpersist()
     return table
 
 
@@ -128,10 +127,10 @@ def account_balance_as_of(spark: SparkSession, data_dir: str, as_of: _dt.datetim
     return b.select("key", "count", "balance", F.timestamp_millis("time_ms").alias("time"))
 
 
-def balance_changelog(accepted: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def balance_changelog(accepted: DataFrame) -> DataFrame:
     """The balance after every accepted transaction, per account in log order."""
     running = running_aggregates(
-        accepted, keys=["key"], order=LOG_ORDER, bucket=time_bucket(F.col("log_ts"), bucket_seconds),
+        accepted.select(*LOG_ORDER, "key", "amount", "event_time"), keys=["key"], order=LOG_ORDER,
         aggregates={"count": ("count", F.lit(1)), "balance": ("sum", F.col("amount")),
                     "max_time": ("max", F.col("event_time"))})
     return running.select("log_partition", "log_offset", "key", balance_json(
@@ -168,10 +167,10 @@ def latest_transaction_per_account(spark: SparkSession, data_dir: str) -> DataFr
     return latest_per_key(acc, ["key"], ["log_partition", "log_offset", "log_ts", "amount", "event_time"])
 
 
-def overdrawn(accepted: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def overdrawn(accepted: DataFrame) -> DataFrame:
     """Accounts whose running balance ever went negative: when first, the balance then, and the lowest."""
     running = running_aggregates(
-        accepted, keys=["key"], order=LOG_ORDER, bucket=time_bucket(F.col("log_ts"), bucket_seconds),
+        accepted.select(*LOG_ORDER, "key", "amount"), keys=["key"], order=LOG_ORDER,
         aggregates={"running": ("sum", F.col("amount"))})
     first = F.min(F.struct(*[F.col(c) for c in LOG_ORDER], F.col("running")))
     agg = running.filter("running < 0").groupBy("key").agg(first.alias("__first"), F.min("running").alias("min_balance"))
@@ -185,10 +184,10 @@ def overdrawn_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return overdrawn(accepted_transactions(read_log(spark, data_dir, "bank_txns")))
 
 
-def late(accepted: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def late(accepted: DataFrame) -> DataFrame:
     """Transactions whose event time is before the greatest event time of earlier ones of the account."""
     running = running_aggregates(
-        accepted, keys=["key"], order=LOG_ORDER, bucket=time_bucket(F.col("log_ts"), bucket_seconds),
+        accepted.select(*LOG_ORDER, "key", "event_time"), keys=["key"], order=LOG_ORDER,
         aggregates={"prior_max": ("max", F.col("event_time"))}, include_current=False)
     return running.filter(F.col("event_time") < F.col("prior_max")).select(
         "log_partition", "log_offset", "key", "event_time", "prior_max",
@@ -202,10 +201,9 @@ def late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_transaction_decode(log: DataFrame, out_dir: str) -> DataFrame:
     """Decode job: typed rows to ``out_dir/typed``, rejects with reasons to ``out_dir/rejects``."""
-    dec = present_rows(drop_copies(decoded_log(log))).persist()
+    dec = written_once(present_rows(drop_copies(decoded_log(log))))
     write_table(reject_rows(dec), f"{out_dir}/rejects")
     typed = write_table(typed_rows(dec), f"{out_dir}/typed")
-    dec.unpersist()
     return typed
 
 
@@ -501,7 +499,7 @@ def merge_transactions(store: StoredTable, log: DataFrame) -> DataFrame:
     seen = store.side_table("sends")
     if seen is not None:
         fresh = fresh.join(seen, on=["producer_id", "producer_seq"], how="left_anti")
-    fresh = fresh.persist()
+    fresh = written_once(fresh)
     acc = typed_rows(present_rows(fresh))
     delta = acc.groupBy("key").agg(F.count(F.lit(1)).alias("count"), F.sum("amount").alias("balance"),
                                    F.max("event_time").alias("max_time"))
@@ -517,7 +515,6 @@ def merge_transactions(store: StoredTable, log: DataFrame) -> DataFrame:
     sends = fresh.filter(F.col("producer_id").isNotNull() & F.col("producer_seq").isNotNull()).select(
         "producer_id", "producer_seq").distinct()
     store.commit({"table": table}, new, appended={"sends": sends})
-    fresh.unpersist()
     stored = store.table()
     return stored.select("key", balance_json(F.col("count"), F.col("balance"),
                                              clamp_to_epoch_millis(F.col("max_time"))).alias("value"))

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from keyflow.functions.text import vote_class, vote_fields, vote_reject_reason
 from keyflow.functions.time import utc_day
 from keyflow.operators.latest import latest_per_key
-from keyflow.operators.running import DEFAULT_BUCKET_SECONDS, running_aggregates, time_bucket
+from keyflow.operators.running import running_aggregates
 from keyflow.operators.upsert import StoredTable, add_counts
 from keyflow.plans.words import encode_counts
-from keyflow.session import new_run_dir
+from keyflow.session import new_run_dir, written_once
 from keyflow.sources.logs import LOG_ORDER, drop_copies, read_log
 from keyflow.sources.sinks import write_table
 
@@ -65,10 +65,9 @@ def rejected_votes(records: DataFrame) -> DataFrame:
 
 def run_vote_parse(votes: DataFrame, out_dir: str) -> DataFrame:
     """Stage accepted votes keyed by user (``out_dir/staged``) and quarantine rejects (``out_dir/rejects``)."""
-    records = vote_records(votes).persist()
+    records = written_once(vote_records(votes))
     write_table(rejected_votes(records), f"{out_dir}/rejects")
     staged = write_table(accepted_votes(records), f"{out_dir}/staged")
-    records.unpersist()
     return staged
 
 
@@ -129,22 +128,22 @@ def favourite_color_as_of(spark: SparkSession, data_dir: str, as_of: _dt.datetim
     return colour_counts(user_colours(accepted_votes(vote_records(votes, keep_copies=True))))
 
 
-def previous_colour(accepted: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def previous_colour(accepted: DataFrame) -> DataFrame:
     """Adds ``prev``: the user's colour before each accepted vote (null for the first).
 
     "Last earlier vote" is the running max of ``(log order, colour)`` over strictly
     earlier rows, computed hot-user-safe by ``running_aggregates``.
     """
     running = running_aggregates(
-        accepted, keys=["user"], order=LOG_ORDER, bucket=time_bucket(F.col("log_ts"), bucket_seconds),
+        accepted, keys=["user"], order=LOG_ORDER,
         aggregates={"__last": ("max", F.struct(*[F.col(c) for c in LOG_ORDER], F.col("colour").alias("c")))},
         include_current=False)
     return running.withColumn("prev", F.col("__last")["c"]).drop("__last")
 
 
-def colour_changelog(accepted: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def colour_changelog(accepted: DataFrame) -> DataFrame:
     """Every update of the colour counts: the old colour falls (step 0), then the new one rises (step 1)."""
-    votes = previous_colour(accepted, bucket_seconds)
+    votes = previous_colour(accepted)
     moved = F.col("prev").isNull() | (F.col("prev") != F.col("colour"))
     fall = votes.filter(F.col("prev").isNotNull() & (F.col("prev") != F.col("colour"))).select(
         "log_ts", "log_partition", "log_offset", F.lit(0).alias("step"), F.col("prev").alias("colour"),
@@ -153,7 +152,7 @@ def colour_changelog(accepted: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_S
                         F.when(moved, 1).otherwise(0).alias("delta"))
     deltas = fall.unionByName(rise)
     running = running_aggregates(
-        deltas, keys=["colour"], order=[*LOG_ORDER, "step"], bucket=time_bucket(F.col("log_ts"), bucket_seconds),
+        deltas, keys=["colour"], order=[*LOG_ORDER, "step"],
         aggregates={"count": ("sum", F.col("delta"))})
     return running.select("log_partition", "log_offset", F.col("step").cast("int").alias("step"), "colour",
                           F.col("count").cast("long").alias("count"))
@@ -297,7 +296,7 @@ def merge_votes(store: StoredTable, votes: DataFrame) -> DataFrame:
     row so emptied colours stay.
     """
     new = store.unmerged(votes)
-    records = vote_records(new).persist()
+    records = written_once(vote_records(new))
     latest = user_colours(accepted_votes(records))
     first = store.current_version() is None
     users = latest.select("user", "colour")
@@ -314,7 +313,6 @@ def merge_votes(store: StoredTable, votes: DataFrame) -> DataFrame:
     delta = deltas.groupBy("colour").agg(F.sum("d").cast("long").alias("count"))
     counts = delta if first else add_counts(store.table("counts"), delta, "colour")
     store.commit({"users": users, "counts": counts}, records)
-    records.unpersist()
     return store.table("counts")
 
 

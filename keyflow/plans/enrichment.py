@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators.latest import latest_per_key
-from keyflow.operators.running import DEFAULT_BUCKET_SECONDS, running_aggregates, time_bucket
+from keyflow.operators.running import running_aggregates
 from keyflow.operators.upsert import StoredTable
 from keyflow.session import new_run_dir
 from keyflow.sources.logs import LOG_ORDER, drop_copies, read_log
@@ -102,8 +102,7 @@ def purchase_enrichment_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(joined, f"{new_run_dir(spark, 'purchase_enrichment_inner')}/inner")
 
 
-def profile_as_of(purchase_rows: DataFrame, profiles: DataFrame,
-                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def profile_as_of(purchase_rows: DataFrame, profiles: DataFrame) -> DataFrame:
     """Purchases with ``seen`` (a profile record preceded them) and ``profile`` (in force, null if deleted)."""
     marks = profiles.select("key", "log_ts", F.lit(0).alias("kind"), "log_partition", "log_offset",
                             F.lit(None).cast("string").alias("purchase"),
@@ -113,7 +112,7 @@ def profile_as_of(purchase_rows: DataFrame, profiles: DataFrame,
                                 F.lit(None).cast(marks.schema["rec"].dataType).alias("rec"))
     running = running_aggregates(
         marks.unionByName(buys), keys=["key"], order=["log_ts", "kind", "log_partition", "log_offset"],
-        bucket=time_bucket(F.col("log_ts"), bucket_seconds), aggregates={"last": ("max", F.col("rec"))})
+        aggregates={"last": ("max", F.col("rec"))})
     return running.filter(F.col("kind") == 1).select(
         "log_partition", "log_offset", "log_ts", "key", F.col("purchase").alias("value"),
         F.col("last").isNotNull().alias("seen"), F.col("last.profile").alias("profile"))
@@ -161,10 +160,10 @@ def profile_log_compact(spark: SparkSession, data_dir: str) -> DataFrame:
         "log_partition", "log_offset", "log_ts", "key", "value")
 
 
-def versions(profiles: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def versions(profiles: DataFrame) -> DataFrame:
     """Every profile record as a version valid from its append time to the key's next record."""
     running = running_aggregates(
-        profiles, keys=["key"], order=LOG_ORDER, bucket=time_bucket(F.col("log_ts"), bucket_seconds),
+        profiles, keys=["key"], order=LOG_ORDER,
         aggregates={"valid_to": ("min", F.col("log_ts"))}, include_current=False, reverse=True)
     return running.select("key", "log_partition", "log_offset", F.col("value").alias("profile"),
                           F.col("log_ts").alias("valid_from"), "valid_to")

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from keyflow.functions.binary import long_big_endian, utf8_bytes
 from keyflow.functions.text import line_tokens
 from keyflow.functions.time import utc_day
-from keyflow.operators.running import DEFAULT_BUCKET_SECONDS, running_aggregates, time_bucket
+from keyflow.operators.running import running_aggregates
 from keyflow.operators.sketches import approx_distinct, heavy_hitters
 from keyflow.operators.upsert import StoredTable, add_counts
-from keyflow.session import new_run_dir
-from keyflow.sources.logs import drop_copies, read_log
+from keyflow.session import new_run_dir, written_once
+from keyflow.sources.logs import LOG_ORDER, drop_copies, read_log
 from keyflow.sources.sinks import write_table
 
 TOKEN_COLUMNS = ["log_partition", "log_offset", "log_ts", "pos", "token"]
@@ -50,12 +50,11 @@ def count_words(tokens: DataFrame) -> DataFrame:
 
 def run_word_count(lines: DataFrame, out_dir: str) -> DataFrame:
     """The word counting job: counts to ``out_dir/counts``, null lines to ``out_dir/rejects``."""
-    records = line_records(lines).persist()
+    records = written_once(line_records(lines))
     write_table(records.filter(F.col("value").isNull()).select(
         "log_partition", "log_offset", "log_ts", "value", F.lit("null_value").alias("reason")),
         f"{out_dir}/rejects")
     counts = write_table(count_words(tokens_of(records)), f"{out_dir}/counts")
-    records.unpersist()
     return counts
 
 
@@ -70,11 +69,10 @@ def line_tokens_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return toks.select("log_partition", "log_offset", F.col("pos").cast("int").alias("pos"), "token")
 
 
-def word_changelog(tokens: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def word_changelog(tokens: DataFrame) -> DataFrame:
     """The running count of each word after every token, in log order then position."""
     running = running_aggregates(
-        tokens, keys=["token"], order=["log_ts", "log_partition", "log_offset", "pos"],
-        bucket=time_bucket(F.col("log_ts"), bucket_seconds),
+        tokens.select(*LOG_ORDER, "pos", "token"), keys=["token"], order=[*LOG_ORDER, "pos"],
         aggregates={"count": ("count", F.lit(1))},
     )
     return running.select("log_partition", "log_offset", F.col("pos").cast("int").alias("pos"),
@@ -163,11 +161,10 @@ SELECT encode(token) AS key, from_hex(lpad(to_hex(count(*)), 16, '0')) AS value
 def merge_word_counts(store: StoredTable, lines: DataFrame) -> DataFrame:
     """Merge the counts of lines not yet merged into the stored word-count table."""
     new = store.unmerged(lines)
-    records = line_records(new).persist()
+    records = written_once(line_records(new))
     delta = count_words(tokens_of(records))
     table = delta if store.current_version() is None else add_counts(store.table(), delta, "word")
     store.commit({"table": table}, records)
-    records.unpersist()
     return store.table()
 
 

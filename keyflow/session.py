@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_RUN_ROOTS: dict[int, str] = {}
 
@@ -55,6 +55,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
 
 
+def written_once(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, for results that several outputs are derived from.
+
+    Unlike a cached table it takes no executor memory or disk and survives their loss.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder name that no earlier run used, under the shared state folder."""
     return f"{shared_dir(spark)}/keyflow/{job}-{uuid.uuid4().hex[:12]}"
@@ -70,6 +79,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "keyfl
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
         .getOrCreate()

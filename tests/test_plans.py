@@ -5,8 +5,11 @@ import io
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from keyflow.operators.running import running_aggregates
 from keyflow.plans import balances, colors, enrichment, words
+from keyflow.sources.logs import read_log
 
 PYTHON_NODES = ["ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF"]
 
@@ -27,7 +30,7 @@ JVM_ONLY = [words.line_tokens_table, words.word_count_changelog, words.top_words
             colors.vote_rejects, colors.favourite_color_changelog, colors.favourite_color_daily,
             balances.account_balance_changelog, balances.overdrawn_accounts, balances.late_transactions,
             balances.transaction_rejects, balances.resend_report, balances.distinct_active_accounts_approx,
-            enrichment.purchase_enrichment_left, enrichment.purchase_enrichment_as_of, enrichment.profile_versions]
+            enrichment.purchase_enrichment_as_of, enrichment.profile_versions]
 
 
 @pytest.mark.parametrize("query", JVM_ONLY, ids=[q.__name__ for q in JVM_ONLY])
@@ -42,11 +45,21 @@ def test_point_in_time_filter_reaches_scan(spark, small):
         assert "PushedFilters: [IsNotNull(log_ts), LessThanOrEqual(log_ts," in text
 
 
-def test_running_windows_are_bucketed(spark, small):
-    text = plan_text(balances.account_balance_changelog(spark, small))
-    windows = [line for line in text.splitlines() if "windowspecdefinition(key" in line]
-    assert windows
-    assert all("__bucket" in line for line in windows)
+def test_a_hot_key_spans_partitions_in_running_aggregates(spark):
+    # Nearly all rows belong to one account and fall within the same second.
+    rows = spark.range(20_000).select(
+        F.when(F.col("id") % 50 == 0, F.col("id").cast("string")).otherwise("hot").alias("key"), "id", F.lit(1).alias("amount"))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    try:
+        spark.conf.set(coalesce, "false")
+        out = running_aggregates(rows, keys=["key"], order=["id"], aggregates={"total": ("sum", F.col("amount"))})
+        hot = out.withColumn("task", F.spark_partition_id()).filter("key = 'hot'").toPandas().sort_values("id")
+    finally:
+        spark.conf.unset(coalesce)
+    assert list(hot.total) == list(range(1, len(hot) + 1))
+    assert hot.groupby("task").size().max() < 0.8 * len(hot)
+    windows = [line for line in plan_text(out).splitlines() if "windowspecdefinition(key" in line]
+    assert windows and all("__stretch" in line for line in windows)
 
 
 def test_scan_reads_only_needed_columns(spark, small):
@@ -55,15 +68,25 @@ def test_scan_reads_only_needed_columns(spark, small):
     assert schema and all("key:" not in line for line in schema)
 
 
+def joined_purchases(spark, folder):
+    profiles = enrichment.snapshot(enrichment.profile_changes(read_log(spark, folder, "profile_log")))
+    return enrichment.snapshot_join(enrichment.purchases(read_log(spark, folder, "purchase_log")), profiles, "left")
+
+
+def test_snapshot_join_runs_without_python(spark, small):
+    text = plan_text(joined_purchases(spark, small))
+    assert not [n for n in PYTHON_NODES if n in text]
+
+
 def test_snapshot_join_broadcasts_only_under_the_size_threshold(spark, small):
-    text = plan_text(enrichment.purchase_enrichment_left(spark, small))
+    text = plan_text(joined_purchases(spark, small))
     assert "BroadcastHashJoin" in text
     keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
     old = {k: spark.conf.get(k, None) for k in keys}
     try:
         for k in keys:
             spark.conf.set(k, "-1")
-        big = plan_text(enrichment.purchase_enrichment_left(spark, small))
+        big = plan_text(joined_purchases(spark, small))
         assert "BroadcastHashJoin" not in big and "SortMergeJoin" in big
     finally:
         for k, v in old.items():
