@@ -26,6 +26,13 @@ from keyflow.session import shared_dir
 _KINDS = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 
 
+def combined(kind: str, one: Column | str, two: Column | str) -> Column:
+    """An aggregate over two sets of rows from its values over each; null stands for no rows."""
+    if kind in ("sum", "count"):
+        return F.coalesce(one, F.lit(0)) + F.coalesce(two, F.lit(0))
+    return F.greatest(one, two) if kind == "max" else F.least(one, two)
+
+
 def running_aggregates(
     df: DataFrame,
     keys: Sequence[str],
@@ -68,16 +75,8 @@ def running_aggregates(
         combine = F.sum if kind in ("sum", "count") else _KINDS[kind]
         carry_exprs.append(combine(F.col(f"__t_{i}")).over(before).alias(f"__c_{i}"))
     carry = totals.select(*keys, stretch, *carry_exprs)
-    joined = within.join(carry, on=[*keys, stretch], how="left")
-    out = joined
+    out = within.join(carry, on=[*keys, stretch], how="left")
     for i, (name, (kind, _)) in enumerate(aggregates.items()):
-        inside, carried = F.col(inner_cols[name]), F.col(f"__c_{i}")
-        if kind in ("sum", "count"):
-            value = F.coalesce(inside, F.lit(0)) + F.coalesce(carried, F.lit(0))
-        elif kind == "max":
-            value = F.greatest(inside, carried)
-        else:
-            value = F.least(inside, carried)
-        out = out.withColumn(name, value)
+        out = out.withColumn(name, combined(kind, inner_cols[name], f"__c_{i}"))
     drop = [stretch, *value_cols.values(), *inner_cols.values(), *[f"__c_{i}" for i in range(len(aggregates))]]
     return out.drop(*drop)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -127,16 +127,23 @@ def account_balance_as_of(spark: SparkSession, data_dir: str, as_of: _dt.datetim
     return b.select("key", "count", "balance", F.timestamp_millis("time_ms").alias("time"))
 
 
-def balance_changelog(accepted: DataFrame) -> DataFrame:
-    """The balance after every accepted transaction, per account in log order."""
-    running = running_aggregates(
-        accepted.select(*LOG_ORDER, "key", "amount", "event_time"), keys=["key"], order=LOG_ORDER,
-        aggregates={"count": ("count", F.lit(1)), "balance": ("sum", F.col("amount")),
-                    "max_time": ("max", F.col("event_time"))})
+def balance_aggregates() -> dict[str, tuple[str, Column]]:
+    """What an account's balance is made of, as running aggregates of its transactions."""
+    return {"count": ("count", F.lit(1)), "balance": ("sum", F.col("amount")), "max_time": ("max", F.col("event_time"))}
+
+
+def balance_rows(running: DataFrame) -> DataFrame:
+    """Changelog rows from transactions with their account's running count, balance and latest time."""
     return running.select("log_partition", "log_offset", "key", balance_json(
         F.col("count"), F.col("balance"), clamp_to_epoch_millis(F.col("max_time"))).alias("value"))
 
 
+def balance_changelog(accepted: DataFrame) -> DataFrame:
+    """The balance after every accepted transaction, per account in log order."""
+    return balance_rows(running_aggregates(accepted.select(*LOG_ORDER, "key", "amount", "event_time"), keys=["key"],
+                                           order=LOG_ORDER, aggregates=balance_aggregates()))
+
+
 def account_balance_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's JSON balance after every transaction."""
     return balance_changelog(accepted_transactions(read_log(spark, data_dir, "bank_txns")))

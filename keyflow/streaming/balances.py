@@ -12,17 +12,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.transactions import balance_json
-from keyflow.plans.balances import LOG_COLUMNS, TYPED_COLUMNS, decoded, reject_rows, typed_rows
+from keyflow.plans.balances import (LOG_COLUMNS, TYPED_COLUMNS, balance_aggregates, balance_rows, decoded, reject_rows,
+                                    typed_rows)
 from keyflow.session import new_run_dir
 from keyflow.sources.logs import LOG_ORDER
 from keyflow.sources.sinks import BatchFolderSink
 from keyflow.streaming.common import append_to_folder, drop_copies_stream, log_stream, run_until_drained
+from keyflow.streaming.running import append_running
 
 _LOG_SCHEMA = ("log_partition int, log_offset long, log_ts timestamp, key string, value string, producer_id long, "
                "producer_seq long")
@@ -59,7 +60,7 @@ def without_resends(records: DataFrame) -> DataFrame:
     return firsts.unionByName(drop_copies_stream(records.filter(~has_id).select(*LOG_COLUMNS)))
 
 
-def staged_without_resends(spark: SparkSession, source: str, out_dir: str, glob: str | None,
+def staged_without_resends(spark: SparkSession, source: str | DataFrame, out_dir: str, glob: str | None,
                            max_files: int | None) -> DataFrame:
     """Stage 1 of the balance streams: records without copies and re-sends, staged to
     ``out_dir/deduped`` (its own checkpoint) and returned as a stream of that folder.
@@ -72,11 +73,11 @@ def staged_without_resends(spark: SparkSession, source: str, out_dir: str, glob:
     return spark.readStream.schema(_LOG_SCHEMA).parquet(f"{out_dir}/deduped")
 
 
-def transaction_records(spark: SparkSession, source: str, glob: str | None, max_files: int | None) -> DataFrame:
+def transaction_records(spark: SparkSession, source: str | DataFrame, glob: str | None, max_files: int | None) -> DataFrame:
     return drop_copies_stream(log_stream(spark, source, "bank_txns", glob, max_files))
 
 
-def run_transaction_resend_dedup_stream(spark: SparkSession, source: str, out_dir: str, glob: str | None = None,
+def run_transaction_resend_dedup_stream(spark: SparkSession, source: str | DataFrame, out_dir: str, glob: str | None = None,
                                         max_files_per_trigger: int | None = None) -> DataFrame:
     """The transaction log without copies and re-sends, appended to ``out_dir/records``."""
     records = without_resends(log_stream(spark, source, "bank_txns", glob, max_files_per_trigger))
@@ -89,7 +90,7 @@ def transaction_resend_dedup_stream(spark: SparkSession, data_dir: str) -> DataF
                                                glob="bank_txns.parquet")
 
 
-def run_transaction_decode_stream(spark: SparkSession, source: str, out_dir: str, glob: str | None = None,
+def run_transaction_decode_stream(spark: SparkSession, source: str | DataFrame, out_dir: str, glob: str | None = None,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Typed rows appended to ``out_dir/typed`` and rejects with reasons to ``out_dir/rejects``."""
     dec = decoded(transaction_records(spark, source, glob, max_files_per_trigger))
@@ -103,7 +104,7 @@ def transaction_decode_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                                          glob="bank_txns.parquet")
 
 
-def run_account_balance_stream(spark: SparkSession, source: str, out_dir: str, glob: str | None = None,
+def run_account_balance_stream(spark: SparkSession, source: str | DataFrame, out_dir: str, glob: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep balances current with exactly-once output; return the current balance table.
 
@@ -135,36 +136,17 @@ def account_balance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                                       glob="bank_txns.parquet")
 
 
-def _balance_fold(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    count0, balance0, time0 = state.get if state.exists else (0, 0, 0)
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(LOG_ORDER)
-    if not len(pdf):
-        return
-    counts = int(count0) + np.arange(1, len(pdf) + 1, dtype="int64")
-    sums = int(balance0) + pdf["amount"].astype("int64").cumsum().to_numpy()
-    times = np.maximum(int(time0), pdf["event_ms"].astype("int64").cummax().to_numpy())
-    state.update((int(counts[-1]), int(sums[-1]), int(times[-1])))
-    yield pd.DataFrame({"log_partition": pdf["log_partition"].to_numpy(), "log_offset": pdf["log_offset"].to_numpy(),
-                        "key": key[0], "count": counts, "balance": sums, "time_ms": times})
-
-
-def run_account_balance_changelog_stream(spark: SparkSession, source: str, out_dir: str, glob: str | None = None,
+def run_account_balance_changelog_stream(spark: SparkSession, source: str | DataFrame, out_dir: str, glob: str | None = None,
                                          max_files_per_trigger: int | None = None) -> DataFrame:
     """The balance after every accepted transaction, appended once each to ``out_dir/changelog``.
 
     Two stages linked by a folder: re-send removal (``staged_without_resends``) and
-    the balance fold, which reads the staged records as a stream.
+    the running balances, which read the staged records as a stream.
     """
     staged = staged_without_resends(spark, source, out_dir, glob, max_files_per_trigger)
-    acc = typed_rows(decoded(staged)).select(*LOG_ORDER, "key", "amount",
-                                              F.unix_millis("event_time").alias("event_ms"))
-    folded = acc.groupBy("key").applyInPandasWithState(
-        _balance_fold, "log_partition int, log_offset long, key string, count long, balance long, time_ms long",
-        "count long, balance long, time_ms long", "append", "NoTimeout")
-    out = folded.select("log_partition", "log_offset", "key",
-                        balance_json(F.col("count"), F.col("balance"), F.col("time_ms")).alias("value"))
-    append_to_folder(out, f"{out_dir}/changelog", out_dir, "changelog")
-    return spark.read.parquet(f"{out_dir}/changelog")
+    return append_running(
+        typed_rows(decoded(staged)).select(*LOG_ORDER, "key", "amount", "event_time"), out_dir, "key", LOG_ORDER,
+        balance_aggregates(), balance_rows, "log_partition int, log_offset long, key string, value string")
 
 
 def account_balance_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:

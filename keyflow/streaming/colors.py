@@ -4,8 +4,8 @@ Stage 1 parses vote lines and stages accepted votes keyed by user in a folder
 (rejects go to a quarantine folder). Stage 2 keeps each user's current colour in
 state and turns every accepted vote into count deltas: the old colour falls
 (step 0) and the new one rises (step 1, delta 0 on a repeated vote). The counts
-query sums those deltas per colour in update mode; the changelog query keeps each
-colour's running count in state and emits every fall and rise.
+query sums those deltas per colour in update mode; the changelog query adds each
+colour's running count to every fall and rise.
 """
 
 from __future__ import annotations
@@ -19,18 +19,19 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from keyflow.plans.colors import accepted_votes, classified_votes, rejected_votes
 from keyflow.session import new_run_dir
+from keyflow.sources.logs import LOG_ORDER
 from keyflow.sources.sinks import BatchFolderSink
 from keyflow.streaming.common import append_to_folder, drop_copies_stream, log_stream, run_until_drained
+from keyflow.streaming.running import append_running
 from keyflow.streaming.words import current_counts
 
 STAGED_SCHEMA = StructType([StructField("log_partition", IntegerType()), StructField("log_offset", LongType()),
                             StructField("log_ts", TimestampType()), StructField("user", StringType()),
                             StructField("colour", StringType())])
 DELTA_SCHEMA = "log_ts timestamp, log_partition int, log_offset long, step int, colour string, delta long"
-_ORDER = ["log_ts", "log_partition", "log_offset"]
 
 
-def stage_votes(spark: SparkSession, source: str, out_dir: str, glob: str | None = None,
+def stage_votes(spark: SparkSession, source: str | DataFrame, out_dir: str, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> str:
     """Stage 1: accepted votes to ``out_dir/staged`` (keyed by user), rejects to ``out_dir/rejects``."""
     records = classified_votes(drop_copies_stream(log_stream(spark, source, "color_votes", glob,
@@ -42,16 +43,16 @@ def stage_votes(spark: SparkSession, source: str, out_dir: str, glob: str | None
 
 def _user_moves(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     current = state.get[0] if state.exists else None
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(_ORDER)
-    rows = []
-    for r in pdf.itertuples(index=False):
-        if current is not None and current != r.colour:
-            rows.append((r.log_ts, r.log_partition, r.log_offset, 0, current, -1))
-        rows.append((r.log_ts, r.log_partition, r.log_offset, 1, r.colour, 0 if current == r.colour else 1))
-        current = r.colour
-    if current is not None:
-        state.update((current,))
-    yield pd.DataFrame(rows, columns=["log_ts", "log_partition", "log_offset", "step", "colour", "delta"])
+    pdf = pd.concat(list(batches), ignore_index=True).sort_values(LOG_ORDER)
+    if not len(pdf):
+        return
+    before = pdf["colour"].shift()
+    before.iloc[0] = current
+    moved = before != pdf["colour"]
+    rises = pdf[LOG_ORDER].assign(step=1, colour=pdf["colour"], delta=moved.astype("int64"))
+    falls = pdf[LOG_ORDER].assign(step=0, colour=before, delta=-1)[moved & before.notna()]
+    state.update((pdf["colour"].iloc[-1],))
+    yield pd.concat([falls, rises])
 
 
 def vote_deltas(staged: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def vote_deltas(staged: DataFrame) -> DataFrame:
                                                          "NoTimeout")
 
 
-def run_favourite_color_stream(spark: SparkSession, source: str, out_dir: str, glob: str | None = None,
+def run_favourite_color_stream(spark: SparkSession, source: str | DataFrame, out_dir: str, glob: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep colour counts current; updates are published exactly once to ``out_dir/updates``."""
     staged = stage_votes(spark, source, out_dir, glob, max_files_per_trigger)
@@ -77,17 +78,7 @@ def favourite_color_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                                       glob="color_votes.parquet")
 
 
-def _colour_running(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    start = int(state.get[0]) if state.exists else 0
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values([*_ORDER, "step"])
-    counts = start + pdf["delta"].cumsum().astype("int64")
-    if len(pdf):
-        state.update((int(counts.iloc[-1]),))
-    yield pd.DataFrame({"log_partition": pdf["log_partition"].to_numpy(), "log_offset": pdf["log_offset"].to_numpy(),
-                        "step": pdf["step"].to_numpy(), "colour": key[0], "count": counts.to_numpy()})
-
-
-def run_favourite_color_changelog_stream(spark: SparkSession, source: str, out_dir: str, glob: str | None = None,
+def run_favourite_color_changelog_stream(spark: SparkSession, source: str | DataFrame, out_dir: str, glob: str | None = None,
                                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Every fall and rise of the colour counts, appended to ``out_dir/changelog``.
 
@@ -98,11 +89,10 @@ def run_favourite_color_changelog_stream(spark: SparkSession, source: str, out_d
     deltas = vote_deltas(spark.readStream.schema(STAGED_SCHEMA).parquet(staged))
     append_to_folder(deltas, f"{out_dir}/deltas", out_dir, "deltas")
     delta_stream = spark.readStream.schema(DELTA_SCHEMA).parquet(f"{out_dir}/deltas")
-    changelog = delta_stream.groupBy("colour").applyInPandasWithState(
-        _colour_running, "log_partition int, log_offset long, step int, colour string, count long", "count long",
-        "append", "NoTimeout")
-    append_to_folder(changelog, f"{out_dir}/changelog", out_dir, "changelog")
-    return spark.read.parquet(f"{out_dir}/changelog")
+    return append_running(
+        delta_stream, out_dir, "colour", [*LOG_ORDER, "step"], {"count": ("sum", F.col("delta"))},
+        lambda rows: rows.select("log_partition", "log_offset", "step", "colour", "count"),
+        "log_partition int, log_offset long, step int, colour string, count long")
 
 
 def favourite_color_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Shared pieces of the streaming jobs.
 
 Sources are folders that landed log files keep arriving in, read from the first
-file on. Every job keeps its state under ``<out_dir>/_checkpoints/<query>``;
+file on, or any streaming DataFrame. Every job keeps its state under ``<out_dir>/_checkpoints/<query>``;
 running the same job again with the same ``out_dir`` resumes where it stopped.
 Jobs run with ``trigger(availableNow=True)``: they process everything present and
 stop, which is how a scheduled job drains a log; a long-running deployment can
@@ -26,10 +26,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from keyflow.sources.logs import RECORD_ID, read_log_stream
 
-def log_stream(spark: SparkSession, folder: str, table: str, glob: str | None = None,
+
+def log_stream(spark: SparkSession, source: str | DataFrame, table: str, glob: str | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landed log in ``folder`` as a stream, from its earliest file, with the declared schema."""
-    return read_log_stream(spark, folder, table, max_files_per_trigger=max_files_per_trigger, glob=glob)
+    """A log as a stream: the landed files of the folder ``source``, from the earliest one, with the declared schema.
+
+    A streaming DataFrame with the log's columns, such as a parsed topic, is used as it is.
+    """
+    if isinstance(source, DataFrame):
+        return source
+    return read_log_stream(spark, source, table, max_files_per_trigger=max_files_per_trigger, glob=glob)
 
 
 def drop_copies_stream(df: DataFrame) -> DataFrame:

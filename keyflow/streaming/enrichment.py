@@ -20,16 +20,16 @@ from keyflow.sources.sinks import BatchFolderSink
 from keyflow.streaming.common import append_to_folder, drop_copies_stream, log_stream, run_until_drained
 
 
-def run_purchase_enrichment_stream(spark: SparkSession, source: str, out_dir: str,
+def run_purchase_enrichment_stream(spark: SparkSession, source: str | DataFrame, out_dir: str,
                                    purchase_glob: str | None = None, profile_glob: str | None = None,
                                    max_files_per_trigger: int | None = None,
-                                   profile_source: str | None = None) -> tuple[DataFrame, DataFrame]:
+                                   profile_source: str | DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Enrich purchases as they arrive; return the (left, inner) outputs.
 
     A purchase is enriched once, with the profile changes that have landed by then.
     """
     columns = TEXT_LOG_SCHEMA.fieldNames()
-    changes = log_stream(spark, profile_source or source, "profile_log", profile_glob, max_files_per_trigger).filter(
+    changes = log_stream(spark, source if profile_source is None else profile_source, "profile_log", profile_glob, max_files_per_trigger).filter(
         F.col("key").isNotNull()).select(*columns)
     staged = f"{out_dir}/profiles"
     append_to_folder(drop_copies_stream(changes), staged, out_dir, "profiles")

@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.plans.words import tokens_of
 from keyflow.session import new_run_dir
+from keyflow.sources.logs import LOG_ORDER
 from keyflow.sources.sinks import BatchFolderSink
 from keyflow.streaming.common import append_to_folder, drop_copies_stream, log_stream, run_until_drained
-
-_CHANGELOG_SCHEMA = "log_partition int, log_offset long, pos int, word string, count long"
+from keyflow.streaming.running import append_running
 
 
-def run_word_count_stream(spark: SparkSession, source: str, out_dir: str, glob: str | None = None,
+def run_word_count_stream(spark: SparkSession, source: str | DataFrame, out_dir: str, glob: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep word counts current from the line log in ``source``; return the counts table.
 
@@ -45,26 +41,15 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_word_count_stream(spark, data_dir, new_run_dir(spark, "word_count_stream"), glob="word_lines.parquet")
 
 
-def _running_token_counts(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    start = int(state.get[0]) if state.exists else 0
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["log_ts", "log_partition", "log_offset", "pos"])
-    counts = start + np.arange(1, len(pdf) + 1, dtype="int64")
-    if len(pdf):
-        state.update((int(counts[-1]),))
-    yield pd.DataFrame({"log_partition": pdf["log_partition"].to_numpy(), "log_offset": pdf["log_offset"].to_numpy(),
-                        "pos": pdf["pos"].to_numpy(), "word": key[0], "count": counts})
-
-
-def run_word_count_changelog_stream(spark: SparkSession, source: str, out_dir: str, glob: str | None = None,
+def run_word_count_changelog_stream(spark: SparkSession, source: str | DataFrame, out_dir: str, glob: str | None = None,
                                     max_files_per_trigger: int | None = None) -> DataFrame:
     """One row per token with its word's running count, appended to ``out_dir/changelog``."""
     lines = drop_copies_stream(log_stream(spark, source, "word_lines", glob, max_files_per_trigger))
-    tokens = tokens_of(lines).select("log_ts", "log_partition", "log_offset", F.col("pos").cast("int").alias("pos"),
-                                     "token")
-    changelog = tokens.groupBy("token").applyInPandasWithState(
-        _running_token_counts, _CHANGELOG_SCHEMA, "count long", "append", "NoTimeout")
-    append_to_folder(changelog, f"{out_dir}/changelog", out_dir, "changelog")
-    return spark.read.parquet(f"{out_dir}/changelog")
+    return append_running(
+        tokens_of(lines).select(*LOG_ORDER, "pos", "token"), out_dir, "token", [*LOG_ORDER, "pos"],
+        {"count": ("count", F.lit(1))},
+        lambda rows: rows.select("log_partition", "log_offset", "pos", F.col("token").alias("word"), "count"),
+        "log_partition int, log_offset long, pos int, word string, count long")
 
 
 def word_count_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:

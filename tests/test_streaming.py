@@ -245,3 +245,31 @@ def test_purchases_get_the_profile_of_their_own_time_under_any_cut(spark):
         "Purchase=early,UserInfo=null", "Purchase=first,UserInfo=[A]", "Purchase=gone,UserInfo=null",
         "Purchase=late,UserInfo=[B]"]
     assert sorted(r.value for r in inner.collect()) == ["Purchase=first,UserInfo=[A]", "Purchase=late,UserInfo=[B]"]
+
+
+def test_changelog_goes_on_after_a_crash_and_from_any_stream(spark, monkeypatch):
+    from keyflow.sources.logs import read_log_stream
+    from keyflow.sources.sinks import BatchFolderSink
+
+    folder, out = (tempfile.mkdtemp(prefix="crash-") for _ in range(2))
+    write, armed = BatchFolderSink.write, []
+
+    def crash_before_changelog(sink, df, batch_id):
+        if armed and sink.folder.endswith("changelog"):
+            armed.clear()
+            raise RuntimeError("simulated crash before the changelog write")
+        write(sink, df, batch_id)
+
+    monkeypatch.setattr(BatchFolderSink, "write", crash_before_changelog)
+
+    def run():
+        return sw.run_word_count_changelog_stream(spark, read_log_stream(spark, folder, "word_lines"), out)
+
+    made_up_log(os.path.join(folder, "a.parquet"), [(0, 1, 1, None, "red red blue")])
+    run()
+    made_up_log(os.path.join(folder, "b.parquet"), [(0, 2, 2, None, "blue red")])
+    armed.append(True)
+    with pytest.raises(Exception, match="simulated crash"):
+        run()
+    rows = run().orderBy("log_offset", "pos").collect()
+    assert [(r.word, r["count"]) for r in rows] == [("red", 1), ("red", 2), ("blue", 1), ("blue", 2), ("red", 3)]
