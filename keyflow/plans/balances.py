@@ -168,6 +168,39 @@ def account_balance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_balances(accepted_transactions(read_log(spark, data_dir, "bank_txns")))
 
 
+def daily_close(accepted: DataFrame) -> DataFrame:
+    """Each account's last balance update of every day it transacted, with the record that made it.
+
+    Only one row per account and day takes part in the running totals.
+    """
+    last = F.max(F.struct(*LOG_ORDER)).alias("last")
+    closes = accepted.groupBy("key", utc_day(F.col("log_ts")).alias("day")).agg(
+        last, F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s"), F.max("event_time").alias("m"))
+    upto = Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return closes.select("day", "key", "last.log_partition", "last.log_offset", balance_json(
+        F.sum("n").over(upto), F.sum("s").over(upto), clamp_to_epoch_millis(F.max("m").over(upto))).alias("value"))
+
+
+def account_balance_changelog_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The balance changelog compacted to each account's last update per day."""
+    return daily_close(accepted_transactions(read_log(spark, data_dir, "bank_txns")))
+
+
+def delivery_impact(log: DataFrame) -> DataFrame:
+    """Accounts that a job without copy and re-send removal gets wrong: the right figures, its own, and the excess."""
+    raw = typed_rows(decoded(log)).groupBy("key").agg(
+        F.count(F.lit(1)).alias("raw_count"), F.sum("amount").alias("raw_balance"))
+    exact = balances(accepted_transactions(log)).select("key", "count", "balance")
+    both = raw.join(exact, "key", "left").fillna(0, ["count", "balance"])
+    return both.filter("raw_count <> count").select(
+        "key", "count", "balance", "raw_count", "raw_balance", (F.col("raw_balance") - F.col("balance")).alias("excess"))
+
+
+def duplicate_delivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose balance would be wrong without exactly-once handling, and by how much."""
+    return delivery_impact(read_log(spark, data_dir, "bank_txns"))
+
+
 def latest_transaction_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's last accepted transaction in log order."""
     acc = accepted_transactions(read_log(spark, data_dir, "bank_txns"))

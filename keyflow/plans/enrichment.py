@@ -174,6 +174,36 @@ def profile_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions(profile_records(read_log(spark, data_dir, "profile_log")))
 
 
+def _fields(profile: Column, side: str) -> Column:
+    """The ``name=value`` parts of a profile text, with their place and ``side``."""
+    parts = F.filter(F.split(F.coalesce(profile, F.lit("")), ","), lambda part: F.contains(part, F.lit("=")))
+    return F.transform(parts, lambda part, place: F.struct(
+        F.lit(side).alias("side"), place.alias("place"), F.substring_index(part, "=", 1).alias("field"),
+        F.substr(part, F.locate("=", part) + 1).alias("value")))
+
+
+def field_changes(profiles: DataFrame) -> DataFrame:
+    """Profile fields that a record added, changed or removed against the key's record before it.
+
+    A deleted or empty profile has no fields; of a field given twice the last one counts.
+    """
+    running = running_aggregates(
+        profiles.select(*LOG_ORDER, "key", "value"), keys=["key"], order=LOG_ORDER,
+        aggregates={"last": ("max", F.struct(*LOG_ORDER, "value"))}, include_current=False)
+    fields = running.select(*LOG_ORDER, "key", F.explode(F.concat(
+        _fields(F.col("last.value"), "old"), _fields(F.col("value"), "new"))).alias("f"))
+    old, new = (F.max_by("f.value", F.when(F.col("f.side") == side, F.col("f.place"))).alias(f"{side}_value")
+                for side in ("old", "new"))
+    changes = fields.groupBy(*LOG_ORDER, "key", F.col("f.field").alias("field")).agg(old, new)
+    return changes.filter(~F.col("old_value").eqNullSafe(F.col("new_value"))).select(
+        "log_partition", "log_offset", "log_ts", "key", "field", "old_value", "new_value")
+
+
+def profile_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit trail of profiles: every field that an update or delete changed, with old and new value."""
+    return field_changes(profile_records(read_log(spark, data_dir, "profile_log")))
+
+
 def purchase_count_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of purchases per user key."""
     return purchases(read_log(spark, data_dir, "purchase_log")).groupBy("key").agg(

@@ -207,3 +207,34 @@ def test_custom_fold_every_state_equals_changelog(spark):
     got = [(r.log_offset, r["count"], r.balance, r.time_ms) for r in folded.orderBy("log_offset").collect()]
     assert got == [(1, 1, 10, 1704067205000), (2, 2, 7, 1704067205000), (3, 3, 12, 1704067206123),
                    (4, 1, 7, 0), (5, 2, 7, 1704153600500)]
+
+
+def payment(amount, day=1):
+    return f'{{"amount":{amount},"time":"2024-01-0{day}T00:00:00Z"}}'
+
+
+def test_daily_close_is_the_last_update_of_each_day(spark):
+    day = 86_400
+    log = keyed_log(spark, [(1, "a", payment(5)), (2, "a", payment(-7)), (3, "b", payment(1)), (day + 1, "a", payment(4, 2))])
+    got = balances.daily_close(balances.accepted_transactions(log)).orderBy("key", "day").collect()
+    assert [(r.key, str(r.day), r.log_offset, r.value) for r in got] == [
+        ("a", "2026-03-01", 2, '{"count":2,"balance":-2,"time":"2024-01-01T00:00:00Z"}'),
+        ("a", "2026-03-02", day + 1, '{"count":3,"balance":2,"time":"2024-01-02T00:00:00Z"}'),
+        ("b", "2026-03-01", 3, '{"count":1,"balance":1,"time":"2024-01-01T00:00:00Z"}')]
+
+
+def test_delivery_impact_counts_copies_and_resends(spark):
+    copied, resent, zero = (1, "a", payment(5), 1, 1), (3, "b", payment(2), 1, 2), (5, "c", payment(0))
+    log = keyed_log(spark, [copied, copied, (2, "a", payment(1), 1, 9), resent, (4, "b", payment(2), 1, 2), zero, zero,
+                            (6, "d", payment(3))])
+    assert sorted(tuple(r) for r in balances.delivery_impact(log).collect()) == [
+        ("a", 2, 6, 3, 11, 5), ("b", 1, 2, 2, 4, 2), ("c", 1, 0, 2, 0, 0)]
+
+
+def test_field_changes_between_profile_records(spark):
+    log = keyed_log(spark, [(1, "u", "First=A,Last=B"), (2, "u", "First=A,Last=,Bio=x=y,noise"), (3, "v", "First=Q,First=R"),
+                            (4, "u", None), (5, "u", "")])
+    got = enrichment.field_changes(enrichment.profile_records(log)).orderBy("log_offset", "field").collect()
+    assert [(r.log_offset, r.field, r.old_value, r.new_value) for r in got] == [
+        (1, "First", None, "A"), (1, "Last", None, "B"), (2, "Bio", None, "x=y"), (2, "Last", "B", ""),
+        (3, "First", None, "R"), (4, "Bio", "x=y", None), (4, "First", "A", None), (4, "Last", "", None)]
