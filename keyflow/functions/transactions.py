@@ -41,7 +41,8 @@ def decode_transactions(df: DataFrame, value: str = "value") -> DataFrame:
     # Inside brackets, text after the object either breaks the array or makes it longer.
     parsed = df.withColumn("__doc", F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
     doc = F.col("__doc")
-    fields = parsed.withColumn("__is_object", doc.isNotNull() & text.rlike(r"^[ \t\n\r]*\{") & F.try_variant_get(doc, "$[1]", "variant").isNull()).withColumn(
+    alone = F.try_variant_get(doc, "$[1]", "variant").isNull()
+    fields = parsed.withColumn("__is_object", doc.isNotNull() & text.rlike(r"^[ \t\n\r]*\{") & alone).withColumn(
         "__has_amount", F.try_variant_get(doc, "$[0].amount", "variant").isNotNull()).withColumn(
         "__number", F.try_variant_get(doc, "$[0].amount", "string")).withColumn(
         "__amount", F.coalesce(

@@ -29,7 +29,8 @@ def run_purchase_enrichment_stream(spark: SparkSession, source: str | DataFrame,
     A purchase is enriched once, with the profile changes that have landed by then.
     """
     columns = TEXT_LOG_SCHEMA.fieldNames()
-    changes = log_stream(spark, source if profile_source is None else profile_source, "profile_log", profile_glob, max_files_per_trigger).filter(
+    profile_source = source if profile_source is None else profile_source
+    changes = log_stream(spark, profile_source, "profile_log", profile_glob, max_files_per_trigger).filter(
         F.col("key").isNotNull()).select(*columns)
     staged = f"{out_dir}/profiles"
     append_to_folder(drop_copies_stream(changes), staged, out_dir, "profiles")
