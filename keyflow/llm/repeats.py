@@ -1,15 +1,11 @@
-"""Passages of fifty words or more that occur in several documents, found with a sparse suffix array.
-
-A full suffix array holds a suffix for every word of the corpus. Here only suffixes
-at minimiser positions are kept: where the hash of the next ten words is the smallest
-among forty-one neighbouring places. The text alone decides that, so every copy of a
-long passage keeps the same positions, about one word in twenty.
-
-Each kept suffix carries its first fifty words and the forty words before it, as
-16-bit word hashes. Suffixes are dealt out by their first ten words and sorted, which
-brings those that share the longest text next to each other. Neighbours are compared
-word by word to the right and then to the left; a match of fifty words or more is a
-repeated passage, and overlapping matches in a document are merged into one.
+"""Passages of fifty words or more that occur in several documents, found by comparing windows of fifty words.
+
+A run of fifty words, a window, is repeated if another document has it too. Most
+windows occur once, and comparing all of them would move far more data than the texts
+hold. So each window gets a seed: of the ten-word runs in it, the one that hashes
+lowest. The words alone decide that, so equal windows have equal seeds, and neighbours
+mostly share theirs, which leaves one seed to count for about twenty words. Only windows
+whose seed occurs in several documents are compared, by a 64-bit hash of their words.
 """
 
 from __future__ import annotations
@@ -22,199 +18,107 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.llm.words import NOT_SPACE, hashed_words, mixed, text_slices
-from keyflow.session import shared_dir
 from keyflow.sources.logs import table_path
 
 LEAST_WORDS = 50
 SEED_WORDS = 10
-# Any LEAST_WORDS words hold this many places of SEED_WORDS words, and so at least one minimiser.
 PLACES = LEAST_WORDS - SEED_WORDS + 1
-BEFORE = PLACES - 1
-SUFFIXES_AT_ONCE = 1 << 15
+# The filter takes 16 MB whatever the size of the corpus; a fuller one lets more windows through but loses none.
+FILTER_BITS = 27
+BUCKET_BITS = 15
+WINDOWS_AT_ONCE = 1 << 17
 
-_PLACE_BITS = np.uint64(24)
-_PLACE_MASK = np.uint64((1 << 24) - 1)
 
-
-def minimisers(words: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """Positions whose next ten words hash lowest in some run of ``PLACES`` places inside one text."""
-    places = len(words) - SEED_WORDS + 1
-    if places < PLACES:
-        return np.zeros(0, np.int64)
-    seeds = np.zeros(places, np.uint64)
+def ten_word_runs(words: np.ndarray) -> np.ndarray:
+    """A hash of the ten words from every place on."""
+    places = max(len(words) - SEED_WORDS + 1, 0)
+    runs = np.zeros(places, np.uint64)
     for i in range(SEED_WORDS):
-        seeds = seeds * np.uint64(0x100000001B3) + words[i : i + places]
-    # The low bits hold the position, so a minimum also says where it is; runs are far shorter than 2^24.
-    low = (mixed(seeds) & ~_PLACE_MASK) | (np.arange(places, dtype=np.uint64) & _PLACE_MASK)
+        runs = runs * np.uint64(0x100000001B3) + words[i : i + places]
+    return mixed(runs)
+
+
+def lowest_runs(runs: np.ndarray) -> np.ndarray:
+    """The seed of the window at every place: the smallest of ``PLACES`` neighbouring hashes."""
     width = 1
     while width < PLACES:
         step = min(width, PLACES - width)
-        low = np.minimum(low[:-step], low[step:])
+        runs = np.minimum(runs[:-step], runs[step:])
         width += step
-    begins = np.flatnonzero(texts[: len(low)] == texts[LEAST_WORDS - 1 :])
-    ahead = ((low[begins] & _PLACE_MASK) - begins.astype(np.uint64)) & _PLACE_MASK
-    return np.unique(begins + ahead.astype(np.int64))
-
-
-def _matrix(column: pa.Array, words: int) -> np.ndarray:
-    """The rows of a binary column that ``_binary`` made, as a matrix again."""
-    _, offsets, content = column.buffers()
-    first = np.frombuffer(offsets, np.int32)[column.offset]
-    return np.frombuffer(content, np.uint16, len(column) * words, first).reshape(len(column), words)
-
-
-def _binary(rows: np.ndarray) -> pa.Array:
-    """The rows of a 16-bit matrix as binary values."""
-    size = rows.shape[1] * 2
-    offsets = pa.py_buffer(np.arange(0, (len(rows) + 1) * size, size, dtype=np.int32))
-    return pa.Array.from_buffers(pa.binary(), len(rows), [None, offsets, pa.py_buffer(np.ascontiguousarray(rows))])
-
+    return runs
 
-def _context_hash(after: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """One 64-bit hash per row of both matrices."""
-    total = np.zeros(len(after), np.uint64)
-    for column in (*after.T, *before.T):
-        total = mixed(total + column.astype(np.uint64) + np.uint64(1))
-    return total.view(np.int64)
 
-
-def _kept_suffixes(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Row, word position, following and preceding words of every kept suffix, a bounded number at a time.
-
-    Words stand as 16-bit hashes, the preceding ones nearest first; places beyond the text are 0.
-    """
+def _windows(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Slices of texts: place, row, first word and seed of every window, and the ten-word runs at all places."""
     for row, data, offsets in text_slices(column):
         words, _, texts = hashed_words(data, offsets, NOT_SPACE)
-        short = np.maximum(words >> np.uint64(48), 1).astype(np.uint16)
-        begins = np.searchsorted(texts, np.arange(len(offsets)))
-        kept = minimisers(words, texts)
-        for i in range(0, len(kept), SUFFIXES_AT_ONCE):
-            at = kept[i : i + SUFFIXES_AT_ONCE]
-            text = texts[at]
-            right, left = at[:, None] + np.arange(LEAST_WORDS), at[:, None] - np.arange(1, BEFORE + 1)
-            after = np.where(right < begins[text + 1][:, None], short[np.minimum(right, len(short) - 1)], 0)
-            before = np.where(left >= begins[text][:, None], short[np.maximum(left, 0)], 0)
-            yield row + text, at - begins[text], after.astype(np.uint16), before.astype(np.uint16)
-
-
-def suffix_contexts(docs: DataFrame) -> DataFrame:
-    """``context, after, before, low, high``: the words around every kept suffix.
-
-    Equal contexts of a slice are one row with the smallest and largest ``doc_id`` that
-    has them, so a text with very many copies is thinned out before it is shuffled.
-    """
-    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
-            for row, _, after, before in _kept_suffixes(batch.column("text")):
-                context, doc = _context_hash(after, before), ids[row]
-                order = np.lexsort((doc, context))
-                first = np.flatnonzero(np.append(True, np.diff(context[order]) != 0))
-                last = np.append(first[1:], len(order)) - 1
-                one = order[first]
-                yield pa.record_batch({"context": context[one], "after": _binary(after[one]), "before": _binary(before[one]),
-                                       "low": doc[one], "high": doc[order[last]]})
-
-    return docs.mapInArrow(contexts, "context long, after binary, before binary, low long, high long")
+        if len(words) < LEAST_WORDS:
+            continue
+        runs = ten_word_runs(words)
+        at = np.flatnonzero(texts[: 1 - LEAST_WORDS] == texts[LEAST_WORDS - 1 :])
+        text = texts[at]
+        yield at, row + text, at - np.searchsorted(texts, np.arange(len(offsets)))[text], lowest_runs(runs)[at], runs
 
 
-def suffix_places(docs: DataFrame) -> DataFrame:
-    """``doc_id, at, context`` of every kept suffix; ``at`` counts words from 0."""
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def shared_seeds(texts: DataFrame) -> np.ndarray:
+    """A bitmap over the low bits of the seeds that several documents have."""
+    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
-            for row, at, after, before in _kept_suffixes(batch.column("text")):
-                yield pa.record_batch({"doc_id": ids[row], "at": at, "context": _context_hash(after, before)})
-
-    return docs.mapInArrow(places, "doc_id long, at long, context long")
-
-
-def _shared(one: np.ndarray, two: np.ndarray) -> np.ndarray:
-    """How many words, from the first on, each row of ``one`` shares with that of ``two``."""
-    differs = (one != two) | (one == 0)
-    return np.where(differs.any(1), differs.argmax(1), one.shape[1])
-
-
-def _match_in_order(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words that each row shares to the left and right with the rows beside it, and where its run of matches began.
-
-    Only matches of ``LEAST_WORDS`` between different documents count.
-    """
-    right, left = _shared(rows["after"][1:], rows["after"][:-1]), _shared(rows["before"][1:], rows["before"][:-1])
-    apart = np.minimum(rows["low"][1:], rows["low"][:-1]) != np.maximum(rows["high"][1:], rows["high"][:-1])
-    match = (right >= SEED_WORDS) & (right + left >= LEAST_WORDS) & apart
-    left, right = (np.maximum(np.append(0, x * match), np.append(x * match, 0)) for x in (left, right))
-    return left, right, np.maximum.accumulate(np.where(np.append(False, match), 0, np.arange(len(match) + 1)))
-
-
-def neighbour_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Match every context of a sorted partition with its neighbours and, if several documents have it, with itself.
-
-    The rows come sorted by the words that follow. Each batch is matched a second time
-    sorted by its first ten words and the words before, for passages that end soon after
-    the suffix begins. Yields the matched contexts with the words shared to the left and
-    right and ``run``, the context at which their unbroken run of matches began. The last
-    row of a batch waits for the first of the next.
-    """
-    def found(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
-        hit = rows["left"] + rows["right"] >= LEAST_WORDS
-        return pa.record_batch({k: rows[k][hit] for k in ("context", "run", "low", "left", "right")})
+            for _, row, _, seed, _ in _windows(batch.column("text")):
+                new = np.append(True, (seed[1:] != seed[:-1]) | (row[1:] != row[:-1]))[: len(seed)]
+                yield pa.record_batch({"seed": seed[new].view(np.int64), "doc_id": ids[row[new]]})
+
+    shared = (texts.mapInArrow(seeds, "seed long, doc_id long").groupBy("seed")
+              .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high"))
+    bit = F.col("seed").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    buckets = (shared.select(F.shiftright(bit, BUCKET_BITS).alias("bucket"), (bit % (1 << BUCKET_BITS)).alias("bit"))
+               .repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    bitmap = np.zeros((1 << FILTER_BITS - BUCKET_BITS, 1 << BUCKET_BITS - 3), np.uint8)
+    for r in buckets.toLocalIterator():
+        bitmap[r["bucket"]] = np.frombuffer(r["bits"], np.uint8)
+    return bitmap.ravel()
+
+
+def candidate_windows(texts: DataFrame, bitmap: np.ndarray) -> DataFrame:
+    """``window, doc_id, begin``: hash and first word of every window whose seed is in ``bitmap``."""
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy()
+            for at, row, begin, seed, runs in _windows(batch.column("text")):
+                bit = seed & np.uint64((1 << FILTER_BITS) - 1)
+                kept = np.flatnonzero(bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+                for i in range(0, len(kept), WINDOWS_AT_ONCE):
+                    part = kept[i : i + WINDOWS_AT_ONCE]
+                    total = np.zeros(len(part), np.uint64)
+                    for step in range(0, LEAST_WORDS, SEED_WORDS):
+                        total = mixed(total + runs[at[part] + step])
+                    yield pa.record_batch({"window": total.view(np.int64), "doc_id": ids[row[part]], "begin": begin[part]})
 
-    waiting: dict[str, np.ndarray] = {}
-    for batch in batches:
-        if not len(batch):
-            continue
-        rows = {k: batch.column(k).to_numpy() for k in ("context", "low", "high")}
-        rows |= {"after": _matrix(batch.column("after"), LEAST_WORDS), "before": _matrix(batch.column("before"), BEFORE)}
-        own = {"right": _shared(rows["after"], rows["after"]), "left": _shared(rows["before"], rows["before"])}
-        alone = (rows["low"] == rows["high"]) | (own["right"] + own["left"] < LEAST_WORDS)
-        rows |= {k: np.where(alone, 0, v) for k, v in own.items()} | {"run": rows["context"]}
-        if waiting:
-            rows = {k: np.concatenate([waiting[k], v]) for k, v in rows.items()}
-        left, right, began = _match_in_order(rows)
-        by_left = np.ascontiguousarray(np.hstack([rows["after"][:, :SEED_WORDS], rows["before"]]))
-        order = np.argsort(by_left.view(f"V{by_left.shape[1] * 2}").ravel(), kind="stable")
-        other_left, other_right, other_began = _match_in_order({k: v[order] for k, v in rows.items()})
-        other_run = rows["run"][order][other_began]
-        run = np.where(left + right > 0, rows["run"][began], rows["run"])
-        only_other = (left + right == 0)[order] & (other_left + other_right > 0)
-        run[order[only_other]] = other_run[only_other]
-        rows["run"] = run
-        for k, one, two in (("left", left, other_left), ("right", right, other_right)):
-            back = np.zeros_like(two)
-            back[order] = two
-            rows[k] = np.maximum(rows[k], np.maximum(one, back))
-        yield found({k: v[:-1] for k, v in rows.items()})
-        waiting = {k: v[-1:] for k, v in rows.items()}
-    if waiting:
-        yield found(waiting)
+    return texts.mapInArrow(windows, "window long, doc_id long, begin long")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """``doc_id, begin, end, first_doc`` of every passage of 50 words or more that another document has too.
 
     Words are runs without white space, A-Z in lower case, counted from 0; ``end`` is
-    exclusive. ``first_doc`` is the smallest ``doc_id`` among the documents found to share
-    the passage, so keeping it there and cutting it elsewhere removes the repeats. Null,
-    empty and shorter texts have no passage; rows without ``doc_id`` are left out, and
+    exclusive. ``first_doc`` is the smallest ``doc_id`` that has the passage, so keeping it
+    there and cutting it elsewhere removes the repeats. Passages that touch or overlap are one.
+
+    Null, empty and shorter texts have no passage; rows without ``doc_id`` are left out, and
     rows that repeat one count as the same document. Other columns are ignored.
     """
-    shared_dir(docs.sparkSession)
     texts = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    seed = F.substring("after", 1, 2 * SEED_WORDS)
-    matches = (suffix_contexts(texts).repartition(seed).sortWithinPartitions("after", "before")
-               .mapInArrow(neighbour_matches, "context long, run long, low long, left long, right long")).checkpoint()
-    firsts = matches.groupBy("run").agg(F.min("low").alias("first_doc"))
-    known = (matches.groupBy("context").agg(F.max("left").alias("left"), F.max("right").alias("right"), F.min("run").alias("run"))
-             .join(firsts, "run"))
-    spans = suffix_places(texts).join(known, "context").select(
-        "doc_id", (F.col("at") - F.col("left")).alias("begin"), (F.col("at") + F.col("right")).alias("end"), "first_doc")
-    ordered = Window.partitionBy("doc_id").orderBy("begin", "end")
-    reached = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    fresh = spans.withColumn("fresh", F.when(F.col("begin") <= reached, 0).otherwise(1))
-    merged = fresh.withColumn("passage", F.sum("fresh").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-    return merged.groupBy("doc_id", "passage").agg(
-        F.min("begin").alias("begin"), F.max("end").alias("end"), F.min("first_doc").alias("first_doc")).drop("passage")
+    equal = Window.partitionBy("window")
+    shared = candidate_windows(texts, shared_seeds(texts)).select(
+        "doc_id", "begin", F.min("doc_id").over(equal).alias("first_doc"), F.max("doc_id").over(equal).alias("last_doc")
+    ).filter("first_doc < last_doc")
+    ordered = Window.partitionBy("doc_id").orderBy("begin")
+    apart = F.col("begin") - F.lag("begin").over(ordered) > LEAST_WORDS
+    passages = shared.withColumn("apart", F.coalesce(apart.cast("int"), F.lit(0))).withColumn("passage", F.sum("apart").over(ordered))
+    return passages.groupBy("doc_id", "passage").agg(
+        F.min("first_doc").alias("first_doc"),
+        F.min("begin").alias("begin"), (F.max("begin") + LEAST_WORDS).alias("end")).select("doc_id", "begin", "end", "first_doc")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -151,6 +151,21 @@ def test_repeated_passages_cover_every_shared_run_of_fifty_words(spark):
     assert got == expected
 
 
+def test_every_copy_of_a_passage_is_found_among_many_with_the_same_beginning(spark):
+    rng = random.Random(6)
+    seed, shared, texts = words(rng, 10), words(rng, 60), {}
+    for i in range(300):
+        texts[i] = " ".join(words(rng, rng.randint(20, 45)) + seed + words(rng, rng.randint(20, 45)))
+    for i in range(300, 420, 2):
+        parts = words(rng, 25) + seed + words(rng, 25)
+        texts[i], texts[i + 1] = " ".join(words(rng, 9) + parts), " ".join(parts + words(rng, 9))
+    texts[500] = " ".join(word for _ in range(6) for word in shared + words(rng, 5))
+    texts[501] = " ".join(words(rng, 7) + shared)
+    got = {(r.doc_id, r.begin, r.end, r.first_doc) for r in repeated_passages(frame(spark, texts)).collect()}
+    assert got == ({(i, 9, 69, i) for i in range(300, 420, 2)} | {(i + 1, 0, 60, i) for i in range(300, 420, 2)}
+                   | {(500, 65 * k, 65 * k + 60, 500) for k in range(6)} | {(501, 7, 67, 500)})
+
+
 def test_repeated_lines_are_cut_after_their_first_place(spark):
     texts = {1: "a\nb\nc\nd\nend one", 2: "start\na\nb\nc\nd\nend two", 3: "a\nb\nother", 4: "b\nc\nd", 5: "\n\n\n\nx", 6: "\n\n\n\ny"}
     out = drop_repeated_lines(frame(spark, texts, clash=("line", "window", "version")))
