@@ -103,7 +103,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     Words are runs without white space, A-Z in lower case, counted from 0; ``end`` is
     exclusive. ``first_doc`` is the smallest ``doc_id`` that has the passage, so keeping it
-    there and cutting it elsewhere removes the repeats. Passages that touch or overlap are one.
+    there and cutting it elsewhere removes the repeats and leaves every word in one place
+    at least. Passages with the same ``first_doc`` that touch or overlap are one; those
+    with different ones can overlap.
 
     Null, empty and shorter texts have no passage; rows without ``doc_id`` are left out, and
     rows that repeat one count as the same document. Other columns are ignored.
@@ -113,11 +115,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     shared = candidate_windows(texts, shared_seeds(texts)).select(
         "doc_id", "begin", F.min("doc_id").over(equal).alias("first_doc"), F.max("doc_id").over(equal).alias("last_doc")
     ).filter("first_doc < last_doc")
-    ordered = Window.partitionBy("doc_id").orderBy("begin")
+    ordered = Window.partitionBy("doc_id", "first_doc").orderBy("begin")
     apart = F.col("begin") - F.lag("begin").over(ordered) > LEAST_WORDS
     passages = shared.withColumn("apart", F.coalesce(apart.cast("int"), F.lit(0))).withColumn("passage", F.sum("apart").over(ordered))
-    return passages.groupBy("doc_id", "passage").agg(
-        F.min("first_doc").alias("first_doc"),
+    return passages.groupBy("doc_id", "first_doc", "passage").agg(
         F.min("begin").alias("begin"), (F.max("begin") + LEAST_WORDS).alias("end")).select("doc_id", "begin", "end", "first_doc")
 
 

@@ -166,6 +166,14 @@ def test_every_copy_of_a_passage_is_found_among_many_with_the_same_beginning(spa
                    | {(500, 65 * k, 65 * k + 60, 500) for k in range(6)} | {(501, 7, 67, 500)})
 
 
+def test_adjoining_passages_name_the_document_that_has_each_first(spark):
+    rng = random.Random(7)
+    one, two = words(rng, 70), words(rng, 80)
+    texts = {1: " ".join(one), 2: " ".join(one + two), 3: " ".join(two)}
+    got = {(r.doc_id, r.begin, r.end, r.first_doc) for r in repeated_passages(frame(spark, texts)).collect()}
+    assert got == {(1, 0, 70, 1), (2, 0, 70, 1), (2, 70, 150, 2), (3, 0, 80, 2)}
+
+
 def test_repeated_lines_are_cut_after_their_first_place(spark):
     texts = {1: "a\nb\nc\nd\nend one", 2: "start\na\nb\nc\nd\nend two", 3: "a\nb\nother", 4: "b\nc\nd", 5: "\n\n\n\nx", 6: "\n\n\n\ny"}
     out = drop_repeated_lines(frame(spark, texts, clash=("line", "window", "version")))
