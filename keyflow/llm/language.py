@@ -37,13 +37,15 @@ class LanguageModel:
 
 
 def gram_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Counts of hashed trigrams, a row per text; trigrams without a letter don't count."""
-    texts = len(offsets) - 1
-    if len(data) < 3:
-        return np.zeros((texts, GRAM_BINS), np.float32)
-    b = _LETTER_OR_SPACE[data]
+    """Counts of hashed trigrams, a row per text; trigrams without a letter don't count.
+
+    Every text counts as if a space stood before and after it, so even a single letter has a trigram.
+    """
+    texts, sizes = len(offsets) - 1, np.diff(offsets)
+    b = np.full(len(data) + 2 * texts, 32, np.uint32)
+    b[np.arange(len(data)) + 2 * np.repeat(np.arange(texts), sizes) + 1] = _LETTER_OR_SPACE[data]
     code = (b[:-2] << 16) | (b[1:-1] << 8) | b[2:]
-    owner = np.repeat(np.arange(texts), np.diff(offsets))
+    owner = np.repeat(np.arange(texts), sizes + 2)
     counted = (code != 0x202020) & (owner[:-2] == owner[2:])
     place = (code[counted] * np.uint32(2654435761)) >> np.uint32(32 - 12)
     cells = np.bincount(owner[:-2][counted] * GRAM_BINS + place, minlength=texts * GRAM_BINS)

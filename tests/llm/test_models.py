@@ -1,10 +1,11 @@
 """Learned scores: accuracy on held-out documents, and defined results for odd rows."""
 
 import os
+import random
 import zlib
 
 import pytest
-from corpora import SCHEMA, frame, odd_rows
+from corpora import LETTERS, SCHEMA, frame, odd_rows
 from pyspark.sql import functions as F
 
 from keyflow.llm.labels import held_out
@@ -55,6 +56,21 @@ def test_a_text_in_two_languages_names_both(spark, large):
     assert {"en", "de"} <= set(row.languages)
 
 
+def made_up_languages(spark, rng, count):
+    """A model of made-up languages, each written with four letters of its own, and a text of 200 words in each."""
+    texts = {f"l{k}": " ".join("".join(rng.choices(LETTERS[4 * k : 4 * k + 4], k=rng.randint(1, 6))) for _ in range(200)) for k in range(count)}
+    known = spark.createDataFrame([(k, t, name) for k, (name, t) in enumerate(texts.items())], "doc_id long, text string, lang string")
+    return language_model(known), texts
+
+
+def test_a_text_with_a_single_letter_has_a_language(spark):
+    model, _ = made_up_languages(spark, random.Random(1), 3)
+    texts = spark.createDataFrame([("A.",), ("e",), (" I",), ("7.",), ("",)], "text string")
+    found = [r.found for r in texts.select(language_of(model, F.col("text")).alias("found")).collect()]
+    assert [f.lang for f in found] == ["l0", "l1", "l2", "und", "und"]
+    assert all(f.share > 0 and f.languages for f in found[:3])
+
+
 def scored(docs, column):
     return {r.doc_id: r.score for r in docs.select("doc_id", column.alias("score")).collect()}
 
