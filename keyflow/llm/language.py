@@ -68,24 +68,32 @@ def shares(counts: np.ndarray, grams: np.ndarray, start: np.ndarray, steps: int)
     return start
 
 
-def mixtures(counts: np.ndarray, grams: np.ndarray, most: int = 3, penalty: float = 3.0) -> np.ndarray:
-    """Proportions over the set of at most ``most`` languages with the best penalised likelihood.
+def mixtures(counts: np.ndarray, grams: np.ndarray, penalty: float = 3.0) -> np.ndarray:
+    """Proportions over the set of languages with the best penalised likelihood.
 
     Each further language has to raise the log-likelihood by ``penalty`` times the
-    logarithm of the number of trigrams.
+    logarithm of the number of trigrams. Sets grow by the next likeliest language for as
+    long as any mixture at all could still pay for one more.
     """
     texts, languages = len(counts), len(grams)
-    flat = np.full((texts, languages), 1 / languages, np.float32)
-    blend = np.maximum(shares(counts, grams, flat, 8), 1e-9)
+    blend = np.maximum(shares(counts, grams, np.full((texts, languages), 1 / languages, np.float32), 8), 1e-9)
     rank = (-blend).argsort(1).argsort(1)
-    price = penalty * np.log(counts.sum(1) + 2)
-    best, best_value = flat, np.full(texts, -np.inf)
-    for size in range(1, min(most, languages) + 1):
-        own = np.where(rank < size, blend, 0)
-        own = shares(counts, grams, own / np.maximum(own.sum(1, keepdims=True), 1e-30), 3 if size > 1 else 0)
-        value = (counts * np.log(np.maximum(own @ grams, 1e-30))).sum(1) - size * price
-        better = value > best_value
-        best, best_value = np.where(better[:, None], own, best), np.where(better, value, best_value)
+    total = counts.sum(1)
+    price = penalty * np.log(total + 2)
+    # By Jensen's inequality no mixture is likelier than this.
+    likely = np.maximum(blend @ grams, 1e-30)
+    steepest = np.maximum(((counts / likely) @ grams.T).max(1), 1e-30)
+    bound = (counts * np.log(likely)).sum(1) + total * np.log(steepest / np.maximum(total, 1))
+    best, best_value = np.zeros_like(blend), np.full(texts, -np.inf)
+    for size in range(1, languages + 1):
+        going = np.flatnonzero(bound - size * price > best_value)
+        if not len(going):
+            break
+        own = np.where(rank[going] < size, blend[going], 0)
+        own = shares(counts[going], grams, own / np.maximum(own.sum(1, keepdims=True), 1e-30), 3 if size > 1 else 0)
+        value = (counts[going] * np.log(np.maximum(own @ grams, 1e-30))).sum(1) - size * price[going]
+        better = value > best_value[going]
+        best[going[better]], best_value[going[better]] = own[better], value[better]
     return best
 
 

@@ -71,6 +71,15 @@ def test_a_text_with_a_single_letter_has_a_language(spark):
     assert all(f.share > 0 and f.languages for f in found[:3])
 
 
+def test_a_text_in_many_languages_names_them_all(spark):
+    model, texts = made_up_languages(spark, random.Random(2), 6)
+    rows = [(" ".join(list(texts.values())[:count]),) for count in range(1, 7)]
+    found = spark.createDataFrame(rows, "text string").select(language_of(model, F.col("text")).alias("found")).collect()
+    for count, r in enumerate(found, 1):
+        assert sorted(r.found.languages) == list(texts)[:count]
+        assert abs(r.found.share - 1 / count) < 0.02
+
+
 def scored(docs, column):
     return {r.doc_id: r.score for r in docs.select("doc_id", column.alias("score")).collect()}
 
