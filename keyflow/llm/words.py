@@ -24,7 +24,8 @@ LETTERS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
-_LONGEST = 256
+# Words are read in steps of eight bytes up to here, and what is left of longer ones all at once.
+_STEPWISE = 256
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -71,19 +72,28 @@ def hashed_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = LET
                  stems: tuple[int, ...] = ()) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
     """Hashes of every word, of its first bytes for each length of ``stems`` (8 at most), and its text number.
 
-    All are in reading order. ASCII capitals count as small letters. Words are read eight bytes at a time; beyond
-    256 bytes only the length tells them apart.
+    All are in reading order. ASCII capitals count as small letters. Every byte of a word counts, however long it is,
+    as text without spaces is one word.
     """
     starts, lengths = word_places(data, offsets, inside)
     padded = np.concatenate([LOWER[data], np.zeros(8, np.uint8)])
     eight = np.ndarray(len(data), dtype="<u8", buffer=padded, strides=(1,))
     hashes = eight[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]
     beginnings = [mixed(hashes & _FIRST_BYTES[size]) for size in stems]
-    for done in range(8, _LONGEST, 8):
+    for done in range(8, _STEPWISE, 8):
         longer = np.flatnonzero(lengths > done)
         if not len(longer):
             break
         more = eight[starts[longer] + done] & _FIRST_BYTES[np.minimum(lengths[longer] - done, 8)]
         hashes[longer] = mixed(hashes[longer]) + more
+    longer = np.flatnonzero(lengths > _STEPWISE)
+    if len(longer):
+        pieces = -(-(lengths[longer] - _STEPWISE) // 8)
+        first = np.cumsum(pieces) - pieces
+        piece = np.arange(pieces.sum()) - np.repeat(first, pieces)
+        left = np.repeat(lengths[longer] - _STEPWISE, pieces) - 8 * piece
+        rest = eight[np.repeat(starts[longer] + _STEPWISE, pieces) + 8 * piece] & _FIRST_BYTES[np.minimum(left, 8)]
+        placed = mixed(rest + mixed(piece.astype(np.uint64) + _MIX))
+        hashes[longer] = mixed(hashes[longer]) + np.add.reduceat(placed, first)
     texts = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(starts, offsets)))
     return mixed(hashes + lengths.astype(np.uint64) * _MIX), beginnings, texts
