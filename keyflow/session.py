@@ -49,10 +49,50 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def _file_system(spark: SparkSession, path: str):
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists in the file system that ``path`` names; failures to look are raised."""
-    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+    found, files = _file_system(spark, path)
+    return files.exists(found)
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``, none if it doesn't exist."""
+    found, files = _file_system(spark, folder)
+    return [child.getPath().getName() for child in files.listStatus(found)] if files.exists(found) else []
+
+
+class OwnFolders:
+    """Result folders that this object wrote, which it may therefore remove once they are replaced."""
+
+    def __init__(self) -> None:
+        self._written: set[str] = set()
+
+    def write(self, df: DataFrame, path: str, partition_by: str | None = None) -> str:
+        """Write ``df`` as Parquet to ``path``, a new folder."""
+        writer = df.write.partitionBy(partition_by) if partition_by else df.write
+        writer.parquet(path)
+        self._written.add(path)
+        return path
+
+    def publish(self, df: DataFrame, path: str) -> None:
+        """Write a small ``df`` so that ``path`` appears at once, with all of it."""
+        hidden = f"{path.rsplit('/', 1)[0]}/_new-{uuid.uuid4().hex}"
+        df.coalesce(1).write.parquet(hidden)
+        source, files = _file_system(df.sparkSession, hidden)
+        if not files.rename(source, _file_system(df.sparkSession, path)[0]):
+            raise OSError(f"could not publish {path}")
+
+    def remove(self, spark: SparkSession, paths: list[str]) -> None:
+        """Remove those of ``paths`` that this object wrote, whole or as a folder within one; others stay."""
+        for path in paths:
+            if path in self._written or path.rsplit("/", 1)[0] in self._written:
+                found, files = _file_system(spark, path)
+                files.delete(found, True)
 
 
 def written_once(df: DataFrame) -> DataFrame:

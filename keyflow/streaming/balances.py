@@ -22,7 +22,7 @@ from keyflow.plans.balances import (LOG_COLUMNS, TYPED_COLUMNS, balance_aggregat
 from keyflow.session import new_run_dir
 from keyflow.sources.logs import LOG_ORDER
 from keyflow.sources.sinks import BatchFolderSink
-from keyflow.streaming.common import append_to_folder, drop_copies_stream, log_stream, run_until_drained
+from keyflow.streaming.common import COMPACT_EVERY, append_to_folder, drop_copies_stream, log_stream, run_until_drained
 from keyflow.streaming.running import append_running
 
 _LOG_SCHEMA = ("log_partition int, log_offset long, log_ts timestamp, key string, value string, producer_id long, "
@@ -117,7 +117,7 @@ def run_account_balance_stream(spark: SparkSession, source: str | DataFrame, out
     append_to_folder(reject_rows(dec), f"{out_dir}/rejects", out_dir, "rejects")
     state = typed_rows(dec).groupBy("key").agg(
         F.count(F.lit(1)).alias("count"), F.sum("amount").alias("balance"), F.max("event_time").alias("max_time"))
-    sink = BatchFolderSink(f"{out_dir}/updates")
+    sink = BatchFolderSink(f"{out_dir}/updates", key=["key"], compact_every=COMPACT_EVERY)
     run_until_drained(state.writeStream.outputMode("update").foreachBatch(sink.write), out_dir, "balances")
     return current_balances(sink.read(spark, "key string, count long, balance long, max_time timestamp"))
 

@@ -21,7 +21,7 @@ from keyflow.plans.colors import accepted_votes, classified_votes, rejected_vote
 from keyflow.session import new_run_dir
 from keyflow.sources.logs import LOG_ORDER
 from keyflow.sources.sinks import BatchFolderSink
-from keyflow.streaming.common import append_to_folder, drop_copies_stream, log_stream, run_until_drained
+from keyflow.streaming.common import COMPACT_EVERY, append_to_folder, drop_copies_stream, log_stream, run_until_drained
 from keyflow.streaming.running import append_running
 from keyflow.streaming.words import current_counts
 
@@ -67,7 +67,7 @@ def run_favourite_color_stream(spark: SparkSession, source: str | DataFrame, out
     staged = stage_votes(spark, source, out_dir, glob, max_files_per_trigger)
     deltas = vote_deltas(spark.readStream.schema(STAGED_SCHEMA).parquet(staged))
     counts = deltas.groupBy("colour").agg(F.sum("delta").cast("long").alias("count"))
-    sink = BatchFolderSink(f"{out_dir}/updates")
+    sink = BatchFolderSink(f"{out_dir}/updates", key=["colour"], compact_every=COMPACT_EVERY)
     run_until_drained(counts.writeStream.outputMode("update").foreachBatch(sink.write), out_dir, "counts")
     return current_counts(sink.read(spark, "colour string, count long"), "colour")
 

@@ -27,6 +27,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from keyflow.sources.logs import RECORD_ID, read_log_stream
 
 
+# After how many micro-batches published updates are put together in fewer files.
+COMPACT_EVERY = 32
+
+
 def log_stream(spark: SparkSession, source: str | DataFrame, table: str, glob: str | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """A log as a stream: the landed files of the folder ``source``, from the earliest one, with the declared schema.
@@ -47,6 +51,11 @@ def checkpoint(out_dir: str, name: str) -> str:
     return f"{out_dir.rstrip('/')}/_checkpoints/{name}"
 
 
+def start(writer: DataStreamWriter, out_dir: str, name: str, every: str = "10 seconds") -> StreamingQuery:
+    """Start a query that goes on until it is stopped, with a micro-batch at most ``every`` so often."""
+    return writer.option("checkpointLocation", checkpoint(out_dir, name)).trigger(processingTime=every).start()
+
+
 def run_until_drained(writer: DataStreamWriter, out_dir: str, name: str,
                       trigger: Callable[[DataStreamWriter], DataStreamWriter] | None = None) -> StreamingQuery:
     """Start a query with its checkpoint under ``out_dir``, process all available input, and wait."""

@@ -3,7 +3,7 @@
 A stateful function per key would get all of a key's rows of a micro-batch in one call,
 which a hot key or a long backlog makes too many. Here a micro-batch is an ordinary
 table: ``running_aggregates`` splits its hot keys, and what earlier micro-batches add
-is one row per key, read from a folder of totals.
+is one row per key, read from a folder of totals that is compacted as the stream goes on.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from keyflow.operators.running import combined, running_aggregates
 from keyflow.session import written_once
 from keyflow.sources.sinks import BatchFolderSink
-from keyflow.streaming.common import run_until_drained
+from keyflow.streaming.common import COMPACT_EVERY, run_until_drained
 
 
 def append_running(stream: DataFrame, out_dir: str, key: str, order: Sequence[str],
@@ -29,7 +29,8 @@ def append_running(stream: DataFrame, out_dir: str, key: str, order: Sequence[st
     ``out_dir/totals``. Both are exactly once: a replayed micro-batch replaces what it
     wrote and goes on from the totals before it.
     """
-    changelog, totals = BatchFolderSink(f"{out_dir}/changelog"), BatchFolderSink(f"{out_dir}/totals")
+    changelog = BatchFolderSink(f"{out_dir}/changelog", compact_every=COMPACT_EVERY)
+    totals = BatchFolderSink(f"{out_dir}/totals", key=[key], compact_every=COMPACT_EVERY)
     spark = stream.sparkSession
 
     def extend(batch: DataFrame, batch_id: int) -> None:

@@ -9,7 +9,7 @@ from keyflow.plans.words import tokens_of
 from keyflow.session import new_run_dir
 from keyflow.sources.logs import LOG_ORDER
 from keyflow.sources.sinks import BatchFolderSink
-from keyflow.streaming.common import append_to_folder, drop_copies_stream, log_stream, run_until_drained
+from keyflow.streaming.common import COMPACT_EVERY, append_to_folder, drop_copies_stream, log_stream, run_until_drained
 from keyflow.streaming.running import append_running
 
 
@@ -26,7 +26,7 @@ def run_word_count_stream(spark: SparkSession, source: str | DataFrame, out_dir:
         "log_partition", "log_offset", "log_ts", "value", F.lit("null_value").alias("reason")),
         f"{out_dir}/rejects", out_dir, "rejects")
     counts = tokens_of(lines).groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("count"))
-    sink = BatchFolderSink(f"{out_dir}/updates")
+    sink = BatchFolderSink(f"{out_dir}/updates", key=["word"], compact_every=COMPACT_EVERY)
     run_until_drained(counts.writeStream.outputMode("update").foreachBatch(sink.write), out_dir, "counts")
     return current_counts(sink.read(spark, "word string, count long"), "word")
 
