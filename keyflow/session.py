@@ -10,6 +10,7 @@ setting gets a fresh temporary folder, which is what tests and laptop runs want.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,16 +67,29 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [child.getPath().getName() for child in files.listStatus(found)] if files.exists(found) else []
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text file that is newer than every other file in its folder, as streams read files by age."""
+    found, files = _file_system(spark, path)
+    folder = found.getParent()
+    newest = max((f.getModificationTime() for f in files.listStatus(folder)), default=0) if files.exists(folder) else 0
+    while True:
+        out = files.create(found)
+        out.write(bytearray(text.encode()))
+        out.close()
+        if files.getFileStatus(found).getModificationTime() > newest:
+            return
+        time.sleep(0.005)
+
+
 class OwnFolders:
     """Result folders that this object wrote, which it may therefore remove once they are replaced."""
 
     def __init__(self) -> None:
         self._written: set[str] = set()
 
-    def write(self, df: DataFrame, path: str, partition_by: str | None = None) -> str:
+    def write(self, df: DataFrame, path: str) -> str:
         """Write ``df`` as Parquet to ``path``, a new folder."""
-        writer = df.write.partitionBy(partition_by) if partition_by else df.write
-        writer.parquet(path)
+        df.write.parquet(path)
         self._written.add(path)
         return path
 
@@ -88,9 +102,9 @@ class OwnFolders:
             raise OSError(f"could not publish {path}")
 
     def remove(self, spark: SparkSession, paths: list[str]) -> None:
-        """Remove those of ``paths`` that this object wrote, whole or as a folder within one; others stay."""
+        """Remove those of ``paths`` that this object wrote; others stay."""
         for path in paths:
-            if path in self._written or path.rsplit("/", 1)[0] in self._written:
+            if path in self._written:
                 found, files = _file_system(spark, path)
                 files.delete(found, True)
 

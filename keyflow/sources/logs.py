@@ -84,3 +84,10 @@ def records_after(df: DataFrame, start_offsets: dict[int, int]) -> DataFrame:
     for part, start in start_offsets.items():
         cond = cond | ((F.col("log_partition") == F.lit(int(part))) & (F.col("log_offset") >= F.lit(int(start))))
     return df.filter(cond)
+
+
+def stop_at_rejects(records: DataFrame, reason: str = "reason") -> DataFrame:
+    """``records`` that fail the job at the first row with a ``reason``, naming its position, instead of quarantining it."""
+    bad = F.raise_error(F.concat(F.lit("bad record ("), F.col(reason), F.lit(") at partition "), F.col("log_partition").cast("string"),
+                                 F.lit(" offset "), F.col("log_offset").cast("string")))
+    return records.withColumn(reason, F.when(F.col(reason).isNotNull(), bad.cast("string")))

@@ -35,11 +35,11 @@ class BatchFolderSink:
     row replaces earlier ones with the same key, and compaction drops those. It writes new
     files and then a new generation of the commits, which readers see all at once. Files
     that were replaced are removed one compaction later, so that readers can finish, and
-    only by the run that wrote them.
+    only by the run that wrote them. Files ``sorted_by`` a column are skipped by filters on it.
     """
 
-    def __init__(self, folder: str, key: Sequence[str] = (), compact_every: int = 0, partition_by: str | None = None):
-        self.folder, self.key, self.compact_every, self.partition_by = folder.rstrip("/"), list(key), compact_every, partition_by
+    def __init__(self, folder: str, key: Sequence[str] = (), compact_every: int = 0, sorted_by: str | None = None):
+        self.folder, self.key, self.compact_every, self.sorted_by = folder.rstrip("/"), list(key), compact_every, sorted_by
         self._generation, self._own, self._replaced = 0, OwnFolders(), []
 
     @property
@@ -47,25 +47,33 @@ class BatchFolderSink:
         """The table of commits of the generation read or written last."""
         return f"{self.folder}/_commits/{self._generation}"
 
+    def _find_generation(self, spark: SparkSession) -> bool:
+        """Look up the newest generation of commits, which another run may have written; False if there is none."""
+        names = [int(name) for name in child_names(spark, f"{self.folder}/_commits") if name.isdigit()]
+        self._generation = max(names, default=0)
+        return bool(names)
+
     def _committed(self, spark: SparkSession) -> list[tuple[int, str]]:
         """Batch and folder of what readers see: the last attempt of every batch since the last compaction."""
-        names = [int(name) for name in child_names(spark, f"{self.folder}/_commits") if name.isdigit()]
-        if not names:
+        if not self._find_generation(spark):
             return []
-        self._generation = max(names)
         last = spark.read.parquet(self.commits).groupBy("batch").agg(F.max_by("path", "committed_at").alias("path"))
         return sorted((r["batch"], r["path"]) for r in last.collect())
 
     def _commit_rows(self, spark: SparkSession, folders: list[tuple[int, str]]) -> DataFrame:
         return spark.createDataFrame(folders, "batch long, path string").withColumn("committed_at", F.current_timestamp())
 
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sort(self.sorted_by) if self.sorted_by else rows
+
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Publish ``df`` as the rows of a micro-batch, in place of an earlier attempt."""
         spark = df.sparkSession
         if self.compact_every and batch_id and batch_id % self.compact_every == 0:
             self.compact(spark, batch_id - 1)
+        self._find_generation(spark)
         path = f"{self.folder}/batch={batch_id}/attempt={uuid.uuid4().hex}"
-        self._own.write(df.withColumn("batch", F.lit(batch_id).cast("long")), path, self.partition_by)
+        self._own.write(self._sorted(df.withColumn("batch", F.lit(batch_id).cast("long"))), path)
         self._commit_rows(spark, [(batch_id, path)]).coalesce(1).write.mode("append").parquet(self.commits)
 
     def compact(self, spark: SparkSession, upto: int | None = None, remove_now: bool = False) -> None:
@@ -80,7 +88,7 @@ class BatchFolderSink:
             rows = spark.read.parquet(*[path for _, path in old])
             if self.key:
                 rows = last_batch_rows(rows, self.key)
-            path = self._own.write(rows, f"{self.folder}/compacted={old[-1][0]}/attempt={uuid.uuid4().hex}", self.partition_by)
+            path = self._own.write(self._sorted(rows), f"{self.folder}/compacted={old[-1][0]}/attempt={uuid.uuid4().hex}")
             kept = [f for f in folders if f not in old]
             self._own.publish(self._commit_rows(spark, [(old[-1][0], path), *kept]), f"{self.folder}/_commits/{self._generation + 1}")
             self._own.remove(spark, self._replaced)

@@ -3,15 +3,16 @@
 Re-sends are removed by a stateful function keyed by producer and block of
 sequence numbers: the first record of a send in log order passes and its sequence
 number is remembered, so later re-sends are dropped in any later micro-batch. Records
-without producer fields bypass it. The state holds every send seen, as the
-balance application's exactly-once guarantee requires; it lives in the
-checkpoint's state store (use the RocksDB provider for large logs).
+without producer fields bypass it. Every send is remembered, as the balance
+application's exactly-once guarantee requires, but as runs of numbers: the state grows
+with the gaps in what was sent, not with the log. It lives in the checkpoint's state store.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,20 +31,34 @@ _LOG_SCHEMA = ("log_partition int, log_offset long, log_ts timestamp, key string
 
 
 # Sends are grouped by producer and a block of this many consecutive sequence numbers.
-SEQ_BLOCK = 1024
+SEQ_BLOCK = 1 << 16
+
+
+def in_runs(numbers: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """Which ``numbers`` lie in one of the ``runs``, ascending rows of a first and a last number."""
+    at = np.searchsorted(runs[:, 0], numbers, side="right") - 1
+    return (at >= 0) & (numbers <= runs[at, 1]) if len(runs) else np.zeros(len(numbers), bool)
+
+
+def with_numbers(runs: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """``runs`` with further ``numbers``; runs that now touch are one."""
+    both = np.concatenate([runs, np.column_stack([numbers, numbers])])
+    both = both[both[:, 0].argsort()]
+    apart = both[1:, 0] > both[:-1, 1] + 1
+    return np.column_stack([both[np.append(True, apart), 0], both[np.append(apart, True), 1]])
 
 
 def _first_sends(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Keep the first record, in log order, of each send of a block not seen before.
 
-    A block's state is the set of its sequence numbers already seen, at most ``SEQ_BLOCK``.
+    A block's state is the runs of sequence numbers seen, so a run without gaps takes two numbers.
     """
-    seen = set(state.get[0]) if state.exists else set()
+    seen = np.array(state.get[0] if state.exists else [], np.int64).reshape(-1, 2)
     pdf = pd.concat(list(batches), ignore_index=True).sort_values(LOG_ORDER)
     firsts = pdf.drop_duplicates("producer_seq", keep="first")
-    new = firsts[~firsts["producer_seq"].isin(seen)]
+    new = firsts[~in_runs(firsts["producer_seq"].to_numpy(np.int64), seen)]
     if len(new):
-        state.update((sorted(seen | set(int(x) for x in new["producer_seq"])),))
+        state.update((with_numbers(seen, new["producer_seq"].to_numpy(np.int64)).ravel().tolist(),))
     yield new[LOG_COLUMNS]
 
 
@@ -56,7 +71,7 @@ def without_resends(records: DataFrame) -> DataFrame:
     has_id = F.col("producer_id").isNotNull() & F.col("producer_seq").isNotNull()
     block = F.floor(F.col("producer_seq") / F.lit(SEQ_BLOCK)).alias("__block")
     sends = records.filter(has_id).select(*LOG_COLUMNS, block).groupBy("producer_id", "__block")
-    firsts = sends.applyInPandasWithState(_first_sends, _LOG_SCHEMA, "seen array<long>", "append", "NoTimeout")
+    firsts = sends.applyInPandasWithState(_first_sends, _LOG_SCHEMA, "runs array<long>", "append", "NoTimeout")
     return firsts.unionByName(drop_copies_stream(records.filter(~has_id).select(*LOG_COLUMNS)))
 
 

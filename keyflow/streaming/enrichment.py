@@ -1,23 +1,35 @@
 """The enrichment job as a stream: purchases joined to a profile table that keeps changing.
 
-Each run first drains the profile log into a staged folder of profile changes, then
-enriches the new purchases with the profile in force when each was appended. The
-staged folder keeps every version, so a purchase gets the profile of its own time
-however the two logs are cut into micro-batches, and only changes of users who bought
-something are read. Both stages keep their place in checkpoints; the left and the inner
-output are written exactly once.
+Both logs are read by one query. A purchase is published with the profile in force when it
+was appended, as far as profile changes have landed. When a change lands late, the
+purchases that it concerns are published again, and readers take the last row of each. So
+the result is the same however the logs are cut into micro-batches.
+
+What has landed is kept in files sorted by a bucket of the user. A micro-batch reads the
+buckets of its own users only, and of earlier purchases only those appended after the
+oldest new profile.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.plans.enrichment import enriched_value, profile_as_of
-from keyflow.session import new_run_dir
-from keyflow.sources.logs import TEXT_LOG_SCHEMA
-from keyflow.sources.sinks import BatchFolderSink
-from keyflow.streaming.common import append_to_folder, drop_copies_stream, log_stream, run_until_drained
+from keyflow.session import new_run_dir, written_once
+from keyflow.sources.logs import RECORD_ID, TEXT_LOG_SCHEMA
+from keyflow.sources.sinks import BatchFolderSink, last_batch_rows
+from keyflow.streaming.common import COMPACT_EVERY, log_stream, run_until_drained
+
+BUCKETS = 16
+_COLUMNS = TEXT_LOG_SCHEMA.fieldNames()
+_STORED = "log_partition int, log_offset long, log_ts timestamp, key string, value string, bucket int"
+_OUTPUT = "log_partition int, log_offset long, key string, value string"
+
+
+def _in_buckets(rows: DataFrame) -> Column:
+    """A condition on the buckets that ``rows`` lie in; at most ``BUCKETS`` numbers reach the caller."""
+    return F.col("bucket").isin([r[0] for r in rows.select("bucket").distinct().collect()])
 
 
 def run_purchase_enrichment_stream(spark: SparkSession, source: str | DataFrame, out_dir: str,
@@ -26,31 +38,43 @@ def run_purchase_enrichment_stream(spark: SparkSession, source: str | DataFrame,
                                    profile_source: str | DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Enrich purchases as they arrive; return the (left, inner) outputs.
 
-    A purchase is enriched once, with the profile changes that have landed by then.
+    ``out_dir/left`` and ``out_dir/inner`` hold what was published, corrections included. A
+    purchase that leaves the inner output, as a late delete took its profile, gets a row with
+    a null value there.
     """
-    columns = TEXT_LOG_SCHEMA.fieldNames()
     profile_source = source if profile_source is None else profile_source
-    changes = log_stream(spark, profile_source, "profile_log", profile_glob, max_files_per_trigger).filter(
-        F.col("key").isNotNull()).select(*columns)
-    staged = f"{out_dir}/profiles"
-    append_to_folder(drop_copies_stream(changes), staged, out_dir, "profiles")
-
-    buys = drop_copies_stream(log_stream(spark, source, "purchase_log", purchase_glob, max_files_per_trigger)).filter(
-        F.col("key").isNotNull() & F.col("value").isNotNull())
-    left, inner = BatchFolderSink(f"{out_dir}/left"), BatchFolderSink(f"{out_dir}/inner")
+    streams = [(log_stream(spark, profile_source, "profile_log", profile_glob, max_files_per_trigger), "profile"),
+               (log_stream(spark, source, "purchase_log", purchase_glob, max_files_per_trigger), "purchase")]
+    bucket = F.pmod(F.xxhash64("key"), F.lit(BUCKETS)).cast("int").alias("bucket")
+    changes, buys = (s.select(*_COLUMNS, bucket, F.lit(log).alias("log")).filter("key is not null") for s, log in streams)
+    records = changes.union(buys.filter("value is not null")).dropDuplicates(["log", *RECORD_ID])
+    profiles, purchases = (BatchFolderSink(f"{out_dir}/{name}", compact_every=COMPACT_EVERY, sorted_by="bucket")
+                           for name in ("profiles", "purchases"))
+    left, inner = (BatchFolderSink(f"{out_dir}/{name}", key=RECORD_ID, compact_every=COMPACT_EVERY) for name in ("left", "inner"))
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*columns).checkpoint()
-        profiles = batch.sparkSession.read.schema(TEXT_LOG_SCHEMA).parquet(staged)
-        known = profile_as_of(batch, profiles.join(batch.select("key").distinct(), "key", "left_semi"))
-        out = known.select("log_partition", "log_offset", "key", "profile",
-                           enriched_value(F.col("value"), F.col("profile")).alias("value")).checkpoint()
+        batch = written_once(batch)
+        now, columns = batch.sparkSession, [*_COLUMNS, "bucket"]
+        changed, bought = (batch.filter(F.col("log") == log).select(*columns) for log in ("profile", "purchase"))
+        since = changed.groupBy(F.col("key").alias("user")).agg(F.min("log_ts").alias("since"))
+        oldest = since.agg(F.min("since")).first()[0]
+        again = purchases.read(now, _STORED).filter((F.col("batch") < batch_id) & (F.col("log_ts") >= F.lit(oldest)) & _in_buckets(changed))
+        again = written_once(again.join(since, (F.col("key") == F.col("user")) & (F.col("log_ts") >= F.col("since")), "left_semi")
+                             .select(*columns))
+        concerned = bought.union(again)
+        known = profiles.read(now, _STORED).filter((F.col("batch") < batch_id) & _in_buckets(concerned)).select(*columns)
+        known = known.union(changed).join(concerned.select("key").distinct(), "key", "left_semi")
+        out = written_once(profile_as_of(concerned, known).select(
+            *RECORD_ID, "key", "profile", enriched_value(F.col("value"), F.col("profile")).alias("value")))
         left.write(out.drop("profile"), batch_id)
-        inner.write(out.filter(F.col("profile").isNotNull()).drop("profile"), batch_id)
+        gone = out.filter("profile is null").join(again, RECORD_ID, "left_semi").withColumn("value", F.lit(None).cast("string"))
+        inner.write(out.filter("profile is not null").union(gone).drop("profile"), batch_id)
+        profiles.write(changed, batch_id)
+        purchases.write(bought, batch_id)
 
-    run_until_drained(buys.writeStream.outputMode("append").foreachBatch(enrich), out_dir, "enrich")
-    schema = "log_partition int, log_offset long, key string, value string"
-    return left.read(spark, schema).drop("batch"), inner.read(spark, schema).drop("batch")
+    run_until_drained(records.writeStream.foreachBatch(enrich), out_dir, "enrich")
+    latest = [last_batch_rows(sink.read(spark, _OUTPUT), RECORD_ID).drop("batch") for sink in (left, inner)]
+    return latest[0], latest[1].filter("value is not null")
 
 
 def purchase_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
