@@ -22,8 +22,22 @@ from keyflow.functions.time import iso_instant_millis
 # Shape of an accepted transaction time.
 TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z\z"
 
-# A number with a fraction. Only the part before the point counts; a cast to a decimal would round it up.
-DECIMAL_SHAPE = r"^\s*([+-]?[0-9]*)\.[0-9]*\s*\z"
+# Sign, digits before and after the point, and exponent of a number.
+NUMBER_SHAPE = r"^\s*([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]{1,9}))?\s*\z"
+
+
+def whole_part(number: Column) -> Column:
+    """The digits before the point of a number's text, as a 64-bit integer; null if it is no number or too large.
+
+    The point is moved by the exponent and the rest cut off as text, since casts to a
+    decimal or a double can round up.
+    """
+    part = [F.regexp_extract(number, NUMBER_SHAPE, i) for i in range(1, 5)]
+    digits = F.concat(part[1], part[2])
+    point = F.length(part[1]) + F.coalesce(part[3].try_cast("int"), F.lit(0))
+    # Past 400 places any number but zero is too large; zeros stay zero at any length.
+    whole = F.when(point > 0, F.rpad(F.substr(digits, F.lit(1), F.least(point, F.lit(400))), F.least(point, F.lit(400)), F.lit("0"))).otherwise("0")
+    return F.when(number.rlike(NUMBER_SHAPE) & (F.length(digits) > 0), F.concat(part[0], whole).try_cast("bigint"))
 
 
 def decode_transactions(df: DataFrame, value: str = "value") -> DataFrame:
@@ -46,9 +60,8 @@ def decode_transactions(df: DataFrame, value: str = "value") -> DataFrame:
         "__has_amount", F.try_variant_get(doc, "$[0].amount", "variant").isNotNull()).withColumn(
         "__number", F.try_variant_get(doc, "$[0].amount", "string")).withColumn(
         "__amount", F.coalesce(
-            F.when(F.col("__number").rlike(DECIMAL_SHAPE), F.regexp_extract("__number", DECIMAL_SHAPE, 1).try_cast("bigint"))
-            .otherwise(F.try_variant_get(doc, "$[0].amount", "decimal(38,9)").try_cast("bigint")),
-            F.lit(0).cast("bigint"))).withColumn(
+            F.col("__number").try_cast("bigint"), whole_part(F.col("__number")),
+            F.try_variant_get(doc, "$[0].amount", "decimal(38,9)").try_cast("bigint"), F.lit(0).cast("bigint"))).withColumn(
         "__time", F.try_variant_get(doc, "$[0].time", "string"))
     time_text = F.col("__time")
     fraction = F.regexp_extract(time_text, r"\.([0-9]+)Z\z", 1)

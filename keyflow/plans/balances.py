@@ -29,7 +29,7 @@ from keyflow.operators.running import running_aggregates
 from keyflow.operators.upsert import StoredTable
 from keyflow.plans.words import top_n
 from keyflow.session import new_run_dir, written_once
-from keyflow.sources.logs import LOG_ORDER, drop_copies, read_log, records_after
+from keyflow.sources.logs import LOG_ORDER, drop_copies, read_log, records_after, stop_at_rejects
 from keyflow.sources.sinks import write_table
 
 TYPED_COLUMNS = ["log_partition", "log_offset", "log_ts", "key", "amount", "event_time", "producer_id",
@@ -101,9 +101,18 @@ def balance_table(accepted: DataFrame) -> DataFrame:
     return b.select("key", balance_json(F.col("count"), F.col("balance"), F.col("time_ms")).alias("value"))
 
 
-def run_account_balance(log: DataFrame, out_dir: str) -> DataFrame:
-    """The balance job: rejects with reasons to ``out_dir/rejects``, balances to ``out_dir/balances``."""
-    dec = written_once(present_rows(drop_resends(decoded_log(log))))
+def stopping_transactions(log: DataFrame) -> DataFrame:
+    """The position of every transaction record that fails decoding, and the first failing check."""
+    return decoded(log).filter(F.col("reason").isNotNull()).select("log_partition", "log_offset", "log_ts", "reason")
+
+
+def run_account_balance(log: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
+    """The balance job: rejects with reasons to ``out_dir/rejects``, balances to ``out_dir/balances``.
+
+    With ``strict`` the job fails at a record that would be quarantined, naming its position and the reason.
+    """
+    dec = present_rows(drop_resends(decoded_log(log)))
+    dec = written_once(stop_at_rejects(dec) if strict else dec)
     write_table(reject_rows(dec), f"{out_dir}/rejects")
     table = write_table(balance_table(typed_rows(dec)), f"{out_dir}/balances")
     return table
@@ -569,3 +578,15 @@ def account_balance_upsert(spark: SparkSession, data_dir: str, cut: _dt.datetime
 
 
 ACCOUNT_BALANCE_UPSERT_SQL = ACCOUNT_BALANCE_SQL
+OVERDRAFT_EPISODES_SQL = _ACCEPTED_SQL + """,
+run AS (
+  SELECT *, sum(amount) OVER w AS now, sum(amount) OVER w - amount AS was FROM acc
+  WINDOW w AS (PARTITION BY key ORDER BY log_ts, log_partition, log_offset ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+spells AS (
+  SELECT *, count(*) FILTER (WHERE was >= 0 AND now < 0) OVER (
+    PARTITION BY key ORDER BY log_ts, log_partition, log_offset ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS spell
+  FROM run WHERE was < 0 OR now < 0)
+SELECT arg_min(log_partition, (log_ts, log_partition, log_offset)) AS log_partition,
+       arg_min(log_offset, (log_ts, log_partition, log_offset)) AS log_offset, key, min(log_ts) AS opened_at,
+       max(log_ts) FILTER (WHERE now >= 0) AS closed_at, CAST(min(now) AS BIGINT) AS lowest
+FROM spells GROUP BY key, spell"""

@@ -22,7 +22,7 @@ from keyflow.operators.running import running_aggregates
 from keyflow.operators.upsert import StoredTable, add_counts
 from keyflow.plans.words import encode_counts
 from keyflow.session import new_run_dir, written_once
-from keyflow.sources.logs import LOG_ORDER, drop_copies, read_log
+from keyflow.sources.logs import LOG_ORDER, drop_copies, read_log, stop_at_rejects
 from keyflow.sources.sinks import write_table
 
 VOTE_COLUMNS = ["log_partition", "log_offset", "log_ts", "user", "colour"]
@@ -63,9 +63,22 @@ def rejected_votes(records: DataFrame) -> DataFrame:
         "log_partition", "log_offset", "value", vote_reject_reason(F.col("value")).alias("reason"))
 
 
-def run_vote_parse(votes: DataFrame, out_dir: str) -> DataFrame:
-    """Stage accepted votes keyed by user (``out_dir/staged``) and quarantine rejects (``out_dir/rejects``)."""
-    records = written_once(vote_records(votes))
+def stopping_votes(votes: DataFrame) -> DataFrame:
+    """The position of every rejected vote line, and why it is rejected."""
+    return classified_votes(votes).filter(F.col("class") == "rejected").select(
+        "log_partition", "log_offset", "log_ts", vote_reject_reason(F.col("value")).alias("reason"))
+
+
+def run_vote_parse(votes: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
+    """Stage accepted votes keyed by user (``out_dir/staged``) and quarantine rejects (``out_dir/rejects``).
+
+    With ``strict`` the job fails at a line that would be quarantined, naming its position and the reason.
+    """
+    records = vote_records(votes)
+    if strict:
+        reason = F.when(F.col("class") == "rejected", vote_reject_reason(F.col("value")))
+        records = stop_at_rejects(records.withColumn("reason", reason)).filter("reason is null").drop("reason")
+    records = written_once(records)
     write_table(rejected_votes(records), f"{out_dir}/rejects")
     staged = write_table(accepted_votes(records), f"{out_dir}/staged")
     return staged
@@ -104,9 +117,9 @@ def colour_counts(users: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("colour") == F.col("current"), 1).otherwise(0)).cast("long").alias("count"))
 
 
-def run_favourite_color(votes: DataFrame, out_dir: str) -> DataFrame:
-    """The favourite-colour job: staged votes, the user table, colour counts and rejects."""
-    staged = run_vote_parse(votes, out_dir)
+def run_favourite_color(votes: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
+    """The favourite-colour job: staged votes, the user table, colour counts and rejects (see ``run_vote_parse``)."""
+    staged = run_vote_parse(votes, out_dir, strict)
     users = write_table(user_colours(staged), f"{out_dir}/user_table")
     return write_table(colour_counts(users), f"{out_dir}/colour_counts")
 

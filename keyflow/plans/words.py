@@ -22,7 +22,7 @@ from keyflow.operators.running import running_aggregates
 from keyflow.operators.sketches import approx_distinct, heavy_hitters
 from keyflow.operators.upsert import StoredTable, add_counts
 from keyflow.session import new_run_dir, written_once
-from keyflow.sources.logs import LOG_ORDER, drop_copies, read_log
+from keyflow.sources.logs import LOG_ORDER, drop_copies, read_log, stop_at_rejects
 from keyflow.sources.sinks import write_table
 
 TOKEN_COLUMNS = ["log_partition", "log_offset", "log_ts", "pos", "token"]
@@ -48,12 +48,23 @@ def count_words(tokens: DataFrame) -> DataFrame:
     return tokens.groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("count"))
 
 
-def run_word_count(lines: DataFrame, out_dir: str) -> DataFrame:
-    """The word counting job: counts to ``out_dir/counts``, null lines to ``out_dir/rejects``."""
-    records = written_once(line_records(lines))
-    write_table(records.filter(F.col("value").isNull()).select(
-        "log_partition", "log_offset", "log_ts", "value", F.lit("null_value").alias("reason")),
-        f"{out_dir}/rejects")
+def rejected_lines(records: DataFrame) -> DataFrame:
+    """Lines without a text, which are quarantined."""
+    return records.filter(F.col("value").isNull()).select(
+        "log_partition", "log_offset", "log_ts", "value", F.lit("null_value").alias("reason"))
+
+
+def run_word_count(lines: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
+    """The word counting job: counts to ``out_dir/counts``, null lines to ``out_dir/rejects``.
+
+    With ``strict`` the job fails at a null line, naming its position.
+    """
+    records = line_records(lines)
+    if strict:
+        marked = records.withColumn("reason", F.when(F.col("value").isNull(), F.lit("null_value")))
+        records = stop_at_rejects(marked).filter("reason is null").drop("reason")
+    records = written_once(records)
+    write_table(rejected_lines(records), f"{out_dir}/rejects")
     counts = write_table(count_words(tokens_of(records)), f"{out_dir}/counts")
     return counts
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -93,6 +94,10 @@ class OwnFolders:
         self._written.add(path)
         return path
 
+    def add(self, paths: Iterable[str]) -> None:
+        """Count folders as written by this object."""
+        self._written.update(paths)
+
     def publish(self, df: DataFrame, path: str) -> None:
         """Write a small ``df`` so that ``path`` appears at once, with all of it."""
         hidden = f"{path.rsplit('/', 1)[0]}/_new-{uuid.uuid4().hex}"
@@ -101,12 +106,12 @@ class OwnFolders:
         if not files.rename(source, _file_system(df.sparkSession, path)[0]):
             raise OSError(f"could not publish {path}")
 
-    def remove(self, spark: SparkSession, paths: list[str]) -> None:
-        """Remove those of ``paths`` that this object wrote; others stay."""
-        for path in paths:
-            if path in self._written:
-                found, files = _file_system(spark, path)
-                files.delete(found, True)
+    def remove(self, spark: SparkSession, paths: list[str]) -> list[str]:
+        """Remove those of ``paths`` that this object wrote; the others stay and are returned."""
+        for path in self._written.intersection(paths):
+            found, files = _file_system(spark, path)
+            files.delete(found, True)
+        return [path for path in paths if path not in self._written]
 
 
 def written_once(df: DataFrame) -> DataFrame:

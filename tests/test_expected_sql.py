@@ -5,7 +5,9 @@ import os
 import pytest
 
 from conftest import assert_same_rows, duck_for
-from keyflow.plans import balances, colors, enrichment, words
+from keyflow.plans import balances, colors, enrichment, erasure, strict_runs, words
+from keyflow.streaming import overdrafts
+from keyflow.streaming import words as word_streams
 
 CASES = [
     (words.word_count, words.WORD_COUNT_SQL),
@@ -58,6 +60,11 @@ CASES = [
     (colors.favourite_color_upsert, colors.FAVOURITE_COLOR_UPSERT_SQL),
     (balances.account_balance_upsert, balances.ACCOUNT_BALANCE_UPSERT_SQL),
     (enrichment.user_profile_upsert, enrichment.USER_PROFILE_UPSERT_SQL),
+    (erasure.enriched_purchase_erasure, erasure.ENRICHED_PURCHASE_ERASURE_SQL),
+    (strict_runs.strict_run_stops, strict_runs.STRICT_RUN_STOPS_SQL),
+    (overdrafts.overdraft_episodes_stream, balances.OVERDRAFT_EPISODES_SQL),
+    (word_streams.word_count_stream_restart_audit, word_streams.WORD_COUNT_STREAM_RESTART_AUDIT_SQL),
+    (word_streams.word_count_updates_compact, word_streams.WORD_COUNT_UPDATES_COMPACT_SQL),
 ]
 
 

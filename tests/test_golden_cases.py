@@ -58,6 +58,9 @@ def test_amounts_are_cut_not_rounded_and_only_whole_json_objects_parse(spark):
     when = '"time":"2026-03-02T00:00:00Z"'
     cases = {'{"amount":5.99999999999,%s}': 5, '{"amount":-0.9999999999,%s}': 0, '{"amount":"7.9",%s}': 7,
              '{"memo":1,"memo":2,"amount":3,%s}': 3, '{"amount":true,%s}': 1, '{"amount":1e3,%s}': 1000,
+             '{"amount":"1.9999999999e0",%s}': 1, '{"amount":1.9999999999e0,%s}': 1, '{"amount":"-299.99e-2",%s}': -2,
+             '{"amount":"1.5E+2",%s}': 150, '{"amount":"9e-3",%s}': 0, '{"amount":"true",%s}': 0, '{"amount":"1e99",%s}': 0,
+             '{"amount":" 12 ",%s}': 12, '{"amount":"",%s}': 0, '{"amount":".",%s}': 0, '{"amount":[4],%s}': 0,
              '{"amount":1,%s} more': "bad_json", '{"amount":1,%s},{}': "bad_json", '[{"amount":1,%s}]': "bad_json"}
     log = keyed_log(spark, [(i, "a", text % when) for i, text in enumerate(cases)])
     got = balances.decoded(log).orderBy("log_offset").collect()
