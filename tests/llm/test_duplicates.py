@@ -166,6 +166,14 @@ def test_every_copy_of_a_passage_is_found_among_many_with_the_same_beginning(spa
                    | {(500, 65 * k, 65 * k + 60, 500) for k in range(6)} | {(501, 7, 67, 500)})
 
 
+def test_long_words_that_differ_at_their_end_share_no_passage(spark):
+    rng = random.Random(9)
+    long_words = ["".join(words(rng, 60)) for _ in range(60)]
+    texts = {1: " ".join(w + "a" for w in long_words), 2: " ".join(w + "b" for w in long_words)}
+    assert repeated_passages(frame(spark, texts)).count() == 0
+    assert repeated_passages(frame(spark, texts | {3: texts[1]})).count() == 2
+
+
 def test_adjoining_passages_name_the_document_that_has_each_first(spark):
     rng = random.Random(7)
     one, two = words(rng, 70), words(rng, 80)
