@@ -42,7 +42,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Texts with fewer than three lines, empty and null ones stay as they are, and so do
     windows of blank lines. A document that is wholly a copy is left with an empty text.
-    Rows equal in ``doc_id`` and ``text`` are treated alike. Other columns are kept.
+    Rows equal in ``doc_id`` and ``text`` are treated alike. Other columns are kept, but for
+    one named ``lines_removed``, which is replaced.
     """
     spans = repeated_windows(docs).groupBy(F.col("doc_id").alias("__doc"), F.col("version").alias("__version")).agg(
         F.array_sort(F.collect_set("line")).alias("__at"))

@@ -10,6 +10,7 @@ over a narrow table, and a document's rate follows from its own domain shares.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 from functools import reduce
 
@@ -53,28 +54,36 @@ def rate(shares: Column, steps: list[np.ndarray]) -> Column:
     return reduce(moved, steps, F.lit(1.0))
 
 
-def fit_rates(known: DataFrame, weights: np.ndarray, most_steps: int = 15, tolerance: float = 1e-3) -> list[np.ndarray]:
+def fit_rates(known: DataFrame, weights: np.ndarray, patience: int = 8, tolerance: float = 1e-3) -> list[np.ndarray]:
     """Projected gradient steps that bring the tokens per domain of ``known`` (``tokens``, ``shares``) to ``weights``.
 
     Steps are scaled by the inverse of the domains' overlap among documents with a rate
-    above zero. It stops when every domain's share is within ``tolerance`` of its weight.
-    One row of totals per step reaches the driver.
+    above zero. It stops when every domain's share is within ``tolerance`` of its weight, or
+    when ``patience`` steps brought it no closer. Then no rates meet the targets, as when no
+    document belongs to a domain as clearly as its target asks; the closest rates are kept
+    and a warning gives the shares they reach. One row of totals per step reaches the driver.
     """
-    domains, steps = len(weights), []
-    for _ in range(most_steps):
+    domains, steps, misses, reached = len(weights), [], [], []
+    while True:
         tokens, now = F.col("tokens"), F.col("rate")
         share = [F.get("shares", k) for k in range(domains)]
         totals = known.withColumn("rate", rate(F.col("shares"), steps)).agg(
             F.sum(tokens), *[F.sum(tokens * now * s) for s in share],
             *[F.sum(F.when(now > 0, tokens * a * b)) for a in share for b in share]).first()
         if not totals[0]:
-            break
+            return steps
         have = np.array(totals[1 : domains + 1], dtype=float) / totals[0]
-        if np.abs(have - weights).max() <= tolerance:
-            break
+        misses.append(np.abs(have - weights).max())
+        reached.append(have / max(have.sum(), 1e-12))
+        if misses[-1] <= tolerance:
+            return steps
+        best = int(np.argmin(misses))
+        if len(misses) > patience and misses[best] > 0.99 * min(misses[:-patience]):
+            warnings.warn(f"no sampling rates meet the target weights {weights.round(3).tolist()}; "
+                          f"the closest reach {reached[best].round(3).tolist()}", stacklevel=2)
+            return steps[:best]
         overlap = np.array([x or 0.0 for x in totals[domains + 1 :]]).reshape(domains, domains) / totals[0]
         steps.append(np.linalg.solve(overlap + 1e-6 * np.eye(domains), have - weights))
-    return steps
 
 
 def mixture_rates(docs: DataFrame, sample: DataFrame, targets: Mapping[str, float]) -> DataFrame:
@@ -82,7 +91,8 @@ def mixture_rates(docs: DataFrame, sample: DataFrame, targets: Mapping[str, floa
 
     ``sample`` (``text``, ``label``) shows what each domain looks like; ``targets`` says
     which share of the tokens it should have. Domains without an example are left out and
-    the other targets scaled up; without any, every rate is 1. Rates are scaled so that the
+    the other targets scaled up; without any, every rate is 1. Targets that no rates can
+    meet raise a warning that gives the shares reached. Rates are scaled so that the
     highest is 1: no document is repeated, and drawing each with its rate gives the
     largest such mixture. Null and empty texts have no tokens but get a rate like any other.
     """

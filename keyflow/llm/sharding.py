@@ -37,7 +37,7 @@ def interleaved_shards(docs: DataFrame, shards: int, seed: int = 11) -> DataFram
 
     ``docs`` needs ``doc_id`` and ``source``; a null source is a source of its own. The
     order depends on ``seed``, ``doc_id`` and ``text`` if there is one; rows equal in all
-    of these are interchangeable. With fewer rows than shards some shards are empty.
+    of these are interchangeable. Columns of ``docs`` named ``shard`` or ``slot`` are replaced. With fewer rows than shards some shards are empty.
     """
     told_apart = ["doc_id", "text"] if "text" in docs.columns else ["doc_id"]
     drawn = docs.withColumns({

@@ -6,8 +6,8 @@ three bits apart link. Three bits lie in at most three of the eight bytes, so li
 fingerprints share five byte positions or more. An inverted index finds them: its
 postings are the bytes at sets of four positions, chosen so that any three positions
 leave one whole set untouched. Pairs that meet there are tallied over all eight
-positions; those with fewer than five shared bytes are dropped and the rest verified
-by their bit distance.
+positions. Fewer than five shared bytes rule a pair out, which is a cheap first test; the
+bit distance decides.
 """
 
 from __future__ import annotations

@@ -127,6 +127,13 @@ def test_leaked_items_equal_counting_shingles(spark):
     assert kept.count() == docs.count() - len({d for d, *_ in expected})
 
 
+def test_items_of_a_few_words_are_found_whole(spark):
+    items = spark.createDataFrame([(1, "Paris is the capital"), (2, "Ottawa"), (3, "of the"), (4, "a b c d e")], "item_id long, text string")
+    texts = {1: "We know: Paris is the capital, of course.", 2: "Paris is a capital of the world", 3: "ottawa!", 4: "a b c d", 5: "a b c d e"}
+    got = {tuple(r) for r in leaked_items(frame(spark, texts), items).collect()}
+    assert got == {(1, 1, 1, 1), (2, 3, 1, 1), (3, 2, 1, 1), (5, 4, 1, 1)}
+
+
 def test_repeated_passages_cover_every_shared_run_of_fifty_words(spark):
     rng = random.Random(5)
     passages = [words(rng, n) for n in (49, 50, 51, 80, 300)]

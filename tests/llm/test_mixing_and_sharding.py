@@ -1,14 +1,16 @@
 """The mixture meets its targets, shards are even and mixed, and the steps of corpus preparation fit together."""
 
 import os
+import warnings
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from corpora import SCHEMA, frame, ids, odd_rows
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from keyflow.llm.mixing import TARGETS, document_mixture, mixed_documents, mixture_rates
+from keyflow.llm.mixing import TARGETS, document_mixture, fit_rates, mixed_documents, mixture_rates
 from keyflow.llm.sharding import interleaved_shards
 
 
@@ -26,6 +28,16 @@ def test_expected_tokens_meet_the_targets(spark, small):
     assert len(rows) == spark.read.parquet(f"{small}/documents.parquet").count()
 
 
+def test_targets_that_no_rates_meet_raise_a_warning_with_what_was_reached(spark):
+    rows = [(10, [0.6, 0.4])] * 30 + [(10, [0.1, 0.9])] * 30
+    known = spark.createDataFrame(rows, "tokens long, shares array<double>")
+    with pytest.warns(UserWarning, match=r"\[0.95, 0.05\].*reach \[0\.[56]"):
+        fit_rates(known, np.array([0.95, 0.05]))
+    with warnings.catch_warnings():
+        warnings.simplefilter("error")
+        assert fit_rates(known, np.array([0.5, 0.5]))
+
+
 def test_mixture_keeps_columns_that_share_its_names(spark, small):
     docs = frame(spark, {i: f"Plain sentence number {i}, with a few words." for i in range(50)}, clash=("tokens", "shares", "rate"))
     mixed = mixed_documents(spark, docs, small)
