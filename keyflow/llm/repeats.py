@@ -9,7 +9,8 @@ reach. Matches that touch are one passage.
 
 The sorted suffixes are compared a batch at a time. Only suffixes that begin like the first
 or the last one of a batch can have equals elsewhere. Their windows are compared across
-batches by hash, which also spreads a passage that very many documents share.
+batches by hash, so the windows of a passage that very many documents share spread over
+tasks, though all places of one window meet in the same task.
 """
 
 from __future__ import annotations
@@ -182,11 +183,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     texts = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     found = written_once(sorted_suffixes(texts, shared_seeds(texts)).mapInArrow(
         compare_neighbours, "window long, doc_id long, begin long, last long, first_doc long"))
-    waiting = found.filter("window is not null")
-    firsts = waiting.groupBy("window").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).filter(
-        "first_doc < last_doc")
-    runs = ["doc_id", "begin", "last", "first_doc"]
-    shared = found.filter("window is null").select(*runs).union(waiting.drop("first_doc").join(firsts, "window").select(*runs))
+    runs, equal = ["doc_id", "begin", "last", "first_doc"], Window.partitionBy("window")
+    compared = found.filter("window is not null").select("doc_id", "begin", "last", F.min("doc_id").over(equal).alias("first_doc"),
+                                                         F.max("doc_id").over(equal).alias("last_doc")).filter("first_doc < last_doc")
+    shared = found.filter("window is null").select(*runs).union(compared.select(*runs))
     ordered = Window.partitionBy("doc_id", "first_doc").orderBy("begin")
     reached = F.max("last").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     apart = F.coalesce((F.col("begin") - reached > LEAST_WORDS).cast("int"), F.lit(0))
