@@ -30,7 +30,7 @@ from keyflow.operators.upsert import StoredTable
 from keyflow.plans.words import top_n
 from keyflow.session import new_run_dir, written_once
 from keyflow.sources.logs import LOG_ORDER, drop_copies, read_log, records_after, stop_at_rejects
-from keyflow.sources.sinks import write_table
+from keyflow.sources.sinks import write_split, write_table
 
 TYPED_COLUMNS = ["log_partition", "log_offset", "log_ts", "key", "amount", "event_time", "producer_id",
                  "producer_seq"]
@@ -249,11 +249,10 @@ def late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_transaction_decode(log: DataFrame, out_dir: str) -> DataFrame:
-    """Decode job: typed rows to ``out_dir/typed``, rejects with reasons to ``out_dir/rejects``."""
-    dec = written_once(present_rows(drop_copies(decoded_log(log))))
-    write_table(reject_rows(dec), f"{out_dir}/rejects")
-    typed = write_table(typed_rows(dec), f"{out_dir}/typed")
-    return typed
+    """Decode job: every record is written once to ``out_dir/records``, typed rows apart from rejects with reasons."""
+    dec = present_rows(drop_copies(decoded_log(log)))
+    accepted, _ = write_split(dec, f"{out_dir}/records", F.col("reason").isNotNull())
+    return accepted.select(*TYPED_COLUMNS)
 
 
 def transaction_decode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from keyflow.operators.upsert import StoredTable, add_counts
 from keyflow.plans.words import encode_counts
 from keyflow.session import new_run_dir, written_once
 from keyflow.sources.logs import LOG_ORDER, drop_copies, read_log, stop_at_rejects
-from keyflow.sources.sinks import write_table
+from keyflow.sources.sinks import write_split, write_table
 
 VOTE_COLUMNS = ["log_partition", "log_offset", "log_ts", "user", "colour"]
 
@@ -70,18 +70,15 @@ def stopping_votes(votes: DataFrame) -> DataFrame:
 
 
 def run_vote_parse(votes: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
-    """Stage accepted votes keyed by user (``out_dir/staged``) and quarantine rejects (``out_dir/rejects``).
+    """Write accepted votes keyed by user, and apart from them rejects with reasons, once to ``out_dir/records``.
 
-    With ``strict`` the job fails at a line that would be quarantined, naming its position and the reason.
+    With ``strict`` the job fails at a line that would be rejected, naming its position and the reason.
     """
-    records = vote_records(votes)
-    if strict:
-        reason = F.when(F.col("class") == "rejected", vote_reject_reason(F.col("value")))
-        records = stop_at_rejects(records.withColumn("reason", reason)).filter("reason is null").drop("reason")
-    records = written_once(records)
-    write_table(rejected_votes(records), f"{out_dir}/rejects")
-    staged = write_table(accepted_votes(records), f"{out_dir}/staged")
-    return staged
+    reason = F.when(F.col("class") == "rejected", vote_reject_reason(F.col("value")))
+    records = vote_records(votes).filter(F.col("class") != "filtered").withColumn("reason", reason)
+    records = stop_at_rejects(records) if strict else records
+    accepted, _ = write_split(records, f"{out_dir}/records", F.col("reason").isNotNull())
+    return accepted.select(*VOTE_COLUMNS)
 
 
 def vote_parse(spark: SparkSession, data_dir: str) -> DataFrame:

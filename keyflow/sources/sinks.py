@@ -5,8 +5,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from keyflow.session import OwnFolders, child_names
 
@@ -21,6 +22,18 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_split(df: DataFrame, path: str, rejected: Column) -> tuple[DataFrame, DataFrame]:
+    """Write ``df`` once, accepted and ``rejected`` rows in folders of their own; return both read back.
+
+    The folders are ``path/outcome=accepted`` and ``path/outcome=rejected``.
+    """
+    outcome = F.when(rejected, F.lit("rejected")).otherwise(F.lit("accepted"))
+    df.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    stored = df.sparkSession.read.schema(StructType([*df.schema.fields, StructField("outcome", StringType())])).parquet(path)
+    accepted, refused = (stored.filter(F.col("outcome") == name).drop("outcome") for name in ("accepted", "rejected"))
+    return accepted, refused
+
+
 class BatchFolderSink:
     """Exactly-once output of a streaming query's micro-batches to a folder.
 
