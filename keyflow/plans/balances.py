@@ -177,6 +177,31 @@ def account_balance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_balances(accepted_transactions(read_log(spark, data_dir, "bank_txns")))
 
 
+def average_balances(accepted: DataFrame, last_day: Column) -> DataFrame:
+    """Mean closing balance per account and calendar month, from the account's first day to ``last_day``.
+
+    A closing balance holds until the account's next day with a transaction, so only such days
+    are rows; a balance that holds over several months is counted in each.
+    """
+    per_day = accepted.groupBy("key", utc_day(F.col("log_ts")).alias("day")).agg(F.sum("amount").alias("s"))
+    days = Window.partitionBy("key").orderBy("day")
+    held = per_day.select(
+        "key", "day", F.sum("s").over(days.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("balance"),
+        F.date_sub(F.lead("day").over(days), 1).alias("until")).withColumn("until", F.coalesce("until", last_day))
+    by_month = held.withColumn("month", F.explode(F.sequence(
+        F.trunc("day", "month"), F.trunc("until", "month"), F.expr("interval 1 month")))).withColumn(
+        "days", F.datediff(F.least("until", F.last_day("month")), F.greatest("day", "month")) + 1)
+    total = F.sum(F.col("balance").cast("decimal(20,0)") * F.col("days").cast("decimal(5,0)"))
+    return by_month.groupBy("key", "month").agg(
+        F.sum("days").alias("days"), (total.cast("double") / F.sum("days")).alias("average_balance"))
+
+
+def account_average_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average daily closing balance of every account per month, the basis for interest and fees."""
+    log = read_log(spark, data_dir, "bank_txns")
+    return average_balances(accepted_transactions(log), log.agg(F.max(utc_day(F.col("log_ts")))).scalar())
+
+
 def daily_close(accepted: DataFrame) -> DataFrame:
     """Each account's last balance update of every day it transacted, with the record that made it.
 
@@ -477,6 +502,16 @@ SELECT d.day, d.key, count(*) AS count, CAST(sum(a.amount) AS BIGINT) AS balance
        timezone('UTC', make_timestamp(greatest(0, max(epoch_us(a.event_time)) // 1000) * 1000)) AS time
 FROM days d JOIN acc a ON a.key = d.key AND CAST(timezone('UTC', a.log_ts) AS DATE) <= d.day
 GROUP BY d.day, d.key"""
+ACCOUNT_AVERAGE_BALANCE_SQL = _ACCEPTED_SQL + """,
+per_day AS (SELECT key, CAST(timezone('UTC', log_ts) AS DATE) AS day, sum(amount) AS s FROM acc GROUP BY 1, 2),
+calendar AS (
+  SELECT key, CAST(unnest(generate_series(min(day), (SELECT CAST(timezone('UTC', max(log_ts)) AS DATE) FROM bank_txns), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM per_day GROUP BY key),
+closing AS (
+  SELECT c.key, c.day, sum(p.s) OVER (PARTITION BY c.key ORDER BY c.day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS balance
+  FROM calendar c LEFT JOIN per_day p ON p.key = c.key AND p.day = c.day)
+SELECT key, CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS days, sum(balance)::DOUBLE / count(*) AS average_balance
+FROM closing GROUP BY 1, 2"""
 LATEST_TRANSACTION_PER_ACCOUNT_SQL = _ACCEPTED_SQL + """
 SELECT key, log_partition, log_offset, log_ts, amount, event_time FROM (
   SELECT *, row_number() OVER (PARTITION BY key ORDER BY log_ts DESC, log_partition DESC, log_offset DESC) AS k

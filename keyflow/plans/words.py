@@ -142,6 +142,32 @@ def word_count_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("count"))
 
 
+def keywords(tokens: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` words of each day that are most over-represented against the rest of the log.
+
+    The score is the log-likelihood ratio of the word's share on the day and on all other days.
+    After counting, a word has one row per day at most, so neither window sees the log's rows.
+    """
+    daily = tokens.groupBy(utc_day(F.col("log_ts")).alias("day"), F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("count"))
+    counts = written_once(daily.withColumn("everywhere", F.sum("count").over(Window.partitionBy("word"))))
+    per_day = counts.groupBy("day").agg(F.sum("count").alias("tokens"))
+    rows = counts.join(per_day, "day").withColumn("all_tokens", counts.agg(F.sum("count")).scalar())
+    here, there = F.col("count").cast("double"), (F.col("everywhere") - F.col("count")).cast("double")
+    share = F.col("everywhere") / F.col("all_tokens")
+    expected_here, expected_there = F.col("tokens") * share, (F.col("all_tokens") - F.col("tokens")) * share
+    score = 2 * (here * F.log(here / expected_here) + F.when(there > 0, there * F.log(there / expected_there)).otherwise(0.0))
+    # Compared as whole numbers, since a share of exactly the expected size must not pass by rounding.
+    more = F.col("count").cast("decimal(19,0)") * F.col("all_tokens") > F.col("tokens").cast("decimal(19,0)") * F.col("everywhere")
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.col("score").desc(), "word"))
+    return rows.filter(more).withColumn("score", score).withColumn("rank", rank).filter(F.col("rank") <= n).select(
+        "day", "rank", "word", "count", "score")
+
+
+def daily_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that stand out most on each day."""
+    return keywords(tokens_of(line_records(read_log(spark, data_dir, "word_lines"))))
+
+
 _TOKENS_SQL = """
 WITH rec AS (SELECT DISTINCT log_partition, log_offset, log_ts, value FROM word_lines WHERE value IS NOT NULL),
 split AS (
@@ -165,6 +191,14 @@ SELECT CAST(timezone('UTC', log_ts) AS DATE) AS day, token AS word, count(*) AS
 TOP_WORDS_SQL = _TOKENS_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, token) AS INT) AS rank, token AS word, count(*) AS count
 FROM tok GROUP BY token ORDER BY count DESC, word LIMIT 100"""
+DAILY_KEYWORDS_SQL = _TOKENS_SQL + """,
+c AS (SELECT CAST(timezone('UTC', log_ts) AS DATE) AS day, token AS word, count(*) AS a FROM tok GROUP BY 1, 2),
+t AS (
+  SELECT *, sum(a) OVER (PARTITION BY word) - a AS b, sum(a) OVER (PARTITION BY day) AS n, sum(a) OVER () AS total FROM c),
+e AS (SELECT *, n * ((a + b) / total) AS e, (total - n) * ((a + b) / total) AS f FROM t WHERE a * total > n * (a + b)),
+s AS (SELECT *, 2 * (a * ln(a / e) + CASE WHEN b > 0 THEN b * ln(b / f) ELSE 0 END) AS score FROM e)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY score DESC, word) AS INT) AS rank, word, a AS count, score
+FROM s QUALIFY rank <= 20"""
 WORD_COUNT_ENCODE_SQL = _TOKENS_SQL + """
 SELECT encode(token) AS key, from_hex(lpad(to_hex(count(*)), 16, '0')) AS value FROM tok GROUP BY token"""
 

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from conftest import assert_same_rows, duck_for
-from keyflow.plans import balances, colors, enrichment, erasure, strict_runs, words
+from keyflow.plans import affinity, balances, colors, enrichment, erasure, sends, strict_runs, words
 from keyflow.streaming import overdrafts
 from keyflow.streaming import words as word_streams
 
@@ -62,6 +62,10 @@ CASES = [
     (enrichment.user_profile_upsert, enrichment.USER_PROFILE_UPSERT_SQL),
     (erasure.enriched_purchase_erasure, erasure.ENRICHED_PURCHASE_ERASURE_SQL),
     (strict_runs.strict_run_stops, strict_runs.STRICT_RUN_STOPS_SQL),
+    (affinity.product_affinity, affinity.PRODUCT_AFFINITY_SQL),
+    (sends.lost_sends, sends.LOST_SENDS_SQL),
+    (balances.account_average_balance, balances.ACCOUNT_AVERAGE_BALANCE_SQL),
+    (words.daily_keywords, words.DAILY_KEYWORDS_SQL),
     (overdrafts.overdraft_episodes_stream, balances.OVERDRAFT_EPISODES_SQL),
     (word_streams.word_count_stream_restart_audit, word_streams.WORD_COUNT_STREAM_RESTART_AUDIT_SQL),
     (word_streams.word_count_updates_compact, word_streams.WORD_COUNT_UPDATES_COMPACT_SQL),
