@@ -416,6 +416,12 @@ def balance_step(state: dict, row: dict) -> dict:
             "time_ms": max(state["time_ms"], int(row["event_ms"]))}
 
 
+def balance_merge(earlier: dict, later: dict) -> dict:
+    """The balance over two stretches of an account's transactions."""
+    return {"count": earlier["count"] + later["count"], "balance": earlier["balance"] + later["balance"],
+            "time_ms": max(earlier["time_ms"], later["time_ms"])}
+
+
 def account_balance_custom_fold(spark: SparkSession, data_dir: str, emit_every: bool = False) -> DataFrame:
     """The balance computed by the general ordered fold with the balance step function.
 
@@ -425,7 +431,8 @@ def account_balance_custom_fold(spark: SparkSession, data_dir: str, emit_every:
     acc = accepted_transactions(read_log(spark, data_dir, "bank_txns")).select(
         "key", *LOG_ORDER, "amount", F.unix_millis("event_time").alias("event_ms"))
     folded = fold_by_key(acc, "key", LOG_ORDER, balance_initial, balance_step, BALANCE_STATE,
-                         emit_every=emit_every, carry=["log_partition", "log_offset"] if emit_every else ())
+                         emit_every=emit_every, carry=["log_partition", "log_offset"] if emit_every else (),
+                         merge=None if emit_every else balance_merge)
     return folded.withColumn("time", F.timestamp_millis("time_ms")).drop("time_ms")
 
 

@@ -138,36 +138,42 @@ def favourite_color_as_of(spark: SparkSession, data_dir: str, as_of: _dt.datetim
     return colour_counts(user_colours(accepted_votes(vote_records(votes, keep_copies=True))))
 
 
+def last_vote() -> dict[str, tuple[str, Column]]:
+    """A user's last vote so far, as a running aggregate of their votes."""
+    return {"last_vote": ("max", F.struct(*LOG_ORDER, "colour"))}
+
+
 def previous_colour(accepted: DataFrame) -> DataFrame:
     """Adds ``prev``: the user's colour before each accepted vote (null for the first).
 
     "Last earlier vote" is the running max of ``(log order, colour)`` over strictly
     earlier rows, computed hot-user-safe by ``running_aggregates``.
     """
-    running = running_aggregates(
-        accepted, keys=["user"], order=LOG_ORDER,
-        aggregates={"__last": ("max", F.struct(*[F.col(c) for c in LOG_ORDER], F.col("colour").alias("c")))},
-        include_current=False)
-    return running.withColumn("prev", F.col("__last")["c"]).drop("__last")
+    running = running_aggregates(accepted, keys=["user"], order=LOG_ORDER, aggregates=last_vote(), include_current=False)
+    return running.withColumn("prev", F.col("last_vote.colour")).drop("last_vote")
 
 
-def colour_changelog(accepted: DataFrame) -> DataFrame:
-    """Every update of the colour counts: the old colour falls (step 0), then the new one rises (step 1)."""
-    votes = previous_colour(accepted)
+def colour_moves(votes: DataFrame) -> DataFrame:
+    """What each vote changes in the colour counts: the old colour falls (step 0), then the new one rises (step 1)."""
     moved = F.col("prev").isNull() | (F.col("prev") != F.col("colour"))
-    fall = votes.filter(F.col("prev").isNotNull() & (F.col("prev") != F.col("colour"))).select(
-        "log_ts", "log_partition", "log_offset", F.lit(0).alias("step"), F.col("prev").alias("colour"),
-        F.lit(-1).alias("delta"))
-    rise = votes.select("log_ts", "log_partition", "log_offset", F.lit(1).alias("step"), "colour",
-                        F.when(moved, 1).otherwise(0).alias("delta"))
-    deltas = fall.unionByName(rise)
-    running = running_aggregates(
-        deltas, keys=["colour"], order=[*LOG_ORDER, "step"],
-        aggregates={"count": ("sum", F.col("delta"))})
+    fall = F.when(F.col("prev") != F.col("colour"), F.struct(F.lit(0).alias("step"), F.col("prev").alias("colour"), F.lit(-1).alias("delta")))
+    rise = F.struct(F.lit(1).alias("step"), "colour", F.when(moved, 1).otherwise(0).alias("delta"))
+    return votes.select(*LOG_ORDER, F.explode(F.array_compact(F.array(fall, rise))).alias("move")).select(*LOG_ORDER, "move.*")
+
+
+def colour_updates(running: DataFrame) -> DataFrame:
+    """Changelog rows from moves with their colour's running count."""
     return running.select("log_partition", "log_offset", F.col("step").cast("int").alias("step"), "colour",
                           F.col("count").cast("long").alias("count"))
 
 
+def colour_changelog(accepted: DataFrame) -> DataFrame:
+    """Every update of the colour counts, in log order."""
+    return colour_updates(running_aggregates(
+        colour_moves(previous_colour(accepted)), keys=["colour"], order=[*LOG_ORDER, "step"],
+        aggregates={"count": ("sum", F.col("delta"))}))
+
+
 def favourite_color_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retraction changelog of the colour counts, one or two rows per accepted vote."""
     return colour_changelog(accepted_votes(vote_records(read_log(spark, data_dir, "color_votes"))))

@@ -19,6 +19,42 @@ from keyflow.sources.sinks import BatchFolderSink
 from keyflow.streaming.common import COMPACT_EVERY, run_until_drained
 
 
+class RunningTotals:
+    """Running aggregates per ``key`` over a stream's micro-batches, with each key's totals in ``folder``.
+
+    With ``include_current=False`` a row gets the aggregates of strictly earlier rows. A
+    replayed micro-batch replaces its totals and goes on from those before it.
+    """
+
+    def __init__(self, folder: str, key: str, order: Sequence[str], aggregates: dict[str, tuple[str, Column]],
+                 include_current: bool = True):
+        self.key, self.order, self.aggregates, self.include_current = key, list(order), aggregates, include_current
+        self.table = BatchFolderSink(folder, key=[key], compact_every=COMPACT_EVERY)
+
+    def _after(self, name: str) -> Column:
+        """An aggregate's value once the row itself counts."""
+        kind, value = self.aggregates[name]
+        if self.include_current:
+            return F.col(name)
+        own = F.when(value.isNotNull(), 1).otherwise(0) if kind == "count" else value
+        return combined(kind, F.col(name), own)
+
+    def extend(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows of a micro-batch with their aggregates, counting all micro-batches before it."""
+        rows = running_aggregates(batch, [self.key], self.order, self.aggregates, self.include_current)
+        known = self.table.read(batch.sparkSession)
+        if known is not None:
+            before = known.filter(F.col("batch") < batch_id).groupBy(self.key).agg(
+                F.max_by(F.struct(*self.aggregates), "batch").alias("__before"))
+            rows = rows.join(before, self.key, "left").withColumns(
+                {name: combined(kind, name, f"__before.{name}") for name, (kind, _) in self.aggregates.items()}).drop("__before")
+        rows = written_once(rows)
+        totals = F.struct(*[self._after(name).alias(name) for name in self.aggregates])
+        last = rows.groupBy(self.key).agg(F.max_by(totals, F.struct(*self.order)).alias("last"))
+        self.table.write(last.select(self.key, "last.*"), batch_id)
+        return rows
+
+
 def append_running(stream: DataFrame, out_dir: str, key: str, order: Sequence[str],
                    aggregates: dict[str, tuple[str, Column]], result: Callable[[DataFrame], DataFrame],
                    schema: str) -> DataFrame:
@@ -26,25 +62,13 @@ def append_running(stream: DataFrame, out_dir: str, key: str, order: Sequence[st
 
     ``result`` makes changelog rows (of ``schema``) from rows with their aggregates. They
     go to ``out_dir/changelog``, and the totals of the keys that a micro-batch touched to
-    ``out_dir/totals``. Both are exactly once: a replayed micro-batch replaces what it
-    wrote and goes on from the totals before it.
+    ``out_dir/totals``. Both are exactly once.
     """
     changelog = BatchFolderSink(f"{out_dir}/changelog", compact_every=COMPACT_EVERY)
-    totals = BatchFolderSink(f"{out_dir}/totals", key=[key], compact_every=COMPACT_EVERY)
-    spark = stream.sparkSession
+    totals = RunningTotals(f"{out_dir}/totals", key, order, aggregates)
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        rows = running_aggregates(batch, [key], order, aggregates)
-        known = totals.read(batch.sparkSession)
-        if known is not None:
-            before = known.filter(F.col("batch") < batch_id).groupBy(key).agg(
-                F.max_by(F.struct(*aggregates), "batch").alias("__before"))
-            rows = rows.join(before, key, "left").withColumns(
-                {name: combined(kind, name, f"__before.{name}") for name, (kind, _) in aggregates.items()})
-        rows = written_once(rows)
-        last = rows.groupBy(key).agg(F.max_by(F.struct(*aggregates), F.struct(*order)).alias("last"))
-        totals.write(last.select(key, "last.*"), batch_id)
-        changelog.write(result(rows), batch_id)
+        changelog.write(result(totals.extend(batch, batch_id)), batch_id)
 
     run_until_drained(stream.writeStream.foreachBatch(extend), out_dir, "changelog")
-    return changelog.read(spark, schema).drop("batch")
+    return changelog.read(stream.sparkSession, schema).drop("batch")

@@ -241,3 +241,57 @@ def test_field_changes_between_profile_records(spark):
     assert [(r.log_offset, r.field, r.old_value, r.new_value) for r in got] == [
         (1, "First", None, "A"), (1, "Last", None, "B"), (2, "Bio", None, "x=y"), (2, "Last", "B", ""),
         (3, "First", None, "R"), (4, "Bio", "x=y", None), (4, "First", "A", None), (4, "Last", "", None)]
+
+
+def test_merged_folds_keep_the_order_of_a_key_that_spans_many_tasks(spark):
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    from keyflow.operators.fold import fold_by_key
+
+    rows = spark.range(3000).select(F.when(F.col("id") < 2900, "hot").otherwise(F.concat(F.lit("k"), F.col("id") % 7)).alias("key"),
+                                    (F.col("id") * 7919 % 3000).alias("at"))
+    schema = StructType([StructField("seen", StringType())])
+
+    def folded(**more):
+        out = fold_by_key(rows, "key", ["at"], lambda: {"seen": ""}, lambda state, row: {"seen": f"{state['seen']} {row['at']}"},
+                          schema, **more)
+        return {r.key: r.seen for r in out.collect()}
+
+    merged = folded(partitions=9, merge=lambda earlier, later: {"seen": earlier["seen"] + later["seen"]})
+    assert merged == folded() and len(merged) == 8
+    with pytest.raises(ValueError):
+        folded(emit_every=True, merge=lambda earlier, later: later)
+
+
+def test_a_buyer_of_many_products_pairs_them_in_blocks(spark):
+    from itertools import combinations
+
+    from keyflow.plans.affinity import product_pairs, purchased_product
+
+    baskets = {"bulk": {f"p{i:02}" for i in range(40)}, "ann": {"p01", "p07", "tea"}, "bob": {"p01", "p07"}, "eve": {"ink"}}
+    df = spark.createDataFrame([(buyer, product) for buyer, products in baskets.items() for product in products],
+                               "buyer string, product string")
+    expected = {}
+    for products in baskets.values():
+        for pair in combinations(sorted(products), 2):
+            expected[pair] = expected.get(pair, 0) + 1
+    got = product_pairs(df, block=4).collect()
+    assert len(got) == len(expected)
+    assert {(r.product_a, r.product_b): r.buyers_both for r in got} == expected
+    values = {"Tea (4)": "Tea", "Tea  (4)": "Tea ", "A (1) (2)": "A (1)", " (4)": None, "Tea(4)": None, "Tea (4) ": None, "Tea (4)\n": None,
+              "Two\nlines (3)": "Two\nlines", "Tea (٤)": None, "  (4)": " ", "": None}
+    texts = spark.createDataFrame([(value,) for value in values], "value string")
+    assert {r.value: r.product for r in texts.withColumn("product", purchased_product(F.col("value"))).collect()} == values
+
+
+def test_a_lost_number_splits_a_senders_run(spark):
+    from keyflow.plans.sends import send_runs
+
+    rows = [("users", 1, 5, 9), ("users", 1, 6, 3), ("users", 1, 6, 2), ("users", 1, 9, 4), ("users", 2, 1, 1), ("users", None, 3, 1),
+            ("users", 1, None, 1), ("transactions", 1, 7, 8)]
+    records = spark.createDataFrame(rows, "logs string, producer_id long, producer_seq long, at long").withColumn(
+        "log_ts", F.timestamp_seconds("at"))
+    got = {(r.logs, r.producer_id, r.first_seq, r.last_seq, r.missing, int(r.first_ts.timestamp()), int(r.last_ts.timestamp()))
+           for r in send_runs(records).collect()}
+    assert got == {("users", 1, 5, 6, None, 9, 2), ("users", 1, 9, 9, 2, 4, 4), ("users", 2, 1, 1, None, 1, 1),
+                   ("transactions", 1, 7, 7, None, 8, 8)}
