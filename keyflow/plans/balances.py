@@ -26,7 +26,7 @@ from keyflow.operators.fold import fold_by_key
 from keyflow.operators.latest import latest_per_key
 from keyflow.operators.sketches import distinct_estimate
 from keyflow.operators.running import running_aggregates
-from keyflow.operators.upsert import StoredTable
+from keyflow.operators.upsert import Change, StoredTable
 from keyflow.plans.words import top_n
 from keyflow.session import new_run_dir, written_once
 from keyflow.sources.logs import LOG_ORDER, drop_copies, read_log, records_after, stop_at_rejects
@@ -36,6 +36,9 @@ TYPED_COLUMNS = ["log_partition", "log_offset", "log_ts", "key", "amount", "even
                  "producer_seq"]
 LOG_COLUMNS = ["log_partition", "log_offset", "log_ts", "key", "value", "producer_id", "producer_seq"]
 
+# Send numbers of a sender that are remembered in one bucket.
+SENDS_TOGETHER = 65_536
+
 # Point in time used by the registered point-in-time queries.
 DEFAULT_AS_OF = _dt.datetime(2026, 3, 15, 0, 0, 0, tzinfo=_dt.timezone.utc)
 
@@ -581,30 +584,34 @@ def merge_transactions(store: StoredTable, log: DataFrame) -> DataFrame:
     """Merge transactions not yet merged into the stored balance table.
 
     Re-sends are dropped inside the new records and against the producer sends the
-    table has already seen (an append-only side table keyed by
-    ``(producer_id, producer_seq)``); counts and balances add, the later time wins.
+    table has already seen, a side table that is cut by sender and stretch of numbers, so a
+    merge reads only the stretches that its records belong to. Counts and balances add, the
+    later time wins.
     """
     new = store.unmerged(log)
+    first = store.current_version() is None
+    by_send = F.xxhash64("producer_id", F.floor(F.col("producer_seq") / SENDS_TOGETHER))
+    sent = F.col("producer_id").isNotNull() & F.col("producer_seq").isNotNull()
     fresh = drop_resends(decoded_log(new))
-    seen = store.side_table("sends")
-    if seen is not None:
+    if not first:
+        seen = store.table("sends", store.touched(new.filter(sent), by_send))
         fresh = fresh.join(seen, on=["producer_id", "producer_seq"], how="left_anti")
     fresh = written_once(fresh)
     acc = typed_rows(present_rows(fresh))
-    delta = acc.groupBy("key").agg(F.count(F.lit(1)).alias("count"), F.sum("amount").alias("balance"),
+    table = acc.groupBy("key").agg(F.count(F.lit(1)).alias("count"), F.sum("amount").alias("balance"),
                                    F.max("event_time").alias("max_time"))
-    if store.current_version() is None:
-        table = delta
-    else:
-        old = store.table()
-        joined = old.alias("o").join(delta.alias("n"), on="key", how="full")
+    by, buckets = F.xxhash64("key"), None
+    if not first:
+        table = written_once(table)
+        buckets = store.touched(table, by)
+        joined = store.table(buckets=buckets).alias("o").join(table.alias("n"), on="key", how="full")
         table = joined.select(
             "key", (F.coalesce("o.count", F.lit(0)) + F.coalesce("n.count", F.lit(0))).alias("count"),
             (F.coalesce("o.balance", F.lit(0)) + F.coalesce("n.balance", F.lit(0))).alias("balance"),
             F.greatest("o.max_time", "n.max_time").alias("max_time"))
-    sends = fresh.filter(F.col("producer_id").isNotNull() & F.col("producer_seq").isNotNull()).select(
-        "producer_id", "producer_seq").distinct()
-    store.commit({"table": table}, new, appended={"sends": sends})
+    # After re-send removal a send is one row.
+    sends = fresh.filter(sent).select("producer_id", "producer_seq")
+    store.commit({"table": Change(table, by, buckets), "sends": Change(sends, by_send, added=True)}, new)
     stored = store.table()
     return stored.select("key", balance_json(F.col("count"), F.col("balance"),
                                              clamp_to_epoch_millis(F.col("max_time"))).alias("value"))

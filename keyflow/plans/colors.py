@@ -19,7 +19,7 @@ from keyflow.functions.text import vote_class, vote_fields, vote_reject_reason
 from keyflow.functions.time import utc_day
 from keyflow.operators.latest import latest_per_key
 from keyflow.operators.running import running_aggregates
-from keyflow.operators.upsert import StoredTable, add_counts
+from keyflow.operators.upsert import Change, StoredTable, merge_counts
 from keyflow.plans.words import encode_counts
 from keyflow.session import new_run_dir, written_once
 from keyflow.sources.logs import LOG_ORDER, drop_copies, read_log, stop_at_rejects
@@ -313,13 +313,14 @@ def merge_votes(store: StoredTable, votes: DataFrame) -> DataFrame:
     """
     new = store.unmerged(votes)
     records = written_once(vote_records(new))
-    latest = user_colours(accepted_votes(records))
-    first = store.current_version() is None
+    latest = written_once(user_colours(accepted_votes(records)))
+    by, buckets = F.xxhash64("user"), None
     users = latest.select("user", "colour")
-    if first:
+    if store.current_version() is None:
         joined = latest.withColumn("old", F.lit(None).cast("string"))
     else:
-        old_users = store.table("users")
+        buckets = store.touched(latest, by)
+        old_users = store.table("users", buckets)
         joined = latest.join(old_users.withColumnRenamed("colour", "old"), on="user", how="left")
         users = old_users.join(latest.select("user"), on="user", how="left_anti").unionByName(users)
     moved = F.col("old").isNull() | (F.col("old") != F.col("colour"))
@@ -327,8 +328,7 @@ def merge_votes(store: StoredTable, votes: DataFrame) -> DataFrame:
         joined.filter(moved).select("colour", F.lit(1).alias("d"))).unionByName(
         joined.filter(moved & F.col("old").isNotNull()).select(F.col("old").alias("colour"), F.lit(-1).alias("d")))
     delta = deltas.groupBy("colour").agg(F.sum("d").cast("long").alias("count"))
-    counts = delta if first else add_counts(store.table("counts"), delta, "colour")
-    store.commit({"users": users, "counts": counts}, records)
+    store.commit({"users": Change(users, by, buckets), "counts": merge_counts(store, "counts", delta, "colour")}, records)
     return store.table("counts")
 
 

@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from keyflow.operators.latest import latest_per_key
 from keyflow.operators.running import running_aggregates
-from keyflow.operators.upsert import StoredTable
-from keyflow.session import new_run_dir
+from keyflow.operators.upsert import Change, StoredTable
+from keyflow.session import new_run_dir, written_once
 from keyflow.sources.logs import LOG_ORDER, drop_copies, read_log
 from keyflow.sources.sinks import write_table
 
@@ -287,14 +287,16 @@ FROM last l WHERE l.value IS NULL"""
 def merge_profiles(store: StoredTable, log: DataFrame) -> DataFrame:
     """Merge profile changes not yet merged: each key's last new record replaces or deletes it."""
     new = store.unmerged(log)
-    last = compacted(profile_changes(new))
+    last = written_once(compacted(profile_changes(new)))
+    by, buckets = F.xxhash64("key"), None
     upserts = last.filter(F.col("value").isNotNull()).select(
         "key", F.col("value").alias("profile"), F.col("log_ts").alias("updated_at"))
     if store.current_version() is None:
         table = upserts
     else:
-        table = store.table().join(last.select("key"), on="key", how="left_anti").unionByName(upserts)
-    store.commit({"table": table}, new)
+        buckets = store.touched(last, by)
+        table = store.table(buckets=buckets).join(last.select("key"), on="key", how="left_anti").unionByName(upserts)
+    store.commit({"table": Change(table, by, buckets)}, new)
     return store.table()
 
 

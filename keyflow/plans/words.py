@@ -20,7 +20,7 @@ from keyflow.functions.text import line_tokens
 from keyflow.functions.time import utc_day
 from keyflow.operators.running import running_aggregates
 from keyflow.operators.sketches import approx_distinct, heavy_hitters
-from keyflow.operators.upsert import StoredTable, add_counts
+from keyflow.operators.upsert import StoredTable, merge_counts
 from keyflow.session import new_run_dir, written_once
 from keyflow.sources.logs import LOG_ORDER, drop_copies, read_log, stop_at_rejects
 from keyflow.sources.sinks import write_table
@@ -208,8 +208,7 @@ def merge_word_counts(store: StoredTable, lines: DataFrame) -> DataFrame:
     new = store.unmerged(lines)
     records = written_once(line_records(new))
     delta = count_words(tokens_of(records))
-    table = delta if store.current_version() is None else add_counts(store.table(), delta, "word")
-    store.commit({"table": table}, records)
+    store.commit({"table": merge_counts(store, "table", delta, "word")}, records)
     return store.table()
 
 
