@@ -204,7 +204,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
                 rows, member = rows + list(_parsed(b"".join(member.data))), None
         if member:
             raise ValueError(f"{pieces['path'][0]} ends within a record")
-        return pa.Table.fromrecord_batches(record_batches(iter(rows), RECORD_SCHEMA), RECORD_SCHEMA)
+        return pa.Table.from_batches(record_batches(iter(rows), RECORD_SCHEMA), RECORD_SCHEMA)
 
     rest = scanned.mapInArrow(parted, "path string, start long, place int, piece binary")
     return scanned.mapInArrow(whole, _RECORD_COLUMNS).union(rest.groupBy("path").applyInArrow(joined, _RECORD_COLUMNS))
