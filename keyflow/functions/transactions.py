@@ -22,6 +22,11 @@ from keyflow.functions.time import iso_instant_millis
 # Shape of an accepted transaction time.
 TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z\z"
 
+# Times that only need rewriting: with an offset (fraction, sign, hours, minutes), or a date alone.
+OFFSET_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.([0-9]{1,9}))?([+-])([0-9]{2}):([0-9]{2})\z"
+DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+MILLIS_OF_YEARS_1_TO_9999 = (-62_135_596_800_000, 253_402_300_799_999)
+
 # Sign, digits before and after the point, and exponent of a number.
 NUMBER_SHAPE = r"^\s*([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]{1,9}))?\s*\z"
 
@@ -40,12 +45,37 @@ def whole_part(number: Column) -> Column:
     return F.when(number.rlike(NUMBER_SHAPE) & (F.length(digits) > 0), F.concat(part[0], whole).try_cast("bigint"))
 
 
-def decode_transactions(df: DataFrame, value: str = "value") -> DataFrame:
+def utc_instant(text: Column, fraction: Column) -> Column:
+    """The instant that begins a time's ``text``, read as UTC, with the first three digits of its ``fraction``."""
+    millis_text = F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(fraction, 3, "0"), F.lit("Z"))
+    return F.try_to_timestamp(millis_text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX"))
+
+
+def instant_in_other_form(text: Column, json_type: Column) -> Column:
+    """The instant of a time that is only written in another form, from its ``text`` and its type in the JSON; else null.
+
+    These forms are a time with an offset of up to 18 hours in place of ``Z``, a bare date
+    (midnight UTC), and a whole number of epoch milliseconds within the years 1 to 9999.
+    """
+    sign, hours, minutes = (F.regexp_extract(text, OFFSET_TIME_SHAPE, i) for i in (2, 3, 4))
+    ahead = hours.try_cast("int") * 60 + minutes.try_cast("int")
+    local = F.unix_millis(utc_instant(text, F.regexp_extract(text, OFFSET_TIME_SHAPE, 1)))
+    millis = F.when(json_type == "BIGINT", text.try_cast("bigint"))
+    return (
+        F.when(text.rlike(OFFSET_TIME_SHAPE) & (minutes < "60") & (ahead <= 18 * 60),
+               F.timestamp_millis(F.when(sign == "-", local + ahead * 60_000).otherwise(local - ahead * 60_000)))
+        .when(text.rlike(DATE_SHAPE), utc_instant(F.concat(text, F.lit("T00:00:00")), F.lit("")))
+        .when(millis.between(*MILLIS_OF_YEARS_1_TO_9999), F.timestamp_millis(millis))
+    )
+
+
+def decode_transactions(df: DataFrame, value: str = "value", repair: bool = False) -> DataFrame:
     """Add ``reason``, ``amount`` and ``event_time`` decoded from the ``value`` column.
 
     ``reason`` is null for an accepted record, else the first failing check
     ('bad_json', 'missing_amount', 'bad_time'); ``amount`` and ``event_time`` are
-    null for rejected records. The JSON is parsed once per row: each stage is its
+    null for rejected records. With ``repair`` a time in another form is accepted too
+    (see ``instant_in_other_form``). The JSON is parsed once per row: each stage is its
     own projection, which Catalyst keeps apart instead of copying the parse into
     every branch that uses it.
     """
@@ -64,10 +94,11 @@ def decode_transactions(df: DataFrame, value: str = "value") -> DataFrame:
             F.try_variant_get(doc, "$[0].amount", "decimal(38,9)").try_cast("bigint"), F.lit(0).cast("bigint"))).withColumn(
         "__time", F.try_variant_get(doc, "$[0].time", "string"))
     time_text = F.col("__time")
-    fraction = F.regexp_extract(time_text, r"\.([0-9]+)Z\z", 1)
-    millis_text = F.concat(F.substring(time_text, 1, 19), F.lit("."), F.rpad(fraction, 3, "0"), F.lit("Z"))
-    timed = fields.withColumn("__event_time", F.when(
-        time_text.rlike(TIME_SHAPE), F.try_to_timestamp(millis_text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX"))))
+    instant = F.when(time_text.rlike(TIME_SHAPE), utc_instant(time_text, F.regexp_extract(time_text, r"\.([0-9]+)Z\z", 1)))
+    if repair:
+        json_type = F.schema_of_variant(F.try_variant_get(doc, "$[0].time", "variant"))
+        instant = F.coalesce(instant, instant_in_other_form(time_text, json_type))
+    timed = fields.withColumn("__event_time", instant)
     reason = (
         F.when(~F.col("__is_object"), F.lit("bad_json"))
         .when(~F.col("__has_amount"), F.lit("missing_amount"))

@@ -71,12 +71,13 @@ class StoredTable:
         paths = [path for bucket, held in stored["buckets"].items() if buckets is None or int(bucket) in buckets for path in held]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def _bucket(self, by: Column) -> Column:
+    def bucket(self, by: Column) -> Column:
+        """The bucket of a row whose key has the hash ``by``."""
         return F.pmod(by, F.lit(self.buckets)).cast("int")
 
     def touched(self, rows: DataFrame, by: Column) -> list[int]:
         """The buckets that ``rows`` belong to, with ``by`` as in ``Change``."""
-        return [r[0] for r in rows.select(self._bucket(by)).distinct().collect()]
+        return [r[0] for r in rows.select(self.bucket(by)).distinct().collect()]
 
     def positions(self) -> dict[int, int]:
         """Per log partition, the first offset not yet merged (a handful of rows, one per partition)."""
@@ -94,7 +95,7 @@ class StoredTable:
         """Write a change's rows; return the folders of every bucket from then on."""
         path = f"{self._path(version, part)}-{uuid.uuid4().hex}"
         # Rebalanced, a bucket is written by one task if it is small and by several if it is large.
-        rows = change.rows.withColumn("bucket", self._bucket(change.by)).hint("rebalance", F.col("bucket"))
+        rows = change.rows.withColumn("bucket", self.bucket(change.by)).hint("rebalance", F.col("bucket"))
         rows.write.partitionBy("bucket").parquet(path)
         now = {b: paths for b, paths in held.items() if change.added or (change.buckets is not None and int(b) not in change.buckets)}
         for name in child_names(self.spark, path):

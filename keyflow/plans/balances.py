@@ -580,38 +580,44 @@ ACCOUNT_BALANCE_CUSTOM_FOLD_SQL = _BAL_SQL + """
 SELECT key, count, balance, timezone('UTC', make_timestamp(ms * 1000)) AS time FROM bal"""
 
 
-def merge_transactions(store: StoredTable, log: DataFrame) -> DataFrame:
+def added_to_balances(store: StoredTable, accepted: DataFrame) -> Change:
+    """The change that adds ``accepted`` transactions to the stored balances: counts and balances add, the later time wins."""
+    table = accepted.groupBy("key").agg(F.count(F.lit(1)).alias("count"), F.sum("amount").alias("balance"),
+                                        F.max("event_time").alias("max_time"))
+    by = F.xxhash64("key")
+    if store.current_version() is None:
+        return Change(table, by)
+    table = written_once(table)
+    buckets = store.touched(table, by)
+    joined = store.table(buckets=buckets).alias("o").join(table.alias("n"), on="key", how="full")
+    return Change(joined.select(
+        "key", (F.coalesce("o.count", F.lit(0)) + F.coalesce("n.count", F.lit(0))).alias("count"),
+        (F.coalesce("o.balance", F.lit(0)) + F.coalesce("n.balance", F.lit(0))).alias("balance"),
+        F.greatest("o.max_time", "n.max_time").alias("max_time")), by, buckets)
+
+
+def merge_transactions(store: StoredTable, log: DataFrame, keep_rejects: bool = False) -> DataFrame:
     """Merge transactions not yet merged into the stored balance table.
 
     Re-sends are dropped inside the new records and against the producer sends the
     table has already seen, a side table that is cut by sender and stretch of numbers, so a
-    merge reads only the stretches that its records belong to. Counts and balances add, the
-    later time wins.
+    merge reads only the stretches that its records belong to. ``keep_rejects`` stores records
+    that fail decoding in a side table ``rejects``, with reasons.
     """
     new = store.unmerged(log)
-    first = store.current_version() is None
     by_send = F.xxhash64("producer_id", F.floor(F.col("producer_seq") / SENDS_TOGETHER))
     sent = F.col("producer_id").isNotNull() & F.col("producer_seq").isNotNull()
     fresh = drop_resends(decoded_log(new))
-    if not first:
+    if store.current_version() is not None:
         seen = store.table("sends", store.touched(new.filter(sent), by_send))
         fresh = fresh.join(seen, on=["producer_id", "producer_seq"], how="left_anti")
     fresh = written_once(fresh)
-    acc = typed_rows(present_rows(fresh))
-    table = acc.groupBy("key").agg(F.count(F.lit(1)).alias("count"), F.sum("amount").alias("balance"),
-                                   F.max("event_time").alias("max_time"))
-    by, buckets = F.xxhash64("key"), None
-    if not first:
-        table = written_once(table)
-        buckets = store.touched(table, by)
-        joined = store.table(buckets=buckets).alias("o").join(table.alias("n"), on="key", how="full")
-        table = joined.select(
-            "key", (F.coalesce("o.count", F.lit(0)) + F.coalesce("n.count", F.lit(0))).alias("count"),
-            (F.coalesce("o.balance", F.lit(0)) + F.coalesce("n.balance", F.lit(0))).alias("balance"),
-            F.greatest("o.max_time", "n.max_time").alias("max_time"))
     # After re-send removal a send is one row.
     sends = fresh.filter(sent).select("producer_id", "producer_seq")
-    store.commit({"table": Change(table, by, buckets), "sends": Change(sends, by_send, added=True)}, new)
+    changes = {"table": added_to_balances(store, typed_rows(present_rows(fresh))), "sends": Change(sends, by_send, added=True)}
+    if keep_rejects:
+        changes["rejects"] = Change(reject_rows(present_rows(fresh)), F.xxhash64("key"), added=True)
+    store.commit(changes, new)
     stored = store.table()
     return stored.select("key", balance_json(F.col("count"), F.col("balance"),
                                              clamp_to_epoch_millis(F.col("max_time"))).alias("value"))

@@ -5,7 +5,8 @@ import os
 import pytest
 
 from conftest import assert_same_rows, duck_for
-from keyflow.plans import affinity, balances, colors, enrichment, erasure, sends, strict_runs, words
+from keyflow.plans import (affinity, balances, colors, enrichment, erasure, identity, repairs, sends, strict_runs,
+                           words)
 from keyflow.streaming import overdrafts
 from keyflow.streaming import words as word_streams
 
@@ -64,6 +65,8 @@ CASES = [
     (strict_runs.strict_run_stops, strict_runs.STRICT_RUN_STOPS_SQL),
     (affinity.product_affinity, affinity.PRODUCT_AFFINITY_SQL),
     (sends.lost_sends, sends.LOST_SENDS_SQL),
+    (repairs.transaction_reject_repair, repairs.TRANSACTION_REJECT_REPAIR_SQL),
+    (identity.user_identity_groups, identity.USER_IDENTITY_GROUPS_SQL),
     (balances.account_average_balance, balances.ACCOUNT_AVERAGE_BALANCE_SQL),
     (words.daily_keywords, words.DAILY_KEYWORDS_SQL),
     (overdrafts.overdraft_episodes_stream, balances.OVERDRAFT_EPISODES_SQL),
