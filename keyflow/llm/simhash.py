@@ -109,8 +109,12 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest ``doc_id``.
 
-    Rows that repeat a ``doc_id`` are reduced to one; rows without one all stay.
+    Different texts under one ``doc_id`` are documents of their own, while rows that repeat
+    an id and its text are reduced to one. Rows without an id all stay.
     """
-    extra = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(extra, "doc_id", "left_anti")
-    return kept.filter("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.filter("doc_id is null"))
+    named = docs.filter("doc_id is not null").withColumn("__version", F.xxhash64("text"))
+    # An id and a hash of the text name a document.
+    groups = near_duplicates(named.select(F.struct("doc_id", "__version").alias("doc_id"), "text"))
+    extra = groups.filter("doc_id <> component_id").select("doc_id.*")
+    kept = named.join(extra, ["doc_id", "__version"], "left_anti").dropDuplicates(["doc_id", "__version"])
+    return kept.select(*docs.columns).unionByName(docs.filter("doc_id is null"))

@@ -63,6 +63,14 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert ids(kept) == sorted(set(components(prints, links).values())) + [None, None]
 
 
+def test_different_texts_under_one_id_are_told_apart(spark):
+    rows = [(1, "one text about rivers and the sea"), (2, "quite another story of towns and their markets"),
+            (2, "one text about rivers and the sea"), (2, "quite another story of towns and their markets"),
+            (3, "a third one that nobody has written before"), (3, None), (4, "")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[1], rows[4], rows[5]], key=str)
+
+
 def test_fingerprints_at_most_three_bits_apart_all_link(spark):
     rng = random.Random(2)
     base = rng.getrandbits(64)
