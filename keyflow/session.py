@@ -62,6 +62,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(found)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder; False for a file and if there is nothing."""
+    found, files = _file_system(spark, path)
+    return files.exists(found) and files.getFileStatus(found).isDirectory()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the files and folders in ``folder``, none if it doesn't exist."""
     found, files = _file_system(spark, folder)

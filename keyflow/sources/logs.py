@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+from keyflow.session import is_folder
+
 RECORD_ID = ["log_partition", "log_offset"]
 LOG_ORDER = ["log_ts", "log_partition", "log_offset"]
 
@@ -60,6 +62,14 @@ def read_log_stream(spark: SparkSession, folder: str, table: str, max_files_per_
     return reader.parquet(folder)
 
 
+def read_table_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One landed log table as a stream, whether it is a single file or a folder of files."""
+    path = table_path(data_dir, table)
+    if is_folder(spark, path):
+        return read_log_stream(spark, path, table)
+    return read_log_stream(spark, data_dir, table, glob=f"{table}.parquet")
+
+
 def drop_copies(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per log record, keeping ``columns`` (the record id is always kept).
 

@@ -21,9 +21,10 @@ from keyflow.functions.transactions import balance_json
 from keyflow.plans.balances import (LOG_COLUMNS, TYPED_COLUMNS, balance_aggregates, balance_rows, decoded, reject_rows,
                                     typed_rows)
 from keyflow.session import new_run_dir
-from keyflow.sources.logs import LOG_ORDER
+from keyflow.sources.logs import LOG_ORDER, read_table_stream
 from keyflow.sources.sinks import BatchFolderSink
-from keyflow.streaming.common import COMPACT_EVERY, append_to_folder, drop_copies_stream, log_stream, run_until_drained
+from keyflow.streaming.common import (COMPACT_EVERY, append_to_folder, drop_copies_stream, log_stream, run_until_drained,
+                                      state_on_disk)
 from keyflow.streaming.running import append_running
 
 _LOG_SCHEMA = ("log_partition int, log_offset long, log_ts timestamp, key string, value string, producer_id long, "
@@ -107,16 +108,24 @@ def transaction_resend_dedup_stream(spark: SparkSession, data_dir: str) -> DataF
 
 def run_transaction_decode_stream(spark: SparkSession, source: str | DataFrame, out_dir: str, glob: str | None = None,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Typed rows appended to ``out_dir/typed`` and rejects with reasons to ``out_dir/rejects``."""
+    """Typed rows appended to ``out_dir/decoded/outcome=accepted``, rejects with reasons to ``outcome=rejected`` beside it.
+
+    Each record is decoded once. Read ``out_dir/decoded`` and filter by ``outcome``, so that
+    half-written files of a stopped run stay hidden.
+    """
     dec = decoded(transaction_records(spark, source, glob, max_files_per_trigger))
-    append_to_folder(reject_rows(dec), f"{out_dir}/rejects", out_dir, "rejects")
-    append_to_folder(typed_rows(dec), f"{out_dir}/typed", out_dir, "typed")
-    return spark.read.parquet(f"{out_dir}/typed").select(*TYPED_COLUMNS)
+    rejected = F.col("reason").isNotNull()
+    rows = dec.withColumns({"value": F.when(rejected, F.col("value")),
+                            "outcome": F.when(rejected, F.lit("rejected")).otherwise(F.lit("accepted"))})
+    with state_on_disk(spark):
+        append_to_folder(rows, f"{out_dir}/decoded", out_dir, "decoded", split_by="outcome")
+    stored = spark.read.schema(rows.schema).parquet(f"{out_dir}/decoded")
+    return stored.filter("outcome = 'accepted'").select(*TYPED_COLUMNS)
 
 
 def transaction_decode_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_transaction_decode_stream(spark, data_dir, new_run_dir(spark, "transaction_decode_stream"),
-                                         glob="bank_txns.parquet")
+    return run_transaction_decode_stream(spark, read_table_stream(spark, data_dir, "bank_txns"),
+                                         new_run_dir(spark, "transaction_decode_stream"))
 
 
 def run_account_balance_stream(spark: SparkSession, source: str | DataFrame, out_dir: str, glob: str | None = None,
@@ -147,8 +156,8 @@ def current_balances(updates: DataFrame) -> DataFrame:
 
 
 def account_balance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_account_balance_stream(spark, data_dir, new_run_dir(spark, "account_balance_stream"),
-                                      glob="bank_txns.parquet")
+    return run_account_balance_stream(spark, read_table_stream(spark, data_dir, "bank_txns"),
+                                      new_run_dir(spark, "account_balance_stream"))
 
 
 def run_account_balance_changelog_stream(spark: SparkSession, source: str | DataFrame, out_dir: str, glob: str | None = None,
@@ -165,5 +174,5 @@ def run_account_balance_changelog_stream(spark: SparkSession, source: str | Data
 
 
 def account_balance_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_account_balance_changelog_stream(spark, data_dir, new_run_dir(spark, "account_balance_changelog_stream"),
-                                                glob="bank_txns.parquet")
+    return run_account_balance_changelog_stream(spark, read_table_stream(spark, data_dir, "bank_txns"),
+                                                new_run_dir(spark, "account_balance_changelog_stream"))

@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from keyflow.plans.colors import accepted_votes, classified_votes, colour_moves, colour_updates, last_vote, rejected_votes
 from keyflow.session import new_run_dir
-from keyflow.sources.logs import LOG_ORDER
+from keyflow.sources.logs import LOG_ORDER, read_table_stream
 from keyflow.sources.sinks import BatchFolderSink
 from keyflow.streaming.common import COMPACT_EVERY, append_to_folder, drop_copies_stream, log_stream, run_until_drained
 from keyflow.streaming.running import RunningTotals
@@ -68,8 +68,8 @@ def run_favourite_color_stream(spark: SparkSession, source: str | DataFrame, out
 
 def favourite_color_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Colour counts maintained by the streaming job over the landed vote log."""
-    return run_favourite_color_stream(spark, data_dir, new_run_dir(spark, "favourite_color_stream"),
-                                      glob="color_votes.parquet")
+    return run_favourite_color_stream(spark, read_table_stream(spark, data_dir, "color_votes"),
+                                      new_run_dir(spark, "favourite_color_stream"))
 
 
 def run_favourite_color_changelog_stream(spark: SparkSession, source: str | DataFrame, out_dir: str, glob: str | None = None,
@@ -88,5 +88,5 @@ def run_favourite_color_changelog_stream(spark: SparkSession, source: str | Data
 
 def favourite_color_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The colour-count changelog produced by the two-stage streaming job."""
-    return run_favourite_color_changelog_stream(spark, data_dir, new_run_dir(spark, "favourite_color_changelog_stream"),
-                                                glob="color_votes.parquet")
+    return run_favourite_color_changelog_stream(spark, read_table_stream(spark, data_dir, "color_votes"),
+                                                new_run_dir(spark, "favourite_color_changelog_stream"))

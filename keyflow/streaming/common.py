@@ -19,7 +19,8 @@ micro-batch are bounded by the trigger size (``maxFilesPerTrigger``).
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -47,6 +48,23 @@ def drop_copies_stream(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(RECORD_ID)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries first started inside keep their state in RocksDB, so it need not fit in the executors' heap.
+
+    A resumed query keeps the state store that it began with, and a store other than
+    Spark's in-memory default that the session names is left as it is.
+    """
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    if before.endswith(".HDFSBackedStateStoreProvider"):
+        spark.conf.set(name, before.replace("HDFSBacked", "RocksDB"))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def checkpoint(out_dir: str, name: str) -> str:
     return f"{out_dir.rstrip('/')}/_checkpoints/{name}"
 
@@ -68,7 +86,10 @@ def run_until_drained(writer: DataStreamWriter, out_dir: str, name: str,
     return query
 
 
-def append_to_folder(df: DataFrame, folder: str, out_dir: str, name: str) -> StreamingQuery:
-    """Append a stream to a Parquet folder; the file sink's log makes this exactly once."""
+def append_to_folder(df: DataFrame, folder: str, out_dir: str, name: str, split_by: str | None = None) -> StreamingQuery:
+    """Append a stream to a Parquet folder, with a folder in it per value of ``split_by``.
+
+    The file sink's log makes this exactly once.
+    """
     writer = df.writeStream.outputMode("append").format("parquet").option("path", folder)
-    return run_until_drained(writer, out_dir, name)
+    return run_until_drained(writer.partitionBy(split_by) if split_by else writer, out_dir, name)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from keyflow.plans.enrichment import enriched_value, profile_as_of
 from keyflow.session import new_run_dir, written_once
-from keyflow.sources.logs import RECORD_ID, TEXT_LOG_SCHEMA
+from keyflow.sources.logs import RECORD_ID, TEXT_LOG_SCHEMA, read_table_stream
 from keyflow.sources.sinks import BatchFolderSink, last_batch_rows
 from keyflow.streaming.common import COMPACT_EVERY, log_stream, run_until_drained
 
@@ -79,6 +79,7 @@ def run_purchase_enrichment_stream(spark: SparkSession, source: str | DataFrame,
 
 def purchase_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The left output of the streaming enrichment job over the landed logs."""
-    left, _ = run_purchase_enrichment_stream(spark, data_dir, new_run_dir(spark, "purchase_enrichment_stream"),
-                                             purchase_glob="purchase_log.parquet", profile_glob="profile_log.parquet")
+    left, _ = run_purchase_enrichment_stream(spark, read_table_stream(spark, data_dir, "purchase_log"),
+                                             new_run_dir(spark, "purchase_enrichment_stream"),
+                                             profile_source=read_table_stream(spark, data_dir, "profile_log"))
     return left

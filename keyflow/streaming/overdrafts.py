@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from keyflow.operators.running import running_aggregates
 from keyflow.plans.balances import decoded, typed_rows
 from keyflow.session import new_run_dir, written_once
-from keyflow.sources.logs import LOG_ORDER, RECORD_ID
+from keyflow.sources.logs import LOG_ORDER, RECORD_ID, read_table_stream
 from keyflow.sources.sinks import BatchFolderSink, last_batch_rows
 from keyflow.streaming.balances import without_resends
 from keyflow.streaming.common import COMPACT_EVERY, log_stream, run_until_drained, start
@@ -94,4 +94,5 @@ def run_overdraft_stream(spark: SparkSession, source: str | DataFrame, out_dir:
 
 def overdraft_episodes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's spells below zero: when each began and ended, and how deep it went."""
-    return run_overdraft_stream(spark, data_dir, new_run_dir(spark, "overdraft_episodes_stream"), glob="bank_txns.parquet")
+    return run_overdraft_stream(spark, read_table_stream(spark, data_dir, "bank_txns"),
+                                new_run_dir(spark, "overdraft_episodes_stream"))

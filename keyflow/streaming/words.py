@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.time import utc_day
 from keyflow.plans.words import WORD_COUNT_DAILY_SQL, count_words, line_records, tokens_of
 from keyflow.session import new_run_dir, write_note
-from keyflow.sources.logs import LOG_ORDER, read_log
+from keyflow.sources.logs import LOG_ORDER, read_log, read_table_stream
 from keyflow.sources.sinks import BatchFolderSink, last_batch_rows
 from keyflow.streaming.common import COMPACT_EVERY, append_to_folder, drop_copies_stream, log_stream, run_until_drained
 from keyflow.streaming.running import append_running
@@ -42,7 +42,8 @@ def current_counts(updates: DataFrame, key: str) -> DataFrame:
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts maintained by a streaming job over the landed line log."""
-    return run_word_count_stream(spark, data_dir, new_run_dir(spark, "word_count_stream"), glob="word_lines.parquet")
+    return run_word_count_stream(spark, read_table_stream(spark, data_dir, "word_lines"),
+                                 new_run_dir(spark, "word_count_stream"))
 
 
 def run_word_count_changelog_stream(spark: SparkSession, source: str | DataFrame, out_dir: str, glob: str | None = None,
@@ -58,8 +59,8 @@ def run_word_count_changelog_stream(spark: SparkSession, source: str | DataFrame
 
 def word_count_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-token word-count changelog produced by a streaming job."""
-    return run_word_count_changelog_stream(spark, data_dir, new_run_dir(spark, "word_count_changelog_stream"),
-                                           glob="word_lines.parquet")
+    return run_word_count_changelog_stream(spark, read_table_stream(spark, data_dir, "word_lines"),
+                                           new_run_dir(spark, "word_count_changelog_stream"))
 
 
 def land_by_day(lines: DataFrame, folder: str) -> None:

@@ -273,3 +273,33 @@ def test_changelog_goes_on_after_a_crash_and_from_any_stream(spark, monkeypatch)
         run()
     rows = run().orderBy("log_offset", "pos").collect()
     assert [(r.word, r["count"]) for r in rows] == [("red", 1), ("red", 2), ("blue", 1), ("blue", 2), ("red", 3)]
+
+
+def folder_table(table, files, producer=True):
+    """A data folder with a made-up log table that consists of several files."""
+    data_dir = tempfile.mkdtemp(prefix="folder-table-")
+    os.mkdir(os.path.join(data_dir, f"{table}.parquet"))
+    for i, rows in enumerate(files):
+        made_up_log(os.path.join(data_dir, f"{table}.parquet", f"part-{i}.parquet"), rows, producer)
+    return data_dir
+
+
+def test_streams_read_tables_that_are_folders_of_files(spark):
+    payment = '{"amount":1,"time":"2026-03-02T00:00:00Z"}'
+    data_dir = folder_table("bank_txns", [[(0, 1, 1, "a", payment), (0, 2, 2, "a", "no json")],
+                                          [(0, 1, 1, "a", payment), (1, 1, 3, "b", payment)]])
+    typed = sb.transaction_decode_stream(spark, data_dir)
+    assert sorted((r.log_partition, r.log_offset, r.amount) for r in typed.collect()) == [(0, 1, 1), (1, 1, 1)]
+    assert sb.account_balance_stream(spark, data_dir).count() == 2
+    words_dir = folder_table("word_lines", [[(0, 1, 1, None, "red")], [(0, 2, 2, None, "red blue")]], producer=False)
+    assert {r.word: r["count"] for r in sw.word_count_stream(spark, words_dir).collect()} == {"red": 2, "blue": 1}
+
+
+def test_decoding_stream_splits_off_rejects_and_takes_an_empty_log(spark):
+    folder, out = (tempfile.mkdtemp(prefix="decode-") for _ in range(2))
+    assert sb.run_transaction_decode_stream(spark, folder, out).count() == 0
+    made_up_log(os.path.join(folder, "a.parquet"), [(0, 1, 1, "a", "no json"), (0, 2, 2, "a", '{"time":""}'), (0, 3, 3, None, "x")], True)
+    assert sb.run_transaction_decode_stream(spark, folder, out).count() == 0
+    rejects = spark.read.parquet(f"{out}/decoded").filter("outcome = 'rejected'")
+    assert sorted((r.log_offset, r.value, r.reason) for r in rejects.collect()) == [
+        (1, "no json", "bad_json"), (2, '{"time":""}', "missing_amount")]
