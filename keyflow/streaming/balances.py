@@ -98,12 +98,12 @@ def run_transaction_resend_dedup_stream(spark: SparkSession, source: str | DataF
     """The transaction log without copies and re-sends, appended to ``out_dir/records``."""
     records = without_resends(log_stream(spark, source, "bank_txns", glob, max_files_per_trigger))
     append_to_folder(records, f"{out_dir}/records", out_dir, "records")
-    return spark.read.parquet(f"{out_dir}/records")
+    return spark.read.schema(_LOG_SCHEMA).parquet(f"{out_dir}/records")
 
 
 def transaction_resend_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_transaction_resend_dedup_stream(spark, data_dir, new_run_dir(spark, "transaction_resend_dedup_stream"),
-                                               glob="bank_txns.parquet")
+    return run_transaction_resend_dedup_stream(spark, read_table_stream(spark, data_dir, "bank_txns"),
+                                               new_run_dir(spark, "transaction_resend_dedup_stream"))
 
 
 def run_transaction_decode_stream(spark: SparkSession, source: str | DataFrame, out_dir: str, glob: str | None = None,

@@ -303,3 +303,12 @@ def test_decoding_stream_splits_off_rejects_and_takes_an_empty_log(spark):
     rejects = spark.read.parquet(f"{out}/decoded").filter("outcome = 'rejected'")
     assert sorted((r.log_offset, r.value, r.reason) for r in rejects.collect()) == [
         (1, "no json", "bad_json"), (2, '{"time":""}', "missing_amount")]
+
+
+def test_resend_removal_reads_a_folder_of_files_and_takes_an_empty_log(spark):
+    empty = folder_table("bank_txns", [])
+    assert sb.transaction_resend_dedup_stream(spark, empty).count() == 0
+    data_dir = folder_table("bank_txns", [[(0, 1, 1, "a", "x")], [(0, 1, 1, "a", "x"), (0, 2, 2, "a", "x")]])
+    got = sb.transaction_resend_dedup_stream(spark, data_dir)
+    assert got.columns == balances.LOG_COLUMNS
+    assert sorted(r.log_offset for r in got.collect()) == [1, 2]
