transaction_log_repartition: shuffle the log twice instead of four times

Symptom: Moving a log to more partitions shuffled every record four times, and hashed every key twice.
Evidence: For 2.03 million records (74 MB of Parquet) it wrote 578 MB and read 872 MB of shuffle data, with 1730 CPU seconds a GB. Running aggregates sorted rows into ranges, which computed their input twice, and then shuffled them again for the window; the result was sorted once more to be written.
Fix: Running aggregates store their input once, split only hot keys at quantiles of the order, and shuffle whole rows once. On request the rows stay in ranges, so the new log is written as it lies. Every query with running aggregates gets this; a hot key is split only if the order begins with a number or a time.
Effect: at 1 GB of input CPU 1211 -> 844 s, shuffle 5.94 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.63 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6549 -> 4226 s, shuffle 36.46 -> 18.31 GB, spill 0.00 -> 0.00 GB, read 11.01 -> 11.01 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1147 -> 865 s, shuffle 5.82 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.62 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -2,12 +2,12 @@
 
 A plain ``Window.partitionBy(key).orderBy(order)`` sends all of a key's rows to one
 task; when one key holds a large share of a log (a settlement account, a bot
-voter, the word "the"), that task holds that share of the data. Here the rows are
-range-partitioned by key and order, so every partition has about as many rows and a
-hot key spans as many partitions as it fills, however its rows are spread in time.
-Each partition is a stretch of the order. The running value inside a stretch is a
-window over ``(key, stretch)``; the value carried in from earlier stretches is a
-window over the small table of totals, one row per key and stretch.
+voter, the word "the"), that task holds that share of the data. Here the rows of such
+keys are split into stretches of the order first. Their bounds are quantiles of all
+rows, so no stretch has more than a task's even share, however a key's rows are spread
+in time. The running value inside a stretch is a window over ``(key, stretch)``, the only
+step that shuffles whole rows; the value carried in from earlier stretches is a window
+over the small table of totals, one row per hot key and stretch.
 
 Supported aggregates are those whose prefix can be combined from pieces: ``sum``,
 ``count``, ``max`` and ``min`` (``max`` of a struct that starts with the order
@@ -17,11 +17,15 @@ columns gives "last value so far").
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, TimestampType
 
-from keyflow.session import shared_dir
+from keyflow.session import written_once
 
 _KINDS = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 
@@ -33,6 +37,31 @@ def combined(kind: str, one: Column | str, two: Column | str) -> Column:
     return F.greatest(one, two) if kind == "max" else F.least(one, two)
 
 
+def _with_stretches(data: DataFrame, keys: Sequence[str], first: str) -> DataFrame:
+    """``data`` with ``__stretch``, ascending with the column ``first`` for rows of hot keys and null for others.
+
+    If no key is hot or ``first`` is neither a number nor a time, ``data`` is returned as it is.
+    A key is hot if it has more rows than a task's even share. At most one key and one bound per
+    task reach the caller. Keys are told apart by a hash; one that shares the hash of a hot key is
+    split too, which changes no result.
+    """
+    if not isinstance(data.schema[first].dataType, (NumericType, TimestampType)):
+        return data
+    tasks = int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    whole = reduce(and_, [F.col(k).isNotNull() for k in keys])
+    rows = data.withColumns({"__key": F.when(whole, F.xxhash64(*keys)),
+                             "__place": F.coalesce(F.col(first).cast("double"), F.lit(float("-inf")))})
+    seen = rows.agg(F.count(F.lit(1)).alias("rows"), F.expr(f"approx_top_k(__key, {tasks}, {10 * tasks})").alias("top"),
+                    F.percentile_approx("__place", [i / tasks for i in range(tasks)], 10 * tasks).alias("bounds")).first()
+    hot = [key["item"] for key in seen["top"] if key["item"] is not None and key["count"] * tasks > seen["rows"]]
+    bounds = sorted({float("-inf"), *(seen["bounds"] or [])})
+    if not hot or len(bounds) == 1:
+        return data
+    split = Bucketizer(splits=[*bounds, float("inf")], inputCol="__place", outputCol="__stretch", handleInvalid="keep")
+    placed = rows.withColumn("__place", F.when(F.col("__key").isin(hot), F.col("__place")))
+    return split.transform(placed).withColumn("__stretch", F.col("__stretch").cast("int")).drop("__key", "__place")
+
+
 def running_aggregates(
     df: DataFrame,
     keys: Sequence[str],
@@ -40,43 +69,38 @@ def running_aggregates(
     aggregates: dict[str, tuple[str, Column]],
     include_current: bool = True,
     reverse: bool = False,
+    in_ranges: bool = False,
 ) -> DataFrame:
     """Add one column per aggregate: its value over the key's rows up to each row.
 
     ``include_current=False`` aggregates strictly earlier rows only. ``reverse=True``
     aggregates the rows from each row to the end instead (a suffix), e.g. for "time of
-    the next record". Pass only the columns that are needed: all are written once to the
-    shared checkpoint folder, from which the windows and the totals read them.
+    the next record". Hot keys are split only if ``order`` begins with a number or a time. Pass only
+    the columns that are needed: all are written once to the shared checkpoint folder, so that ``df`` is computed once.
+
+    With ``in_ranges`` every task returns a range of the keys and their order, sorted, so that
+    they can be written in order without another shuffle. It suits a few keys with many rows each.
     """
     keys = list(keys)
-    shared_dir(df.sparkSession)
     stretch = "__stretch"
-    data = df.repartitionByRange(*keys, *order).withColumn(stretch, F.spark_partition_id()).checkpoint()
+    data = _with_stretches(written_once(df), keys, order[0])
+    split = stretch in data.columns
+    parts = [*keys, stretch] if split else keys
+    # Dealt out before the windows' inputs are computed, which can be as large as the rows.
+    dealt = data.repartitionByRange(*parts) if in_ranges else data.repartition(*parts)
     order_cols = [F.col(c).desc() if reverse else F.col(c) for c in order]
     end = Window.currentRow if include_current else -1
-    inner = Window.partitionBy(*keys, stretch).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
-    value_cols = {name: f"__v_{i}" for i, name in enumerate(aggregates)}
+    inner = Window.partitionBy(*parts).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
     inner_cols = {name: f"__in_{i}" for i, name in enumerate(aggregates)}
-    data = data.select(
-        "*", *[col.alias(value_cols[name]) for name, (_, col) in aggregates.items()]
-    )
-    within = data.select(
-        "*", *[_KINDS[kind](F.col(value_cols[name])).over(inner).alias(inner_cols[name])
-               for name, (kind, _) in aggregates.items()]
-    )
-    totals = data.groupBy(*keys, stretch).agg(
-        *[(F.count if kind == "count" else _KINDS[kind])(F.col(value_cols[name])).alias(f"__t_{i}")
-          for i, (name, (kind, _)) in enumerate(aggregates.items())]
-    )
-    stretch_order = F.col(stretch).desc() if reverse else F.col(stretch)
-    before = Window.partitionBy(*keys).orderBy(stretch_order).rowsBetween(Window.unboundedPreceding, -1)
-    carry_exprs = []
-    for i, (name, (kind, _)) in enumerate(aggregates.items()):
-        combine = F.sum if kind in ("sum", "count") else _KINDS[kind]
-        carry_exprs.append(combine(F.col(f"__t_{i}")).over(before).alias(f"__c_{i}"))
-    carry = totals.select(*keys, stretch, *carry_exprs)
-    out = within.join(carry, on=[*keys, stretch], how="left")
-    for i, (name, (kind, _)) in enumerate(aggregates.items()):
-        out = out.withColumn(name, combined(kind, inner_cols[name], f"__c_{i}"))
-    drop = [stretch, *value_cols.values(), *inner_cols.values(), *[f"__c_{i}" for i in range(len(aggregates))]]
-    return out.drop(*drop)
+    carry_cols = {name: f"__c_{i}" for i, name in enumerate(aggregates)}
+    out = dealt.select("*", *[_KINDS[kind](value).over(inner).alias(inner_cols[name]) for name, (kind, value) in aggregates.items()])
+    if split:
+        totals = data.filter(F.col(stretch).isNotNull()).groupBy(*parts).agg(
+            *[_KINDS[kind](value).alias(carry_cols[name]) for name, (kind, value) in aggregates.items()])
+        before = Window.partitionBy(*keys).orderBy(F.col(stretch).desc() if reverse else stretch).rowsBetween(Window.unboundedPreceding, -1)
+        carry = totals.select(*parts, *[(F.sum if kind == "count" else _KINDS[kind])(carry_cols[name]).over(before).alias(carry_cols[name])
+                                        for name, (kind, _) in aggregates.items()])
+        out = out.join(F.broadcast(carry) if in_ranges else carry, on=parts, how="left")
+    for name, (kind, _) in aggregates.items():
+        out = out.withColumn(name, combined(kind, inner_cols[name], carry_cols[name] if split else F.lit(None)))
+    return out.select(*keys, *[c for c in out.columns if c not in keys]).drop(stretch, *inner_cols.values(), *carry_cols.values())

@@ -31,10 +31,10 @@ def run_log_repartition(log: DataFrame, partitions: int, out_dir: str) -> DataFr
     """
     target = F.coalesce(producer_partition(F.col("key"), partitions), F.pmod("log_partition", F.lit(partitions)).cast("int"))
     placed = drop_copies(log).withColumn("new_partition", target)
-    numbered = running_aggregates(placed, ["new_partition"], LOG_ORDER, {"place": ("count", F.lit(1))})
+    numbered = running_aggregates(placed, ["new_partition"], LOG_ORDER, {"place": ("count", F.lit(1))}, in_ranges=True)
     moved = numbered.withColumn("new_offset", F.col("place") - 1).select(*MOVED_COLUMNS)
-    # Sorted over all files, so a file holds one stretch of a partition's offsets.
-    moved.sort("new_partition", "new_offset").write.partitionBy("new_partition").parquet(out_dir)
+    # Every task has one sorted range of the new log, so a file holds one stretch of a partition's offsets.
+    moved.write.partitionBy("new_partition").parquet(out_dir)
     return log.sparkSession.read.schema(moved.schema).parquet(out_dir).select(*MOVED_COLUMNS)
 
 

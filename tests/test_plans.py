@@ -5,8 +5,10 @@ import io
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from conftest import assert_same_rows
 from keyflow.operators.running import running_aggregates
 from keyflow.plans import balances, colors, enrichment, words
 from keyflow.sources.logs import read_log
@@ -62,6 +64,44 @@ def test_a_hot_key_spans_partitions_in_running_aggregates(spark):
     assert windows and all("__stretch" in line for line in windows)
 
 
+def test_running_aggregates_compute_their_input_once_and_shuffle_it_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(2_000).select((F.col("id") % 500).alias("key"), "id").mapInPandas(counted, "key long, id long")
+    out = running_aggregates(rows, keys=["key"], order=["id"], aggregates={"last": ("max", F.col("id"))}, include_current=False)
+    assert out.filter("last = id - 500").count() == 1_500
+    assert computed.value == 2_000
+    assert plan_text(out).count("- Exchange (") == 1
+
+
+@pytest.mark.parametrize("in_ranges", [False, True])
+@pytest.mark.parametrize("reverse", [False, True])
+def test_running_aggregates_equal_a_plain_window(spark, reverse, in_ranges):
+    # Two hot keys, one of them null, many small ones, and rows without a place in time.
+    key = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 3 == 1, (F.col("id") % 40).cast("string"))
+    rows = spark.range(3_000).select(key.alias("key"), F.when(F.col("id") % 7 > 0, F.timestamp_seconds(F.col("id") % 90)).alias("at"), "id",
+                                     F.when(F.col("id") % 5 > 0, F.col("id") % 11).alias("amount"))
+    kinds = {"n": ("count", F.count), "total": ("sum", F.sum), "low": ("min", F.min), "high": ("max", F.max)}
+    out = running_aggregates(rows, ["key"], ["at", "id"], {name: (kind, F.col("amount")) for name, (kind, _) in kinds.items()},
+                             reverse=reverse, in_ranges=in_ranges)
+    order = [F.desc(c) if reverse else F.asc(c) for c in ("at", "id")]
+    upto = Window.partitionBy("key").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    plain = rows.select("key", "at", "id", "amount", *[f("amount").over(upto).alias(name) for name, (_, f) in kinds.items()])
+    assert_same_rows(out.toPandas(), plain.withColumn("total", F.coalesce("total", F.lit(0))).toPandas())
+    assert running_aggregates(rows.limit(0), ["key"], ["at", "id"], {"n": ("count", F.lit(1))}, in_ranges=in_ranges).count() == 0
+
+
+def test_running_aggregates_in_the_order_of_texts(spark):
+    rows = spark.createDataFrame([("a", "10"), ("a", "9"), ("a", "blue"), ("b", "1")], "key string, name string")
+    out = running_aggregates(rows, ["key"], ["name"], {"n": ("count", F.lit(1))})
+    assert sorted(map(tuple, out.collect())) == [("a", "10", 1), ("a", "9", 2), ("a", "blue", 3), ("b", "1", 1)]
+
+
 def test_scan_reads_only_needed_columns(spark, small):
     text = plan_text(words.top_words(spark, small))
     schema = [line for line in text.splitlines() if "ReadSchema" in line]

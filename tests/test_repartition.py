@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,3 +46,10 @@ def test_the_moved_log_keeps_records_and_order(spark, data_root, folder):
     assert keyed["new_partition"].tolist() == [(plain_murmur2(key.encode()) & 0x7FFFFFFF) % 12 for key in keyed["key"]]
     bare = got[got["key"].isna()]
     assert (bare["new_partition"] == bare["log_partition"] % 12).all()
+
+
+def test_files_hold_one_stretch_of_offsets_in_order(spark, data_root):
+    moved = transaction_log_repartition(spark, os.path.join(data_root, "sf0.001"), partitions=3)
+    for path in moved.inputFiles():
+        offsets = pq.read_table(path.removeprefix("file://"), columns=["new_offset"], partitioning=None)["new_offset"].to_pylist()
+        assert offsets == list(range(offsets[0], offsets[0] + len(offsets)))
