@@ -57,13 +57,14 @@ def run_purchase_enrichment_stream(spark: SparkSession, source: str | DataFrame,
         now, columns = batch.sparkSession, [*_COLUMNS, "bucket"]
         changed, bought = (batch.filter(F.col("log") == log).select(*columns) for log in ("profile", "purchase"))
         since = changed.groupBy(F.col("key").alias("user")).agg(F.min("log_ts").alias("since"))
-        oldest = since.agg(F.min("since")).first()[0]
+        oldest = changed.agg(F.min("log_ts")).first()[0]
         again = purchases.read(now, _STORED).filter((F.col("batch") < batch_id) & (F.col("log_ts") >= F.lit(oldest)) & _in_buckets(changed))
         again = written_once(again.join(since, (F.col("key") == F.col("user")) & (F.col("log_ts") >= F.col("since")), "left_semi")
                              .select(*columns))
         concerned = bought.union(again)
         known = profiles.read(now, _STORED).filter((F.col("batch") < batch_id) & _in_buckets(concerned)).select(*columns)
-        known = known.union(changed).join(concerned.select("key").distinct(), "key", "left_semi")
+        # New profiles needn't be narrowed down to the users concerned: that would shuffle them once more.
+        known = known.join(concerned.select("key").distinct(), "key", "left_semi").select(*columns).union(changed)
         out = written_once(profile_as_of(concerned, known).select(
             *RECORD_ID, "key", "profile", enriched_value(F.col("value"), F.col("profile")).alias("value")))
         left.write(out.drop("profile"), batch_id)

@@ -247,6 +247,24 @@ def test_purchases_get_the_profile_of_their_own_time_under_any_cut(spark):
     assert sorted(r.value for r in inner.collect()) == ["Purchase=first,UserInfo=[A]", "Purchase=late,UserInfo=[B]"]
 
 
+def test_new_profiles_reach_the_join_with_purchases_without_another_one(spark, monkeypatch):
+    profiles, buys, out = (tempfile.mkdtemp(prefix="joins-") for _ in range(3))
+    made_up_log(os.path.join(profiles, "a.parquet"), [(0, 1, 1, "u", "A"), (0, 2, 2, "nobody", "B"), (0, 3, 3, None, "C")], True)
+    made_up_log(os.path.join(buys, "a.parquet"), [(0, 1, 5, "u", "x"), (0, 2, 6, "new", "y"), (0, 3, 7, None, "z"), (0, 4, 8, "u", None)], True)
+    plans, as_of = [], se.profile_as_of
+
+    def planned(purchases, known):
+        plans.append(known._jdf.queryExecution().optimizedPlan().toString())
+        return as_of(purchases, known)
+
+    monkeypatch.setattr(se, "profile_as_of", planned)
+    left, inner = se.run_purchase_enrichment_stream(spark, buys, out, profile_source=profiles)
+    # The one join left narrows down the profiles stored before.
+    assert plans and all(plan.count("LeftSemi") <= 1 for plan in plans)
+    assert sorted(r.value for r in left.collect()) == ["Purchase=x,UserInfo=[A]", "Purchase=y,UserInfo=null"]
+    assert [r.value for r in inner.collect()] == ["Purchase=x,UserInfo=[A]"]
+
+
 def test_changelog_goes_on_after_a_crash_and_from_any_stream(spark, monkeypatch):
     from keyflow.sources.logs import read_log_stream
     from keyflow.sources.sinks import BatchFolderSink
