@@ -92,6 +92,22 @@ def test_balance_streams(spark, small):
     assert_same_rows(got.toPandas(), expected.toPandas())
 
 
+def test_balance_changelog_decodes_every_staged_record_once(spark, monkeypatch):
+    folder, out = (tempfile.mkdtemp(prefix="once-") for _ in range(2))
+    payment = '{"amount":1,"time":"2026-03-02T00:00:00Z"}'
+    made_up_log(os.path.join(folder, "a.parquet"), [(0, i, i, f"account{i % 50}", payment) for i in range(500)], True)
+    decoded_rows, decode = spark.sparkContext.accumulator(0), sb.decoded
+
+    def counted(batches):
+        for batch in batches:
+            decoded_rows.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(sb, "decoded", lambda rows: decode(rows.mapInPandas(counted, rows.schema)))
+    assert sb.run_account_balance_changelog_stream(spark, folder, out).count() == 500
+    assert decoded_rows.value == 500
+
+
 def test_purchase_enrichment_stream(spark, small):
     profiles_file = os.path.join(small, "profile_log.parquet")
     purchases_file = os.path.join(small, "purchase_log.parquet")
